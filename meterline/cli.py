@@ -31,7 +31,13 @@ def pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-_CONVERTERS = {datetime: instant, timedelta: seconds, int: int, float: float}
+_CONVERTERS = {
+    datetime: instant,
+    datetime | None: instant,
+    timedelta: seconds,
+    int: int,
+    float: float,
+}
 _HELP = {
     "data_dir": "folder that holds the input tables as <name>.parquet",
     "output_dir": "folder for the job's tables; by default a new one under spark.checkpoint.dir",

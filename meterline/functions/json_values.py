@@ -43,9 +43,16 @@ def as_integer(value: Column, sql_type: str) -> Column:
     return F.when(is_integer(value), value.try_cast(sql_type))
 
 
-def as_number(value: Column, sql_type: str = "double") -> Column:
-    """A JSON number that fits `sql_type`, else null. Integer types cut it toward zero."""
-    return F.when(is_number(value), value.try_cast(sql_type))
+def as_number(value: Column) -> Column:
+    """A JSON number as a double, else null."""
+    return F.when(is_number(value), value.try_cast("double"))
+
+
+def as_truncated(value: Column, sql_type: str) -> Column:
+    """A JSON number cut toward zero, if that fits the integer type `sql_type`; else null."""
+    # The cast alone would let the double 2**63 pass as the greatest 64-bit integer.
+    overflows = (F.schema_of_variant(value) == "DOUBLE") & (value.try_cast("double") >= 2.0**63)
+    return F.when(overflows, None).when(is_number(value), value.try_cast(sql_type))
 
 
 def as_boolean(value: Column) -> Column:

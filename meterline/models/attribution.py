@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clocks import is_plausible
 from meterline.functions.readings import is_battery_level
-from meterline.functions.times import DAY, SECOND, floor_div, micros, micros_between, seconds_between
+from meterline.functions.times import (
+    DAY,
+    MINUTE,
+    SECOND,
+    floor_div,
+    micros,
+    micros_between,
+    seconds_between,
+)
 from meterline.operators.frames import join_null_safe
 from meterline.operators.measurements import measurements, read_history, with_instants
 from meterline.operators.registry import read_registry, timeline_with_entries
@@ -22,7 +30,7 @@ from meterline.sources.folders import materialize
 # What a reading still says about its sender.
 TRAITS = ("location", "battery", "unit", "device_type")
 
-# A meter's beat is trusted for this long after one of its measurements.
+# A meter's beat is trusted for this long around one of its measurements.
 BEAT_HOLDS_FOR = DAY
 # Penalties are in seconds off the beat. A reading stays unknown if even its best match exceeds the last.
 TRAIT_PENALTY = 1.5
@@ -33,26 +41,31 @@ MAX_PENALTY = 4.5
 def expected_reports(history: DataFrame, registry: DataFrame) -> DataFrame:
     """When known meters may have sent a reading that isn't stored under their id.
 
-    Each row has the meter's traits, a `time`, its planned `period_s` and whether it is `on_beat`.
+    Each row has the meter's traits, a `time`, its `period_s` and whether it is `on_beat`. Where the
+    registry plans no period, the meter's own spacing stands in, to the nearest minute.
     """
-    period = F.col("entry.period_s").cast("bigint") * micros(SECOND)
+    since_last = micros_between("before.event_time", "event_time")
     until_next = micros_between("event_time", "after.event_time")
-    room = F.least(until_next - floor_div(period, 2), F.lit(micros(BEAT_HOLDS_FOR)))
-    is_chatty = micros_between("before.event_time", "after.event_time") < period / 2
-    beats = F.when(room >= period, F.sequence(F.lit(1), floor_div(room, period))).when(
-        is_chatty, F.array(F.lit(0))
-    )
+    planned = F.col("entry.period_s").cast("bigint") * micros(SECOND)
+    observed = F.rint(F.least(since_last, until_next) / micros(MINUTE)).cast("bigint") * micros(MINUTE)
+    period = F.col("period")
+    reach = floor_div(F.lit(micros(BEAT_HOLDS_FOR)), period)
+    first_beat = F.when(F.col("before").isNull(), -reach).otherwise(0)
+    last_beat = F.least(F.rint(until_next / period).cast("bigint") - 1, reach)
+    is_chatty = since_last + until_next < 1.5 * period
     return (
         timeline_with_entries(measurements(history, *TRAITS).drop("reading"), registry, "period_s")
         .annotate(before=previous_row("event_time"), after=next_row("event_time"))
-        .rows.where(period > 0)
-        .withColumn("beat", F.explode(beats))
+        .rows.withColumn("period", F.when(planned > 0, planned).otherwise(observed))
+        .where(period > 0)
+        .withColumn("beat", F.explode(F.sequence(first_beat, F.greatest(last_beat, F.lit(0)))))
+        .where((F.col("beat") != 0) | is_chatty)
         .select(
             "device_id",
             *TRAITS,
             F.timestamp_micros(F.unix_micros("event_time") + F.col("beat") * period).alias("time"),
-            "entry.period_s",
-            (F.col("beat") > 0).alias("on_beat"),
+            (period / micros(SECOND)).alias("period_s"),
+            (F.col("beat") != 0).alias("on_beat"),
         )
     )
 

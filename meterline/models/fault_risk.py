@@ -18,9 +18,9 @@ from meterline.operators.measurements import has_known_device, read_history
 from meterline.sources.folders import materialize, new_folder
 from meterline.sources.tables import read_table
 
-FEATURES = ("level_drop", "floor_rise", "idle_loss", "spread_loss", "flat_share", "has_readings")
+FEATURES = ("level_drop", "floor_rise", "idle_loss", "spread_loss", "was_flat", "has_readings")
 LOOKBACK_HOURS = 14 * 24
-RECENT_DAYS = 2
+RECENT_DAYS = 3
 
 
 def _days_before_visits(visits: DataFrame, history: DataFrame) -> DataFrame:
@@ -48,6 +48,7 @@ def _days_before_visits(visits: DataFrame, history: DataFrame) -> DataFrame:
         .where((visit_hour - hour).between(1, LOOKBACK_HOURS))
         .groupBy("device_id", "visit_hour", floor_div(visit_hour - hour - 1, 24).alias("days_back"))
         .agg(
+            F.sum("rows").alias("rows"),
             (F.sum("levels") / F.sum("rows")).alias("level"),
             (F.sum("idle") / F.sum("rows")).alias("idle"),
             F.percentile("floor", 0.1).alias("floor"),
@@ -59,13 +60,11 @@ def _days_before_visits(visits: DataFrame, history: DataFrame) -> DataFrame:
 def describe_inspections(inspections: DataFrame, history: DataFrame) -> DataFrame:
     """Add `faulty` and the features, which are 0 where the meter had no readings to go by."""
     is_recent = F.col("days_back") < RECENT_DAYS
-
-    def recent(value: Column) -> Column:
-        return F.avg(F.when(is_recent, value))
+    is_flat = (F.col("spread") < 1e-9) & (F.col("floor") > 0) & (F.col("rows") > 2)
 
     def fall(value: Column) -> Column:
-        # An upper quartile still shows the healthy state if the fault began a few days ago.
-        return F.greatest(F.percentile(F.when(~is_recent, value), 0.75) - recent(value), F.lit(0.0))
+        earlier, recent = F.median(F.when(~is_recent, value)), F.avg(F.when(is_recent, value))
+        return F.greatest(earlier - recent, F.lit(0.0))
 
     visit = ["device_id", "visit_hour"]
     timed = inspections.withColumn("visit_hour", period_number("inspected_at", HOUR))
@@ -77,7 +76,7 @@ def describe_inspections(inspections: DataFrame, history: DataFrame) -> DataFram
             fall(-F.col("floor")).alias("floor_rise"),
             fall(F.col("idle")).alias("idle_loss"),
             fall(F.col("spread")).alias("spread_loss"),
-            recent(((F.col("spread") < 1e-9) & (F.col("floor") > 0)).cast("int")).alias("flat_share"),
+            F.max(is_flat & (F.col("days_back") <= RECENT_DAYS)).cast("double").alias("was_flat"),
             F.lit(1.0).alias("has_readings"),
         )
     )

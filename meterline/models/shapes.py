@@ -54,8 +54,8 @@ def day_shapes(hourly: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
     """Add each profile's k-means `cluster`. The same profiles always give the same clusters."""
-    count = profiles.count()
-    if count < 2:
+    count, any_differ = profiles.agg(F.count("*"), F.min("shape") != F.max("shape")).first()
+    if not any_differ:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("shape"))
     kmeans = KMeans(k=clusters, seed=0, maxIter=100, predictionCol="cluster")

@@ -19,3 +19,8 @@ def expand(text: str) -> str:
 def statement(name: str) -> str:
     """The SQL of the given name, over views named like the input tables."""
     return expand(_FILES[name].read_text(encoding="utf-8").strip())
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is SQL of the given name. Estimates and models have none."""
+    return name in _FILES

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterline.plain_sql import expand
+from meterline.plain_sql import expand, statement
 
 # Columns that hold JSON text, whose spacing and spelling of numbers mean nothing.
 JSON_COLUMNS = {
@@ -33,10 +33,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(expand(sql)).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, data_dir: str, name: str, ignored: Collection[str] = ()
+) -> None:
     """Check names, types and rows of a result against the statement of the given name."""
-    expected = run_sql(data_dir, "{{" + name + "}}")
-    assert_same_table(result.toArrow(), expected, JSON_COLUMNS.get(name, ()))
+    expected = run_sql(data_dir, statement(name)).drop_columns(ignored)
+    assert expected.num_rows, "these tables would prove nothing about this job"
+    assert_same_table(result.drop(*ignored).toArrow(), expected, JSON_COLUMNS.get(name, ()))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, json_columns: Collection[str] = ()):
