@@ -3,6 +3,8 @@
 Meters send epoch milliseconds, epoch seconds or ISO 8601 text, and some have no idea of the time.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,11 +29,14 @@ _ISO_TEXT = (
 
 def event_time(text: Column) -> Column:
     """The instant that a sender's timestamp names; null if unreadable or outside 1970 to 9999."""
-    return F.timestamp_micros(
-        F.when(text.rlike(_EPOCH_TEXT), _epoch_micros(text)).when(
-            text.rlike(_ISO_TEXT), _within_calendar(_iso_micros(text))
-        )
+    # Most senders use plain milliseconds. Thirteen bytes that give a 13-digit number need no pattern.
+    number = text.try_cast("bigint")
+    instant = (
+        F.when((F.octet_length(text) == 13) & (number >= 10**12), number * 1000)
+        .when(text.rlike(_ISO_TEXT), _iso_micros(text))
+        .when(text.rlike(_EPOCH_TEXT), _epoch_micros(text))
     )
+    return _within_calendar(instant)
 
 
 def time_encoding(text: Column, instant: Column) -> Column:
@@ -49,9 +54,7 @@ def ingest_instant(seconds: Column) -> Column:
     """Fractional epoch seconds to the nearest microsecond; null outside 1970 to 9999."""
     whole = F.floor(seconds)
     instant = whole * micros(SECOND) + F.rint((seconds - whole) * micros(SECOND)).cast("bigint")
-    return F.timestamp_micros(
-        F.when(seconds.between(-1, END_OF_CALENDAR), _within_calendar(instant))
-    )
+    return _within_calendar(F.when(seconds.between(-1, END_OF_CALENDAR), instant))
 
 
 def is_plausible(event: Column | str, received: Column | str) -> Column:
@@ -60,7 +63,8 @@ def is_plausible(event: Column | str, received: Column | str) -> Column:
 
 
 def _within_calendar(instant: Column) -> Column:
-    return F.when(instant.between(0, END_OF_CALENDAR * micros(SECOND) - 1), instant)
+    is_within = instant.between(0, END_OF_CALENDAR * micros(SECOND) - 1)
+    return F.when(is_within, F.timestamp_micros(instant))
 
 
 def _whole_part(text: Column) -> Column:
@@ -81,9 +85,12 @@ def _epoch_micros(text: Column) -> Column:
 
 
 def _iso_micros(text: Column) -> Column:
-    wall_clock = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
+    def duration(start: int, *units: timedelta) -> Column:
+        fields = (F.substring(text, start + 3 * place, 2) for place in range(len(units)))
+        return sum(field.cast("bigint") * micros(unit) for field, unit in zip(fields, units))
+
+    midnight = F.unix_date(F.substring(text, 1, 10).try_cast("date")) * micros(DAY)
     sign = F.substring(text, -6, 1)
-    hours, minutes = (F.substring(text, start, 2).try_cast("bigint") for start in (-5, -2))
-    offset = hours * micros(HOUR) + minutes * micros(MINUTE)
-    east = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
-    return F.unix_micros(wall_clock) + _millionths(text) - east
+    offset = duration(-5, HOUR, MINUTE) * F.when(sign == "-", -1).otherwise(1)
+    east = F.when(sign.isin("+", "-"), offset).otherwise(0)
+    return midnight + duration(12, HOUR, MINUTE, SECOND) + _millionths(text) - east

@@ -38,9 +38,9 @@ def is_number(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3).isin(numeric)
 
 
-def as_integer(value: Column, sql_type: str) -> Column:
-    """A JSON integer that fits `sql_type`, else null."""
-    return F.when(is_integer(value), value.try_cast(sql_type))
+def as_integer(value: Column) -> Column:
+    """A JSON integer that fits 64 bits, else null."""
+    return F.when(is_integer(value), value.try_cast("bigint"))
 
 
 def as_number(value: Column) -> Column:

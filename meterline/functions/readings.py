@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from meterline.functions import json_values
 from meterline.rules import DEFAULT_RULES, Rules
 
-# The only strings that the typed reading accepts.
-NON_FINITE_SPELLINGS = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
-
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
 _NUMBER_TEXT = rf"(?i)\A\s*[+-]?(?:{_DECIMAL}|inf|infinity)\s*\z"
@@ -38,15 +35,6 @@ def numeric_value(sent: Column) -> Column:
     )
 
 
-def typed_reading(sent: Column) -> Column:
-    """A reading as sent, converted strictly: numbers and the non-finite spellings."""
-    text = json_values.as_string(sent)
-    return F.coalesce(
-        json_values.as_number(sent),
-        F.when(text.isin(*NON_FINITE_SPELLINGS), text.try_cast("double")),
-    )
-
-
 def anomaly_cause(value: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Why a numeric value is an anomaly: not_numeric, negative or too_high; null if it is none.
 

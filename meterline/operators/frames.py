@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unparsed"}
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -14,8 +14,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies an ordinary column's expression into every filter that it pushes down. It does
     not look through a generator, and one over a single-element array leaves the rows as they are.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def with_json_object(
@@ -23,17 +22,17 @@ def with_json_object(
 ) -> DataFrame:
     """Add a struct of the given keys of a JSON object; null where `text` is anything else.
 
-    `fields` maps each key to `variant` or `string`. Both take any JSON value, so one odd field
-    cannot spoil the others. Keys that aren't asked for are checked for syntax but never built.
+    `fields` maps each key to its SQL type. A value that doesn't suit its type is null and spoils no
+    other. Keys that aren't asked for are checked for syntax but never built.
     """
     schema = ", ".join(f"`{key}` {sql_type}" for key, sql_type in fields.items())
-    parsed = F.from_json(
-        text,
-        f"{schema}, _unparsed string",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "_unparsed"},
-    )
-    whole = F.when(F.col(name)["_unparsed"].isNull(), F.col(name))
-    return evaluate_once(rows, **{name: parsed}).withColumn(name, whole)
+    parsed = F.from_json(text, f"{schema}, _unparsed string", _JSON_OPTIONS)
+    # The parser reports a mistyped value like broken syntax. Only for the latter does it also fail
+    # when it is asked for no value at all.
+    unparsed = F.col("_parsed._unparsed")
+    still_unparsed = F.from_json(unparsed, "_unparsed string", _JSON_OPTIONS)["_unparsed"]
+    whole = F.when(unparsed.isNull() | still_unparsed.isNull(), F.col("_parsed"))
+    return evaluate_once(rows.withColumn("_parsed", parsed), **{name: whole}).drop("_parsed")
 
 
 def join_null_safe(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import clocks, json_values
-from meterline.functions.readings import is_alert, typed_reading
+from meterline.functions.readings import is_alert
 from meterline.operators.frames import evaluate_once, with_json_object
 from meterline.rules import DEFAULT_RULES
 
@@ -30,44 +30,31 @@ def record_text() -> Column:
     return F.col("data").cast("string")
 
 
-def parse_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `record`: the given keys of `data`, or null if it is no JSON object.
-
-    Text fields are parsed straight to strings. The others stay variants until `typed_field` has
-    looked at their JSON type, which is faster than letting the parser raise on each mismatch.
-    """
-    fields = {key: "string" if _FIELD_TYPES[key] == "string" else "variant" for key in keys}
-    return with_json_object(records, "record", record_text(), fields)
-
-
-def typed_field(name: str) -> Column:
-    """One field of `record` in its declared type; null if it is absent, null or mistyped."""
-    sent = F.col("record")[name]
-    if name == "reading":
-        return typed_reading(sent)
-    match _FIELD_TYPES[name]:
-        case "string":
-            return sent
-        case "boolean":
-            return json_values.as_boolean(sent)
-        case "double":
-            return json_values.as_number(sent)
-        case integer_type:
-            return json_values.as_integer(sent, integer_type)
+def with_sent_values(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `sent`: the given keys of `data` as variants, or null if it is no JSON object."""
+    return with_json_object(records, "sent", record_text(), dict.fromkeys(keys, "variant"))
 
 
 def decode(records: DataFrame, fields: Sequence[str] = tuple(TYPED_FIELDS)) -> DataFrame:
     """Add the given typed fields and `readable`. Unreadable records stay, with null fields.
 
-    The field `event_time` is the instant that the timestamp names, however it is written.
+    Text fields take any value. The others are null unless the JSON type suits them, so a quoted
+    number is no number; only "NaN" and the spellings of infinity are. The field `event_time` is the
+    instant that the timestamp names, however it is written.
     """
-    parsed = parse_records(records, ["timestamp" if f == "event_time" else f for f in fields])
-    typed = {name: typed_field(name) for name in fields if name != "event_time"}
+    types = {name: _FIELD_TYPES[name] for name in fields if name != "event_time"}
+    typed = {name: F.col("record")[name] for name in types}
+    # Most timestamps are no integers, and the parser would raise an exception on each of those.
+    timestamp = F.col("record.timestamp")
+    if "timestamp" in fields:
+        types["timestamp"], typed["timestamp"] = "variant", json_values.as_integer(timestamp)
     if "event_time" in fields:
-        parsed = evaluate_once(parsed, time_text=json_values.as_text(F.col("record.timestamp")))
-        typed["event_time"] = clocks.event_time(F.col("time_text"))
-    decoded = evaluate_once(parsed, readable=F.col("record").isNotNull(), **typed)
-    return decoded.drop("record", "time_text")
+        types["timestamp"], typed["time_text"] = "variant", json_values.as_text(timestamp)
+    parsed = with_json_object(records, "record", record_text(), types)
+    decoded = parsed.withColumns({"readable": F.col("record").isNotNull(), **typed}).drop("record")
+    if "event_time" not in fields:
+        return decoded
+    return evaluate_once(decoded, event_time=clocks.event_time(F.col("time_text"))).drop("time_text")
 
 
 def alerts(

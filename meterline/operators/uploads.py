@@ -74,43 +74,35 @@ def published_at() -> Column:
     )
 
 
-def normalized_fields(
-    received: Column, ingested: Column, rules: Rules = DEFAULT_RULES
-) -> dict[str, Column]:
-    """The ten fields of the normalized record of `body`, in their published order.
+def normalize(
+    parsed: DataFrame, rules: Rules = DEFAULT_RULES, ingested_at: str = "received_at"
+) -> DataFrame:
+    """Add `normalized`: the ten fields of the record of `body`, in their published order.
 
-    `received` stands in for an absent timestamp and `ingested` becomes the ingest time. They differ
-    only for relayed uploads, which the edge receives and the cloud ingests.
+    `received_at` stands in for an absent timestamp. It differs from the time of ingest only for
+    relayed uploads, which the edge receives and the cloud ingests.
     """
     body = F.col("body")
     defaults = {key: F.lit(value) for key, value in DEFAULTS.items()}
-    defaults["timestamp"] = epoch_seconds(received)
-    return {
-        **{key: F.coalesce(body[key], value.cast("variant")) for key, value in defaults.items()},
-        "anomaly": is_anomaly(body["reading"], rules),
-        "location": F.lit(rules.site),
-        "ingest_time": epoch_seconds(ingested),
-    }
-
-
-def record_json(received: Column, ingested: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """The normalized record of `body` as JSON text, nulls included; null without a body."""
+    defaults["timestamp"] = epoch_seconds("received_at")
+    fields = F.struct(
+        *(F.coalesce(body[key], value.cast("variant")).alias(key) for key, value in defaults.items()),
+        is_anomaly(body["reading"], rules).alias("anomaly"),
+        F.lit(rules.site).alias("location"),
+        epoch_seconds(ingested_at).alias("ingest_time"),
+    )
+    return evaluate_once(parsed, normalized=fields)
 
-    def encode(fields: dict[str, Column]) -> Column:
-        record = F.struct(*(value.alias(key) for key, value in fields.items()))
-        return F.to_json(record, {"ignoreNullFields": "false"})
 
-    fields = normalized_fields(received, ingested, rules)
+def record_json() -> Column:
+    """`normalized` as JSON text, nulls included."""
+    record, timestamp = F.col("normalized"), F.col("normalized.timestamp")
+    keep_nulls = {"ignoreNullFields": "false"}
     # A variant prints 5.0 as 5, and consumers would take a clock reading on the whole second for a
     # sender's integer timestamp. A plain decimal keeps its fraction.
-    sent = F.col("body.timestamp")
-    fractional = F.when(sent.isNull(), epoch_seconds(received)).when(
-        F.schema_of_variant(sent).like("DECIMAL(%,0)"), sent.try_cast("decimal(24,6)")
-    )
-    return (
-        F.when(F.col("body").isNull(), None)
-        .when(fractional.isNull(), encode(fields))
-        .otherwise(encode({**fields, "timestamp": fractional}))
+    whole = F.when(F.schema_of_variant(timestamp).endswith(",0)"), timestamp.try_cast("decimal(24,6)"))
+    return F.when(whole.isNull(), F.to_json(record, keep_nulls)).otherwise(
+        F.to_json(record.withField("timestamp", whole), keep_nulls)
     )
 
 
@@ -120,19 +112,19 @@ def triage(
     """Decide each validated upload's fate: it gets either the `data` of its record or a `reason`.
 
     `arrival` is when it reaches the record stream, by default as its route has it. Where that is
-    null, a valid upload has the reason `undelivered`. Only refused uploads keep their payload.
+    null, a valid upload has the reason `undelivered`. Only refused uploads keep their payload, and
+    only published ones say whether they are `flagged` as anomalies.
     """
-    arrival_time, reason = F.col("arrival_time"), F.col("reason")
-    undelivered = F.when(arrival_time.isNull(), "undelivered")
+    reason = F.coalesce("reason", F.when(F.col("arrival_time").isNull(), "undelivered"))
     routed = validated.withColumn("arrival_time", published_at() if arrival is None else arrival)
-    checked = routed.withColumn("reason", F.coalesce(reason, undelivered))
-    data = record_json(F.col("received_at"), arrival_time, rules).cast("binary")
-    return checked.withColumns(
-        {
-            "data": F.when(reason.isNull(), data),
-            "payload": F.when(reason.isNotNull(), F.col("payload")),
-        }
-    ).drop("body")
+    is_published = F.col("reason").isNull()
+    fates = {
+        "data": F.when(is_published, record_json().cast("binary")),
+        "flagged": F.when(is_published, F.col("normalized.anomaly")),
+        "payload": F.when(~is_published, F.col("payload")),
+    }
+    normalized = normalize(routed.withColumn("reason", reason), rules, "arrival_time")
+    return normalized.withColumns(fates).drop("body", "normalized")
 
 
 def published_records(triaged: DataFrame, *carried: str) -> DataFrame:
@@ -144,7 +136,8 @@ def published_records(triaged: DataFrame, *carried: str) -> DataFrame:
 
 def refused_uploads(triaged: DataFrame) -> DataFrame:
     """The uploads that failed `triage`, as they came in and with their reason."""
-    return triaged.where(F.col("reason").isNotNull()).drop("partition_key", "arrival_time", "data")
+    refused = triaged.where(F.col("reason").isNotNull())
+    return refused.drop("partition_key", "arrival_time", "data", "flagged")
 
 
 def replies(checked: DataFrame, *carried: Column | str) -> DataFrame:

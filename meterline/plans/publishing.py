@@ -13,6 +13,7 @@ from meterline.operators.timeline import Timeline, position, previous_row
 from meterline.operators.uploads import (
     accepted,
     keyed_by_device,
+    normalize,
     published_at,
     published_records,
     record_json,
@@ -96,17 +97,16 @@ def forward_from_edge(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     The edge forwards the normalized record of any JSON object and leaves the key to the cloud. If
     nothing reaches the cloud, `payload` is null and `failure` says why.
     """
-    received = F.col("received_at")
     failure = F.when(F.col("body").isNull(), F.col("reason")).when(
         F.col("cloud_received_at").isNull(), "lost"
     )
-    return validate(uploads).select(
+    return normalize(validate(uploads), rules).select(
         "record_id",
-        received.alias("forwarded_at"),
+        F.col("received_at").alias("forwarded_at"),
         F.col("cloud_received_at").alias("received_at"),
         F.when(F.col("body").isNull(), "error").otherwise("ok").alias("edge_status"),
         failure.alias("failure"),
-        F.when(failure.isNull(), record_json(received, received, rules)).alias("payload"),
+        F.when(failure.isNull(), record_json()).alias("payload"),
     )
 
 

@@ -8,9 +8,9 @@ from meterline.functions.readings import is_alert, is_anomaly
 from meterline.functions.times import utc_day
 from meterline.operators.frames import evaluate_once
 from meterline.operators.measurements import has_known_device, read_history
-from meterline.operators.records import each_record_once, parse_records, typed_field
+from meterline.operators.records import decode, each_record_once, with_sent_values
 from meterline.operators.registry import latest_entries, read_registry
-from meterline.operators.uploads import KEPT_KEYS, STAMPED_KEYS, accepted, normalized_fields
+from meterline.operators.uploads import KEPT_KEYS, STAMPED_KEYS, accepted, normalize
 from meterline.rules import DEFAULT_RULES, UNKNOWN, Rules
 from meterline.sources.folders import materialize
 from meterline.sources.tables import read_table
@@ -49,8 +49,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_normalizer_changes(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per day and key: the accepted uploads that lack it, send null for it or are overruled."""
     keys = (*KEPT_KEYS, *STAMPED_KEYS)
-    body = F.col("body")
-    stamped = normalized_fields(F.col("received_at"), F.col("received_at"), rules)
+    body, stamped = F.col("body"), F.col("normalized")
     same_type = {
         "anomaly": json_values.as_boolean,
         "location": json_values.as_string,
@@ -72,7 +71,7 @@ def count_normalizer_changes(uploads: DataFrame, rules: Rules = DEFAULT_RULES) -
         )
 
     return (
-        accepted(uploads, keys)
+        normalize(accepted(uploads, keys), rules)
         .groupBy(utc_day("received_at").alias("day"))
         .agg(F.array(*map(counts, keys)).alias("fields"))
         .select("day", F.inline("fields"))
@@ -90,12 +89,12 @@ def count_decode_losses(records: DataFrame) -> DataFrame:
     """Per strict field and JSON type sent: the records, and those whose value decodes to null."""
     checks = (
         F.struct(
-            json_values.kind(F.col("record")[name]).alias("kind"),
-            typed_field(name).isNull().alias("is_null"),
+            json_values.kind(F.col("sent")[name]).alias("kind"),
+            F.col(name).isNull().alias("is_null"),
         ).alias(name)
         for name in STRICT_FIELDS
     )
-    readable = parse_records(records, STRICT_FIELDS).where(F.col("record").isNotNull())
+    readable = with_sent_values(decode(records, STRICT_FIELDS).where("readable"), STRICT_FIELDS)
     is_lost = F.col("check.is_null") & ~F.col("check.kind").isin("absent", "null")
     return (
         each_record_once(readable, "partition_key", *checks)
@@ -119,13 +118,13 @@ def typed_decode_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_verdicts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Records and devices per device type, stored flag, recomputed flag and alert verdict."""
     verdicts = {
-        "device_type": typed_field("device_type"),
-        "stored_anomaly": typed_field("anomaly"),
-        "rule_anomaly": is_anomaly(F.col("record.reading"), rules),
-        "alert": is_alert(typed_field("reading"), rules.alert_threshold),
+        "device_type": F.col("device_type"),
+        "stored_anomaly": F.col("anomaly"),
+        "rule_anomaly": is_anomaly(F.col("sent.reading"), rules),
+        "alert": is_alert(F.col("reading"), rules.alert_threshold),
     }
-    parsed = parse_records(records, ["device_type", "reading", "anomaly"])
-    judged = parsed.where(F.col("record").isNotNull()).withColumns(verdicts)
+    readable = decode(records, ["device_type", "reading", "anomaly"]).where("readable")
+    judged = with_sent_values(readable, ["reading"]).withColumns(verdicts)
     return (
         each_record_once(judged, "partition_key", *verdicts)
         .groupBy(*verdicts)

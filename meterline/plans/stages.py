@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import clocks, json_values
-from meterline.functions.readings import anomaly_cause, is_anomaly, numeric_value, typed_reading
+from meterline.functions.readings import anomaly_cause, is_anomaly, numeric_value
 from meterline.operators.frames import evaluate_once
 from meterline.operators.measurements import read_history
 from meterline.operators.records import TYPED_FIELDS, alerts, decode, record_text
@@ -15,7 +15,7 @@ from meterline.operators.uploads import (
     DEFAULTS,
     KEPT_KEYS,
     accepted,
-    normalized_fields,
+    normalize,
     parse_bodies,
     record_json,
     replies,
@@ -43,20 +43,22 @@ def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of each accepted upload that have a fixed default, typed and with that filled in."""
-    fields = normalized_fields(F.col("received_at"), F.col("received_at"))
-    typed = {key: json_values.as_text(fields[key]) for key in DEFAULTS}
-    typed["reading"] = typed_reading(fields["reading"])
-    typed["battery"] = json_values.as_integer(fields["battery"], "int")
-    uploads = accepted(read_table(spark, data_dir, "meter_uploads"))
-    return uploads.select("record_id", *(value.alias(key) for key, value in typed.items()))
+    """The fields of each accepted upload that have a fixed default, with that filled in.
+
+    Reading and battery are shown where they are numbers, and the other fields as text.
+    """
+    record = F.col("normalized")
+    shown = {key: json_values.as_text(record[key]) for key in DEFAULTS}
+    shown |= {key: json_values.as_number(record[key]) for key in ("reading", "battery")}
+    uploads = normalize(accepted(read_table(spark, data_dir, "meter_uploads")))
+    return uploads.withColumns(shown).select("record_id", *shown)
 
 
 def default_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each accepted upload gets the service's clock as its timestamp, and what time it names."""
-    fields = normalized_fields(F.col("received_at"), F.col("received_at"))
-    uploads = accepted(read_table(spark, data_dir, "meter_uploads"))
-    return evaluate_once(uploads, text=json_values.as_text(fields["timestamp"])).select(
+    """Whether each accepted upload's timestamp is the service's clock, and what time it names."""
+    text = json_values.as_text(F.col("normalized.timestamp"))
+    uploads = normalize(accepted(read_table(spark, data_dir, "meter_uploads")))
+    return uploads.withColumn("text", text).select(
         "record_id",
         F.col("body.timestamp").isNull().alias("defaulted"),
         clocks.event_time(F.col("text")).alias("event_time"),
@@ -67,13 +69,12 @@ def stamp_site_and_time(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The location that each accepted upload named, and the site and time stamped on it instead."""
-    fields = normalized_fields(F.col("received_at"), F.col("received_at"), rules)
     uploads = accepted(read_table(spark, data_dir, "meter_uploads"), (*KEPT_KEYS, "location"))
-    return uploads.select(
+    return normalize(uploads, rules).select(
         "record_id",
         json_values.as_string(F.col("body.location")).alias("sent_location"),
-        fields["location"].alias("location"),
-        fields["ingest_time"].cast("double").alias("ingest_time"),
+        "normalized.location",
+        F.col("normalized.ingest_time").cast("double").alias("ingest_time"),
     )
 
 
@@ -107,9 +108,8 @@ def reading_verdicts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 
 def encode_json(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The JSON text of each accepted upload's record, as the first service to get it writes it."""
-    text = record_json(F.col("received_at"), F.col("received_at"), rules)
     uploads = accepted(read_table(spark, data_dir, "meter_uploads"))
-    return uploads.select("record_id", text.alias("data"))
+    return normalize(uploads, rules).select("record_id", record_json().alias("data"))
 
 
 def decode_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.sources.folders import SharedPath, write_table
+from meterline.sources.tables import no_rows
 
 Schema = str | StructType
 Days = Collection[date | None]
@@ -94,10 +95,11 @@ class Store:
 
     def _read(self, parts: list[str], schema: Schema) -> DataFrame:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = self.spark.read.schema(StructType(list(declared)).add("commit", "long"))
-        if parts:
-            reader = reader.option("basePath", self.root)
-        return reader.parquet(*parts).select(*declared.names, "commit")
+        numbered = StructType(list(declared)).add("commit", "long")
+        if not parts:
+            return no_rows(self.spark, numbered)
+        reader = self.spark.read.schema(numbered).option("basePath", self.root)
+        return reader.parquet(*parts).select(*numbered.names)
 
 
 def days_of(rows: DataFrame) -> list[date | None]:

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterline.sources.folders import SharedPath
 
@@ -95,3 +97,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A stored table as a stream that picks up new files."""
     return stored_table(data_dir, table).stream(spark)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Catalyst knows to be empty, so that it drops joins and unions with it."""
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.readings import is_anomaly
 from meterline.functions.times import utc_day
 from meterline.operators.posts import received_posts
 from meterline.operators.records import TYPED_FIELDS, alerts
@@ -31,19 +30,13 @@ REPLY_SCHEMA = (
 )
 
 
-def _triage_with_flag(uploads: DataFrame, rules: Rules) -> DataFrame:
-    """`triage`, with the anomaly flag of each accepted upload also as a column."""
-    flag = F.when(F.col("partition_key").isNotNull(), is_anomaly(F.col("body.reading"), rules))
-    return triage(validate(uploads).withColumn("flagged", flag), rules)
-
-
 def start_upload_service(
     uploads: DataFrame, store: Store, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Append each valid upload's record to `records` and every answer to `replies`, in step."""
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
-        with cached(_triage_with_flag(batch, rules)) as triaged:
+        with cached(triage(validate(batch), rules)) as triaged:
             flag = F.col("flagged").alias("anomaly")
             draft.write("replies", replies(triaged, "partition_key", flag))
             draft.write("records", keyed_by_device(published_records(triaged)))
@@ -93,7 +86,7 @@ def start_whole_system(
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
         dated = batch.withColumn("day", utc_day("received_at"))
-        with cached(_triage_with_flag(dated, rules)) as triaged:
+        with cached(triage(validate(dated), rules)) as triaged:
             draft.write("refused", refused_uploads(triaged))
             published = published_records(triaged, *origin, "flagged")
             records = draft.write("records", keyed_by_device(published))

@@ -24,20 +24,25 @@ def plan_of(rows, mode="formatted"):
     return printed.getvalue()
 
 
+def parses(plan):
+    """How often a plan parses every row. The second look at rows that failed doesn't count."""
+    return len(re.findall(r"from_json\(StructField\((?!_unparsed)", plan))
+
+
 @pytest.mark.parametrize("stage", STAGES)
 def test_row_by_row_steps_stay_in_the_jvm_and_do_not_shuffle(spark, small_dir, stage):
     plan = plan_of(stage(spark, small_dir))
     assert not re.search("Exchange|Python|Pandas", plan)
-    assert plan.count("from_json") <= 1
+    assert parses(plan) <= 1
 
 
 def test_filters_do_not_multiply_the_parsing(spark, small_dir):
     uploads = read_table(spark, small_dir, "meter_uploads").where(F.col("route") == "edge")
     plan = plan_of(alerts(published_records(triage(validate(uploads)))))
-    assert plan.count("from_json") == 2
+    assert parses(plan) == 2
     assert "EqualTo(route,edge)" in plan
     loading = plan_of(warehouse_rows(read_table(spark, small_dir, "stream_records")))
-    assert loading.count("from_json") == 1
+    assert parses(loading) == 1
 
 
 def test_measurements_read_only_what_they_need_and_fold_before_the_shuffle(spark, small_dir):
