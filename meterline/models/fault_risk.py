@@ -14,6 +14,7 @@ from meterline.functions.clocks import ingest_instant
 from meterline.functions.readings import is_usage
 from meterline.functions.times import HOUR, floor_div, period_number
 from meterline.models.training import TRAINING_CUTOFF, LogisticModel
+from meterline.operators.frames import evaluate_once, look_up
 from meterline.operators.measurements import has_known_device, read_history
 from meterline.sources.folders import materialize, new_folder
 from meterline.sources.tables import read_table
@@ -26,10 +27,10 @@ RECENT_DAYS = 3
 def _days_before_visits(visits: DataFrame, history: DataFrame) -> DataFrame:
     """Statistics of a meter's readings for each 24 hours, counted back from each `visit_hour`."""
     level, hour, visit_hour = F.log1p("reading"), F.col("hour"), F.col("visit_hour")
+    usage = history.where(has_known_device() & is_usage(F.col("reading")))
+    visited = look_up(usage, visits.select("device_id").distinct(), "device_id")
     hours = (
-        history.where(has_known_device() & is_usage(F.col("reading")))
-        .join(visits.select("device_id").distinct(), "device_id", "left_semi")
-        .withColumn("hour", period_number(ingest_instant(F.col("ingest_time")), HOUR))
+        evaluate_once(visited, hour=period_number(ingest_instant(F.col("ingest_time")), HOUR))
         .groupBy("device_id", "hour")
         .agg(
             F.count("*").alias("rows"),

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.sources.folders import materialize
+
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unparsed"}
 
 
@@ -42,3 +44,12 @@ def join_null_safe(
     renames = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in renames.items()]
     return left.join(right.withColumnsRenamed(renames), equal, how).drop(*renames.values())
+
+
+def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key with an aggregate by that key.
+
+    Adaptive execution cannot split a skewed partition if the join sits right on an aggregation. Once
+    the summary is stored, it is broadcast if it is small, and the join can be split if it is not.
+    """
+    return rows.join(materialize(summary), key, how)

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.sources.folders import materialize, materialize_counting
+from meterline.operators.frames import look_up
+from meterline.sources.folders import materialize
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
@@ -22,19 +23,18 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     Each node knows a stretch of its path, and doubles it by appending the stretch of the next node.
     """
     is_open = F.col("next").isNotNull()
-    paths, (still_open,) = materialize_counting(
+    paths = materialize(
         nodes.select(
             "node",
             F.col("parent").alias("next"),
             F.col("node").alias("top"),
             F.lit(0).alias("hops"),
             F.col("weight").cast("bigint").alias("weight"),
-        ),
-        is_open,
+        )
     )
     # Outside loops, the open node nearest to its end closes in every pass.
     open_before = None
-    while still_open not in (0, open_before):
+    while (still_open := paths.where(is_open).count()) not in (0, open_before):
         stretches = paths.select(F.col("node").alias("next"), F.struct("*").alias("beyond"))
         extended = (
             paths.where(is_open)
@@ -47,8 +47,7 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
                 (F.col("weight") + F.col("beyond.weight")).alias("weight"),
             )
         )
-        open_before = still_open
-        paths, (still_open,) = materialize_counting(paths.where(~is_open).union(extended), is_open)
+        paths, open_before = materialize(paths.where(~is_open).union(extended)), still_open
     state = F.when(is_open, "loop").when(F.col("top").isNull(), "orphaned").otherwise("connected")
     found = F.when(~is_open, F.struct(F.col("top").alias("root"), "hops", "weight"))
     traced = paths.select("node", state.alias("state"), found.alias("found"))
@@ -69,9 +68,8 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     )
     receivers_before = None
     while True:
-        state, (receivers, renamed) = materialize_counting(
-            _double_reach(state, values), F.col("received"), F.col("received") & F.col("renamed")
-        )
+        state = materialize(_double_reach(state, values))
+        receivers, renamed = state.where("received").agg(F.count("*"), F.count_if("renamed")).first()
         if receivers == 0 or (receivers == receivers_before and renamed == 0):
             break
         receivers_before = receivers
@@ -131,13 +129,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on its least neighbour."""
     least = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    hung = look_up(links, least, "low", "left")
+    return hung.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    hung = links.join(_least_neighbours(links), "high")
+    hung = look_up(links, _least_neighbours(links), "high")
     return hung.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 

@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from enum import Enum, auto
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -51,20 +52,64 @@ _LAST = _nearest(F.max_by)
 _FIRST = _nearest(F.min_by)
 
 
+class _Reach(Enum):
+    """Which of its key's rows count for a row."""
+
+    PREVIOUS = auto()
+    BEFORE = auto()
+    UP_TO = auto()
+    NEXT = auto()
+    FROM = auto()
+    ALL = auto()
+
+
 @dataclass(frozen=True)
 class Running:
-    """A column that `Timeline.annotate` computes from the rows before or after each row."""
+    """A column that `Timeline.annotate` computes from other rows of the same key."""
 
     value: Column
     fold: _Fold
-    includes_self: bool
-    looks_ahead: bool = False
-    adjacent_only: bool = False
+    reach: _Reach
+
+    def within_slice(self, window: WindowSpec, order: Sequence[str]) -> Column:
+        """The column as if the row's slice were all of its key."""
+        forward, folded = window.orderBy(*order), self.fold.running(self.value)
+        match self.reach:
+            case _Reach.PREVIOUS:
+                return F.lag(self.value).over(forward)
+            case _Reach.BEFORE:
+                return folded.over(_earlier(forward))
+            case _Reach.UP_TO:
+                return folded.over(forward)
+            case _Reach.NEXT:
+                return F.lead(self.value).over(forward)
+            case _Reach.FROM:
+                # Spark would rescan a frame that ends at infinity for each row, so sort in reverse.
+                return folded.over(window.orderBy(*map(F.desc, order)))
+            case _Reach.ALL:
+                return folded.over(window)
+
+    def from_other_slices(self, summary: Column, window: WindowSpec) -> Column:
+        """What the key's other slices contribute, given one row with a `summary` per slice."""
+        folded = self.fold.running(summary)
+        if self.reach is _Reach.ALL:
+            return folded.over(window) - summary
+        looks_ahead = self.reach in (_Reach.NEXT, _Reach.FROM)
+        return folded.over(_earlier(window.orderBy(F.desc(_SLICE) if looks_ahead else _SLICE)))
+
+
+def _earlier(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def total(value: Column) -> Running:
     """The sum of a non-null value up to this row, including all rows that tie with it."""
-    return Running(value, _SUM, includes_self=True)
+    return Running(value, _SUM, _Reach.UP_TO)
+
+
+def grand_total(value: Column) -> Running:
+    """The sum of a non-null value over all rows of the key."""
+    return Running(value, _SUM, _Reach.ALL)
 
 
 def position() -> Running:
@@ -74,27 +119,27 @@ def position() -> Running:
 
 def greatest_before(value: Column) -> Running:
     """The greatest value among the earlier rows."""
-    return Running(value, _MAX, includes_self=False)
+    return Running(value, _MAX, _Reach.BEFORE)
 
 
 def last_known(value: Column) -> Running:
     """The nearest non-null value at or before this row."""
-    return Running(value, _LAST, includes_self=True)
+    return Running(value, _LAST, _Reach.UP_TO)
 
 
 def next_known(value: Column) -> Running:
     """The nearest non-null value at or after this row."""
-    return Running(value, _FIRST, includes_self=True, looks_ahead=True)
+    return Running(value, _FIRST, _Reach.FROM)
 
 
 def previous_row(*columns: str) -> Running:
     """A struct of the previous row's columns; null for a key's first row."""
-    return Running(F.struct(*columns), _LAST, includes_self=False, adjacent_only=True)
+    return Running(F.struct(*columns), _LAST, _Reach.PREVIOUS)
 
 
 def next_row(*columns: str) -> Running:
     """A struct of the next row's columns; null for a key's last row."""
-    return replace(previous_row(*columns), fold=_FIRST, looks_ahead=True)
+    return Running(F.struct(*columns), _FIRST, _Reach.NEXT)
 
 
 @dataclass(frozen=True)
@@ -129,7 +174,8 @@ class Timeline:
 
     def annotate(self, **columns: Running) -> "Timeline":
         """Add columns that depend on the rows before or after each row."""
-        values = {name: self._within_slice(running) for name, running in columns.items()}
+        window = Window.partitionBy(*self.keys, _SLICE)
+        values = {name: each.within_slice(window, self.order) for name, each in columns.items()}
         annotated = self.sliced.withColumns(values)
         if not self.has_large_keys:
             return replace(self, sliced=annotated)
@@ -141,40 +187,19 @@ class Timeline:
         joined = join_null_safe(annotated, carried, (*self.keys, _SLICE), "left")
         return replace(self, sliced=joined.withColumns(whole).drop("_carried"))
 
-    def _within_slice(self, running: Running) -> Column:
-        window = Window.partitionBy(*self.keys, _SLICE)
-        if running.adjacent_only:
-            neighbour = F.lead if running.looks_ahead else F.lag
-            return neighbour(running.value).over(window.orderBy(*self.order))
-        frame = _frame(window, self.order, running.looks_ahead, running.includes_self)
-        return running.fold.running(running.value).over(frame)
-
     def _from_other_slices(self, columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a large key, what the key's earlier or later slices add up to."""
-        order = F.struct(*self.order)
-        summaries = (
+        """For each slice of a large key, what the key's other slices add up to."""
+        order, window = F.struct(*self.order), Window.partitionBy(*self.keys)
+        summaries, carried = [], []
+        for name, running in columns.items():
+            summaries.append(running.fold.of_slice(running.value, order).alias(name))
+            carried.append(running.from_other_slices(F.col(name), window).alias(name))
+        return (
             self.sliced.where(F.col(_SLICE) > 0)
             .groupBy(*self.keys, _SLICE)
-            .agg(*(each.fold.of_slice(each.value, order).alias(n) for n, each in columns.items()))
-        )
-        window = Window.partitionBy(*self.keys)
-        carried = (
-            running.fold.running(F.col(name))
-            .over(_frame(window, [_SLICE], running.looks_ahead, includes_self=False))
-            .alias(name)
-            for name, running in columns.items()
+            .agg(*summaries)
+            .select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
         )
-        return summaries.select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
-
-
-def _frame(
-    window: WindowSpec, order: Sequence[str], looks_ahead: bool, includes_self: bool
-) -> WindowSpec:
-    """Looking ahead reverses the sort: Spark rescans a frame that ends at infinity for each row."""
-    ordered = window.orderBy(*(F.desc(name) if looks_ahead else F.asc(name) for name in order))
-    if includes_self:
-        return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _find_large_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:

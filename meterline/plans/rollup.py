@@ -17,7 +17,7 @@ from meterline.operators.measurements import (
     winning_versions,
 )
 from meterline.operators.warehouse_rows import warehouse_rows
-from meterline.sources.folders import new_folder
+from meterline.sources.folders import gathered_by_day, new_folder
 from meterline.sources.store import Days, Draft, Store, days_of
 from meterline.sources.tables import read_table
 
@@ -33,7 +33,8 @@ def read_rollup(store: Store, days: Days | None = None) -> DataFrame:
 def build_rollup(history: DataFrame, store: Store) -> None:
     """Write the daily table for the first time, as commit 0."""
     with store.commit(0) as draft:
-        draft.write("daily", sum_by_day(_write_versions(history, draft)), by_day=True)
+        daily = sum_by_day(_write_versions(history, draft))
+        draft.write("daily", gathered_by_day(daily), by_day=True)
 
 
 def refresh_rollup(new_rows: DataFrame, store: Store) -> None:
@@ -45,7 +46,7 @@ def refresh_rollup(new_rows: DataFrame, store: Store) -> None:
         new = sum_by_day(winning_versions(arrived.unionByName(known)))
         old = read_rollup(store, days).join(touched, KEY, "left_semi")
         changed = _compare(new, old, "full").where(F.col("change") != "unchanged")
-        draft.write("daily", changed.select(*new.columns), by_day=True)
+        draft.write("daily", gathered_by_day(changed.select(*new.columns)), by_day=True)
 
 
 def daily_rollup_refresh(
@@ -65,7 +66,7 @@ def daily_rollup_refresh(
 
 def _write_versions(rows: DataFrame, draft: Draft) -> DataFrame:
     dated = measurements(rows, "ingest_time").withColumn("day", utc_day("event_time"))
-    return draft.write("versions", dated, by_day=True)
+    return draft.write("versions", gathered_by_day(dated), by_day=True)
 
 
 def _compare(new: DataFrame, old: DataFrame, how: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.times import HOUR, floor_div, micros, period_number, seconds_between
+from meterline.operators.frames import look_up
 from meterline.operators.measurements import measurements, read_history, usage_by_hour
 from meterline.operators.registry import latest_entries, read_registry, timeline_with_entries
 from meterline.operators.timeline import previous_row
@@ -80,9 +81,9 @@ def smoothed_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def difference_registers(history: DataFrame, registry: DataFrame) -> DataFrame:
     """Consumption between consecutive running totals. A total that falls was reset to zero."""
     reading, earlier = F.col("reading"), F.col("before.reading")
-    ever_registers = registry.where(F.col("reading_mode") == "register")
-    totals = measurements(history).where(reading >= 0)
-    totals = totals.join(ever_registers.select("device_id").distinct(), "device_id")
+    ever_registers = registry.where(F.col("reading_mode") == "register").select("device_id")
+    their_history = look_up(history, ever_registers.distinct(), "device_id")
+    totals = measurements(their_history).where(reading >= 0)
     pairs = (
         timeline_with_entries(totals, registry, "reading_mode")
         .where(F.col("entry.reading_mode") == "register")

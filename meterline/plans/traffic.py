@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.clocks import is_plausible
@@ -20,7 +20,7 @@ from meterline.operators.frames import join_null_safe
 from meterline.operators.measurements import read_history, with_instants
 from meterline.operators.records import decode, each_record_once
 from meterline.operators.sequences import activity_spans, sessions
-from meterline.operators.timeline import Timeline, greatest_before, total
+from meterline.operators.timeline import Timeline, grand_total, greatest_before, total
 from meterline.operators.uploads import validate
 from meterline.rules import UNKNOWN
 from meterline.sources.folders import materialize
@@ -119,21 +119,19 @@ def lag_percentiles(history: DataFrame) -> DataFrame:
         .groupBy("location", utc_day("ingested_at").alias("day"), "lag")
         .agg(F.count("*").alias("rows"))
     )
-    lags = Timeline.of(counted, group, ["lag"])
-    sizes = lags.rows.groupBy(*group).agg(F.sum(rows).alias("readings"))
-    percentiles = (
-        (F.min(F.when(F.col("rank") * 100 >= F.col("readings") * p, lag)) / micros(SECOND)).alias(
-            f"p{p}_s"
-        )
-        for p in LAG_PERCENTILES
-    )
+
+    def percentile(percent: int) -> Column:
+        is_reached = F.col("rank") * 100 >= F.col("readings") * percent
+        return (F.min(F.when(is_reached, lag)) / micros(SECOND)).alias(f"p{percent}_s")
+
     return (
-        join_null_safe(lags.annotate(rank=total(rows)).rows, sizes, group)
-        .groupBy(*group, "readings")
+        Timeline.of(counted, group, ["lag"])
+        .annotate(rank=total(rows), readings=grand_total(rows))
+        .rows.groupBy(*group, "readings")
         .agg(
             F.sum(F.when(lag < 0, rows).otherwise(0)).alias("ahead"),
             F.sum(F.when(lag > micros(LATE_AFTER), rows).otherwise(0)).alias("late"),
-            *percentiles,
+            *map(percentile, LAG_PERCENTILES),
         )
     )
 

@@ -7,7 +7,7 @@ from meterline.functions.times import utc_day, week_start
 from meterline.operators.frames import join_null_safe
 from meterline.operators.measurements import read_history, usage_by_day, usage_measurements
 from meterline.operators.registry import latest_entries, read_registry, with_entry_in_force
-from meterline.operators.timeline import Timeline, position
+from meterline.operators.timeline import Timeline, grand_total, position
 from meterline.sources.folders import materialize
 from meterline.sources.tables import read_table
 
@@ -143,8 +143,7 @@ def compare_weeks(daily: DataFrame, registry: DataFrame) -> DataFrame:
     # A type's meters are about half of the fleet, too many for a plain `cume_dist`.
     peers = ["week_start", "device_type"]
     by_mean = Timeline.of(weeks, peers, ["daily_mean"])
-    sizes = by_mean.rows.groupBy(*peers).agg(F.count("*").alias("peers"))
-    return join_null_safe(by_mean.annotate(at_most=position()).rows, sizes, peers).select(
+    return by_mean.annotate(at_most=position(), peers=grand_total(F.lit(1))).rows.select(
         "device_id",
         *peers,
         "daily_mean",

@@ -23,7 +23,7 @@ from meterline.operators.warehouse_rows import (
 )
 from meterline.rules import DEFAULT_RULES, Rules
 from meterline.sources import warehouse
-from meterline.sources.folders import cached, new_folder, write_table
+from meterline.sources.folders import cached, gathered_by_day, new_folder, write_table
 from meterline.sources.store import Store
 from meterline.sources.tables import read_table
 
@@ -64,8 +64,9 @@ def compact(history: DataFrame, store: Store) -> DataFrame:
         versions=F.count("*"),
         corrected=F.min("reading") != F.max("reading"),
     ).select("device_id", "event_time", *values, "versions", "corrected")
+    dated = gathered_by_day(clean.withColumn("day", utc_day("event_time")))
     with store.commit() as draft:
-        draft.write("measurements", clean.withColumn("day", utc_day("event_time")), by_day=True)
+        draft.write("measurements", dated, by_day=True)
         draft.write("set_aside", judged.where(F.col("reason").isNotNull()))
     return store.latest("measurements", clean.schema)
 

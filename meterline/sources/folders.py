@@ -6,8 +6,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -73,16 +72,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new Parquet table and return it as read back. Fails if the path is taken.
+    """Write a new Parquet table and return it as read back. Fails if the path is taken."""
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Bring each `day` together again after a shuffle, so that it isn't written as many tiny files.
 
-    A partitioned table is rebalanced first: small partitions become one file each, and a large one
-    is spread over as many tasks as it needs.
+    A small day goes to one task, and a large one is spread over as many as it needs.
     """
-    if partition_by:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-    else:
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.hint("rebalance", "day")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -97,14 +97,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{folder.path}/rows")
 
 
-def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
-    """`materialize` rows and, in the same pass, count those that meet each condition."""
-    counts = Observation()
-    named = {f"count_{number}": condition for number, condition in enumerate(conditions)}
-    stored = materialize(rows.observe(counts, *(F.count_if(c).alias(n) for n, c in named.items())))
-    return stored, [counts.get[name] for name in named]
-
-
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free what `materialize` writes within the block as soon as the block ends."""

@@ -1,7 +1,6 @@
 """The landing zone: raw requests as JSON lines, in one folder per UTC day of receipt."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterline.functions.times import utc_day
 from meterline.sources.tables import Source
@@ -12,7 +11,7 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 
 def land_uploads(uploads: DataFrame, path: str) -> None:
     """Append one line per upload. The payload is stored as a string, whatever it holds."""
-    dated = uploads.withColumn("day", utc_day(F.col("received_at"))).hint("rebalance", "day")
+    dated = uploads.withColumn("day", utc_day("received_at"))
     dated.write.mode("append").partitionBy("day").options(**_JSON_OPTIONS).json(path)
 
 

@@ -45,23 +45,26 @@ class Store:
         """Whether a commit has been made."""
         return SharedPath(self.spark, self._folder(number)).exists()
 
+    def commits_of(self, table: str) -> list[int]:
+        """The numbers of the commits that have written a table, in order."""
+        return self._numbers(f"/table={table}")
+
     def holds(self, table: str) -> bool:
         """Whether any commit has written the table."""
-        return bool(self._parts(table))
+        return bool(self.commits_of(table))
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Draft]:
         """Write a commit, by default the next one. After an error it stays invisible."""
         if number is None:
-            made = SharedPath(self.spark, f"{self.root}/commit=*").matches()
-            number = int(made[-1].rpartition("=")[2]) + 1 if made else 0
+            number = max(self._numbers(""), default=-1) + 1
         draft = Draft(f"{self.root}/_drafts/{uuid.uuid4().hex}")
         yield draft
         SharedPath(self.spark, draft.folder).rename(self._folder(number))
 
     def latest(self, table: str, schema: Schema) -> DataFrame:
         """A table that each commit replaces as a whole."""
-        return self._read(self._parts(table)[-1:], schema).drop("commit")
+        return self._read(table, self.commits_of(table)[-1:], schema).drop("commit")
 
     def appended(self, table: str, schema: Schema, days: Days | None = None) -> DataFrame:
         """A table that each commit adds rows to; only the given days if it is written by day."""
@@ -72,16 +75,13 @@ class Store:
     ) -> DataFrame:
         """A table in which each commit's rows replace earlier ones with the same keys."""
         changes = self.changes(table, schema, days)
-        columns = [name for name in changes.columns if name != "commit"]
-        if len(self._parts(table)) <= 1:
-            return changes.select(*columns)
-        values = F.struct(*(name for name in columns if name not in keys))
-        newest = changes.groupBy(*keys).agg(F.max_by(values, "commit").alias("newest"))
-        return newest.select(*keys, "newest.*").select(*columns)
-
-    def changes(self, table: str, schema: Schema, days: Days | None = None) -> DataFrame:
-        """Every row written to a table, with the number of its `commit`."""
-        rows = self._read(self._parts(table), schema)
+        return _newest(changes, keys) if len(self.commits_of(table)) > 1 else changes.drop("commit")
+
+    def changes(
+        self, table: str, schema: Schema, days: Days | None = None, since: int = 0
+    ) -> DataFrame:
+        """Every row written to a table from commit `since` on, with the number of its `commit`."""
+        rows = self._read(table, [n for n in self.commits_of(table) if n >= since], schema)
         if days is None:
             return rows
         wanted = F.col("day").isin([day for day in days if day is not None])
@@ -90,10 +90,12 @@ class Store:
     def _folder(self, number: int) -> str:
         return f"{self.root}/commit={number:010d}"
 
-    def _parts(self, table: str) -> list[str]:
-        return SharedPath(self.spark, f"{self.root}/commit=*/table={table}").matches()
+    def _numbers(self, below: str) -> list[int]:
+        paths = SharedPath(self.spark, f"{self.root}/commit=*{below}").matches()
+        return [int(path.removesuffix(below).rpartition("=")[2]) for path in paths]
 
-    def _read(self, parts: list[str], schema: Schema) -> DataFrame:
+    def _read(self, table: str, numbers: list[int], schema: Schema) -> DataFrame:
+        parts = [f"{self._folder(number)}/table={table}" for number in numbers]
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         numbered = StructType(list(declared)).add("commit", "long")
         if not parts:
@@ -102,6 +104,49 @@ class Store:
         return reader.parquet(*parts).select(*numbered.names)
 
 
+@dataclass(frozen=True)
+class StateTable:
+    """A table with one row per key whose rows change again and again, such as a state per device.
+
+    A commit writes only the rows that change, to `<name>_changes`. After `max_changes` of those it
+    writes the whole table to `<name>` instead, so that reading never has to go far back.
+    """
+
+    store: Store
+    name: str
+    schema: str
+    key: str
+    max_changes: int = 20
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        since, changes = self._last_whole_and_changes()
+        whole = self.store.changes(self.name, self.schema, since=since)
+        if not changes:
+            return whole.drop("commit")
+        later = self.store.changes(f"{self.name}_changes", self.schema, since=since)
+        return _newest(whole.union(later), [self.key])
+
+    def upsert(self, draft: Draft, rows: DataFrame) -> None:
+        """Insert the rows with new keys and replace those with known ones."""
+        _, changes = self._last_whole_and_changes()
+        if self.store.holds(self.name) and changes < self.max_changes:
+            draft.write(f"{self.name}_changes", rows)
+        else:
+            draft.write(self.name, self.read().join(rows, self.key, "left_anti").unionByName(rows))
+
+    def _last_whole_and_changes(self) -> tuple[int, int]:
+        since = max(self.store.commits_of(self.name), default=0)
+        return since, sum(n > since for n in self.store.commits_of(f"{self.name}_changes"))
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    columns = changes.drop("commit").columns
+    values = F.struct(*(name for name in columns if name not in keys))
+    newest = changes.groupBy(*keys).agg(F.max_by(values, "commit").alias("newest"))
+    return newest.select(*keys, "newest.*").select(*columns)
+
+
 def days_of(rows: DataFrame) -> list[date | None]:
     """The distinct values of `day`, to prune a table with. The calendar bounds their number."""
     return [row.day for row in rows.select("day").distinct().collect()]

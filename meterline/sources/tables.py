@@ -1,7 +1,7 @@
 """The input tables and their declared schemas. No schema is ever inferred."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 
 from meterline.sources.folders import SharedPath
 
+# A stream works through a backlog of stored files in batches of at most this many bytes.
+BATCH_BYTES_SETTING = "spark.meterline.batchBytes"
+DEFAULT_BATCH_BYTES = 2**40
+
 SCHEMAS = {
     # One row per upload request, on route edge, cloud or relay.
     "meter_uploads": (
@@ -96,7 +100,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A stored table as a stream that picks up new files."""
-    return stored_table(data_dir, table).stream(spark)
+    limit = {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))}
+    return replace(stored_table(data_dir, table), options=limit).stream(spark)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

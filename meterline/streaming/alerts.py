@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.readings import is_usage
+from meterline.operators.frames import look_up
 from meterline.operators.measurements import read_history, usage_measurements
 from meterline.operators.records import TYPED_FIELDS, alerts, decode
 from meterline.operators.registry import with_entry_in_force
@@ -150,7 +151,7 @@ def enrich(raised: DataFrame, registry: DataFrame, gateways: DataFrame) -> DataF
     An alert is `expected` if the meter reports a running total, which is normally high.
     """
     raised = materialize(raised.withColumnRenamed("partition_key", "device_id"))
-    entries = registry.join(raised.select("device_id").distinct(), "device_id", "left_semi")
+    entries = look_up(registry, raised.select("device_id").distinct(), "device_id")
     wired = with_entry_in_force(
         raised, entries, "premises", "gateway_id", "reading_mode", time="arrival_time"
     )

@@ -1,6 +1,6 @@
 """What operators are told about each device: alert sessions, notifications, silences and tickets.
 
-Each job is one function from new events and old state to emitted rows and new state, run by
+Each job is one function from new events and old state to emitted rows and changed state, run by
 `start_per_device`. All of them go by arrival time; the wall clock plays no role.
 """
 
@@ -16,10 +16,10 @@ from meterline.operators.records import alerts, decode
 from meterline.operators.sequences import activity_spans, sessions, silences
 from meterline.operators.timeline import Timeline, position, previous_row
 from meterline.rules import DEFAULT_RULES, UNKNOWN, Rules
-from meterline.sources.folders import materialize, materialize_counting, new_folder
+from meterline.sources.folders import materialize, new_folder
 from meterline.sources.store import Store
 from meterline.sources.tables import stream_table
-from meterline.streaming.device_state import read_emitted, start_per_device
+from meterline.streaming.device_state import of_keys_in, read_emitted, start_per_device, state_table
 
 KEY = "partition_key"
 ORDER = ("arrival_time", "sequence_no")
@@ -56,7 +56,7 @@ def advance_sessions(raised: DataFrame, latest: DataFrame) -> tuple[DataFrame, D
     spans = activity_spans(
         raised, [KEY], "arrival_time", SESSION_GAP, alerts=F.count("*"), peak_reading=F.max(finite)
     )
-    merged = sessions(spans.unionByName(latest), [KEY], SESSION_GAP).agg(
+    merged = sessions(spans.unionByName(of_keys_in(latest, raised)), [KEY], SESSION_GAP).agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("alerts").alias("alerts"),
@@ -89,7 +89,7 @@ def stream_alert_sessions(
     store = Store(spark, output_dir or new_folder(spark, "alert-sessions"))
     records = stream_table(spark, data_dir, "stream_records")
     start_alert_sessions(records, store, rules, every).awaitTermination()
-    return read_emitted(store, SESSION_SCHEMA).union(store.latest("state", SESSION_SCHEMA))
+    return read_emitted(store, SESSION_SCHEMA).union(state_table(store, SESSION_SCHEMA).read())
 
 
 def pick_notified(
@@ -114,7 +114,7 @@ def pick_notified(
     notified_at = F.col("notified_at")
     waiting, picked = numbered.join(last_notified, KEY, "left"), None
     while True:
-        walks, (unfinished,) = materialize_counting(
+        walks = materialize(
             waiting.where(notified_at.isNull() | has_cooled(notified_at, F.col("arrival_time")))
             .withColumn("place", place)
             .where(F.col("place") <= per_pass)
@@ -122,15 +122,15 @@ def pick_notified(
             .agg(
                 F.aggregate(walked, F.slice(walked, 1, 1), consider).alias("notified"),
                 (F.count("*") == per_pass).alias("unfinished"),
-            ),
-            F.col("unfinished"),
+            )
         )
         found = walks.select(KEY, F.inline("notified"))
         picked = found if picked is None else picked.union(found)
-        if not unfinished:
+        unfinished = walks.where("unfinished")
+        if unfinished.isEmpty():
             return picked
         newest = F.element_at("notified", -1)["arrival_time"].alias("notified_at")
-        waiting = numbered.join(walks.where("unfinished").select(KEY, newest), KEY)
+        waiting = numbered.join(unfinished.select(KEY, newest), KEY)
 
 
 def advance_cooldowns(
@@ -140,8 +140,8 @@ def advance_cooldowns(
     per_pass: int = ALERTS_PER_PASS,
 ) -> tuple[DataFrame, DataFrame]:
     """Emit the notifications that are due, each with the number of alerts held back before it."""
-    timeline = Timeline.of(raised, [KEY], ORDER)
-    numbered = timeline.annotate(position=position()).rows
+    state = of_keys_in(state, raised)
+    numbered = materialize(Timeline.of(raised, [KEY], ORDER).annotate(position=position()).rows)
     picked = pick_notified(numbered, state.select(KEY, "notified_at"), cooldown, per_pass)
     # New alerts are numbered from 1, which puts the last notification at minus those held back.
     earlier = state.select(KEY, "notified_at", (-F.col("suppressed_since")).alias("position"))
@@ -156,7 +156,7 @@ def advance_cooldowns(
         F.max("notified_at").alias("notified_at"), F.max("position").alias("position")
     )
     held_back = (F.zeroifnull("count") - F.col("position")).alias("suppressed_since")
-    counted = newest.join(timeline.rows.groupBy(KEY).count(), KEY, "left")
+    counted = newest.join(raised.groupBy(KEY).count(), KEY, "left")
     return notifications, counted.select(KEY, "notified_at", held_back)
 
 
@@ -194,7 +194,7 @@ def advance_presence(signs: DataFrame, state: DataFrame) -> tuple[DataFrame, Dat
     now = spans.select(F.max("ended_at")).scalar()
     is_offline = is_device & (micros_between(last_seen, now) > micros(MAX_SILENCE))
     present = spans.groupBy(KEY).agg(F.max("ended_at").alias("last_seen"))
-    return ended, present.withColumn("is_offline", is_offline)
+    return ended, present.withColumn("is_offline", is_offline).subtract(state)
 
 
 def start_presence(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -205,7 +205,7 @@ def start_presence(records: DataFrame, store: Store, every: str | None = None) -
 
 def read_offline_notices(store: Store) -> DataFrame:
     """Every silence so far. Those that still last have no `resumed_at`."""
-    ongoing = store.latest("state", PRESENCE_SCHEMA).where("is_offline")
+    ongoing = state_table(store, PRESENCE_SCHEMA).read().where("is_offline")
     notices = read_emitted(store, SILENCE_SCHEMA).unionByName(ongoing, allowMissingColumns=True)
     offline_at = shifted("last_seen", MAX_SILENCE).alias("offline_at")
     return notices.select(KEY, "last_seen", offline_at, "resumed_at")
@@ -220,26 +220,26 @@ def stream_silent_devices(
     return read_offline_notices(store)
 
 
-def advance_tickets(requests: DataFrame, open_tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Emit each `action` that differs from the one its key asked for last; keep the open tickets."""
+def advance_tickets(requests: DataFrame, last_actions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Emit each `action` that differs from the one that its key asked for last."""
     merged = requests.withColumn("is_new", F.lit(True)).unionByName(
-        open_tickets.withColumn("is_new", F.lit(False))
+        of_keys_in(last_actions, requests).withColumn("is_new", F.lit(False))
     )
+    is_change = F.col("action") != F.coalesce("before.action", F.lit("close"))
     changes = materialize(
         Timeline.of(merged, [KEY], ORDER)
         .annotate(before=previous_row("action"))
-        .rows.where(F.col("action") != F.coalesce("before.action", F.lit("close")))
-        .drop("before")
+        .rows.where(F.col("is_new") & is_change)
+        .select(*requests.columns)
     )
     last = changes.groupBy(KEY).agg(F.max(F.struct(*ORDER, "battery", "action")).alias("last"))
-    still_open = last.select(KEY, "last.*").where(F.col("action") == "open")
-    return changes.where("is_new").drop("is_new"), still_open
+    return changes, last.select(KEY, "last.*")
 
 
 def start_battery_tickets(
     records: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append each opening and closing of a ticket to `emitted` and keep the open ones in `state`."""
+    """Append each opening and closing of a ticket to `emitted`; a key's last is its `state`."""
     battery = F.col("battery")
     # A level between the two limits can change nothing, so it never has to be shuffled or stored.
     action = F.when(battery < TICKET_OPENS_BELOW, "open").when(battery >= TICKET_CLOSES_FROM, "close")

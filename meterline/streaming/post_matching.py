@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.times import MINUTE, seconds_between, shifted
+from meterline.operators.frames import look_up
 from meterline.operators.posts import posts_naming_a_device
 from meterline.operators.records import alerts
 from meterline.operators.timeline import Timeline, next_known, total
@@ -94,7 +95,7 @@ def _affected_by(fresh: DataFrame, store: Store) -> DataFrame:
     is_needed = F.when(
         F.col("is_post"), time.between(shifted("first", -window), shifted("last", window))
     ).otherwise(time.between(shifted("first", -AFTER), shifted("last", BEFORE)))
-    nearby = journal_since(fresh, store, window).join(spans, "partition_key")
+    nearby = look_up(journal_since(fresh, store, window), spans, "partition_key")
     return nearby.where(is_needed).select(*fresh.columns)
 
 

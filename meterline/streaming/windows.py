@@ -43,7 +43,7 @@ def start_hourly_totals(
 
     A record is late if it arrives over `allowance` after its event time. That is decided row by row
     rather than by a watermark, so it doesn't depend on where batches end. Late records are counted
-    but not summed; they and those without a plausible time are listed in `set_aside`.
+    but not summed; they and those without a plausible time are kept whole in `set_aside`.
     """
     reading, reason = F.col("reading"), F.col("reason")
     is_late = micros_between("event_time", "arrival_time") > micros(allowance)
@@ -58,7 +58,7 @@ def start_hourly_totals(
     }
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
-        fresh = first_deliveries(batch, store, draft).withColumn("reason", why_aside)
+        fresh = first_deliveries(batch, store, draft)
         draft.write("set_aside", fresh.where(reason.isNotNull()).drop("day"))
         parts = fresh.where(reason.isNull() | (reason == "late")).withColumns(
             {"window_start": period_start("event_time", HOUR), "day": utc_day("event_time"), **figures}
@@ -72,7 +72,12 @@ def start_hourly_totals(
         draft.write("hourly", totals.where(F.col("arrivals") > 0).drop("arrivals"), by_day=True)
 
     fields = ("event_time", "location", "unit", "reading")
-    events = decode(records, fields).select("sequence_no", "arrival_time", *fields)
+    events = (
+        decode(records, fields)
+        .select("sequence_no", "partition_key", "arrival_time", *fields, "data")
+        .withColumn("reason", why_aside)
+        .withColumn("data", F.when(reason.isNotNull(), F.col("data")))
+    )
     return start_committing(events, store, write_batch, every)
 
 

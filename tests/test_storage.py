@@ -7,11 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 
 from meterline.sources import warehouse
 from meterline.sources.folders import materialize, scratch_scope, shared_folder, write_table
-from meterline.sources.store import Store
+from meterline.sources.store import StateTable, Store
 from meterline.sources.tables import Source
 from tests.rows import START, frame, stored, tuples
 
@@ -42,6 +41,17 @@ def test_only_the_days_asked_for_are_read(store):
     assert tuples(store.appended("values", SCHEMA, [MONDAY, None]), "value") == [(1,), (2,), (3,)]
 
 
+def test_a_state_table_writes_changes_and_now_and_then_all_rows(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    table, expected = StateTable(store, "state", "key string, value int", "key", max_changes=2), {}
+    for value, key in enumerate("abacdab"):
+        with store.commit() as draft:
+            table.upsert(draft, spark.createDataFrame([(key, value)], table.schema))
+        expected[key] = value
+        assert tuples(table.read(), "key", "value") == sorted(expected.items())
+    assert store.commits_of("state") == [0, 3, 6]
+
+
 def test_a_failed_commit_shows_none_of_its_tables(spark, store):
     with pytest.raises(InterruptedError), store.commit() as draft:
         draft.write("values", spark.createDataFrame([("c", 5, MONDAY)], SCHEMA), by_day=True)

@@ -12,7 +12,7 @@ from meterline.jobs import find_jobs
 from meterline.operators.uploads import RECORD_SCHEMA
 from meterline.plain_sql import has_statement
 from meterline.sources.store import Draft, Store
-from meterline.sources.tables import SCHEMAS, Source, read_table
+from meterline.sources.tables import BATCH_BYTES_SETTING, SCHEMAS, Source, read_table
 from meterline.streaming import alerts, forwarding, intake, notices, warehouse, windows
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_table
@@ -87,6 +87,17 @@ def test_a_stop_between_two_writes(spark, awkward_dir, tmp_path, monkeypatch, na
     assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), awkward_dir, name)
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    records = awkward_tables()["stream_records"]
+    for part in range(PARTS):
+        deliver(tmp_path, stream_records=records[part::PARTS])
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    sessions = notices.stream_alert_sessions(session, str(tmp_path), f"{tmp_path}/out")
+    assert len(Store(spark, f"{tmp_path}/out").commits_of("emitted")) == PARTS
+    assert_matches_sql(sessions, str(tmp_path), "stream_alert_sessions")
+
+
 def test_starting_from_latest_skips_only_the_first_backlog(spark, tmp_path):
     def run(now, *records):
         deliver(tmp_path, stream_records=list(records))
