@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.times import utc_day, week_start
+from meterline.functions.times import hour_of_day, utc_day, week_start
 from meterline.operators.frames import join_null_safe
 from meterline.operators.measurements import read_history, usage_by_day, usage_measurements
 from meterline.operators.registry import latest_entries, read_registry, with_entry_in_force
@@ -14,6 +14,10 @@ from meterline.sources.tables import read_table
 # Names of the cube's levels, by which of location and day they total over.
 CUBE_LEVELS = ("location_day", "location", "day", "total")
 
+# Tariff bands by local hour, end excluded. The first that fits applies, and other hours are `night`.
+TARIFF_BANDS = {"peak": (17, 19), "day": (8, 23)}
+TARIFF_ZONE = "Europe/Dublin"
+
 
 def summarize_days(history: DataFrame) -> DataFrame:
     """Per device and day: usage, peak, most frequent unit and the mean of the last seven days."""
@@ -129,6 +133,30 @@ def premises_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_by_tariff(history: DataFrame, unit_limits: DataFrame, zone: str) -> DataFrame:
+    """Electricity per device, local day and tariff band. A reading counts where it was taken."""
+    wall_clock = F.from_utc_timestamp("event_time", zone)
+    hour = hour_of_day("wall_clock")
+    bands = (F.when(hour.between(start, end - 1), n) for n, (start, end) in TARIFF_BANDS.items())
+    return (
+        in_base_units(usage_measurements(history, "unit"), unit_limits)
+        .where(F.col("base_unit") == "kWh")
+        .withColumn("wall_clock", wall_clock)
+        .groupBy(
+            "device_id",
+            utc_day("wall_clock").alias("local_day"),
+            F.coalesce(*bands, F.lit("night")).alias("band"),
+        )
+        .agg(F.sum("amount").alias("kwh"), F.count("*").alias("measurements"))
+    )
+
+
+def time_of_use_usage(spark: SparkSession, data_dir: str, zone: str = TARIFF_ZONE) -> DataFrame:
+    """Each meter's kWh per local day in the night, day and peak bands, as input for billing."""
+    unit_limits = read_table(spark, data_dir, "unit_limits")
+    return split_by_tariff(read_history(spark, data_dir), unit_limits, zone)
+
+
 def compare_weeks(daily: DataFrame, registry: DataFrame) -> DataFrame:
     """Per device and week: its daily mean, against its week before and against its type's meters."""
     by_week = Window.partitionBy("device_id").orderBy("week_start")

@@ -1,36 +1,23 @@
-"""The alert processor, and the jobs that add context to its alerts or find what it misses."""
+"""The alert processor: every reading of the record stream that lies above a threshold."""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.readings import is_usage
-from meterline.operators.frames import look_up
-from meterline.operators.measurements import read_history, usage_measurements
-from meterline.operators.records import TYPED_FIELDS, alerts, decode
-from meterline.operators.registry import with_entry_in_force
+from meterline.operators.records import TYPED_FIELDS, alerts
 from meterline.rules import DEFAULT_RULES, Rules
-from meterline.sources.folders import SharedPath, materialize, new_folder
-from meterline.sources.store import Draft, Store
-from meterline.sources.tables import Source, stored_table, stream_table
-from meterline.streaming.sinks import start, start_appending, start_committing
+from meterline.sources.folders import SharedPath, new_folder
+from meterline.sources.store import Store
+from meterline.sources.tables import Source, stored_table
+from meterline.streaming.sinks import start
 
 CONSOLE = "console"
 # Unless told otherwise, the console sink shortens long values and shows 20 rows per batch.
 _CONSOLE_OPTIONS = {"truncate": "false", "numRows": str(10**9)}
 
-ENRICHED_SCHEMA = (
-    "sequence_no bigint, partition_key string, reading double, premises string, "
-    "gateway_id bigint, site string, expected boolean"
-)
-OUTLIER_SCHEMA = (
-    "sequence_no bigint, partition_key string, reading double, median double, spread double, "
-    "score double"
-)
-
 
 @dataclass(frozen=True)
 class AlertProcessor:
@@ -143,111 +130,3 @@ def stream_from_latest(
     query = processor.start(spark, f"{output_dir}/_progress", now or datetime.now(UTC), every)
     query.awaitTermination()
     return processor.read_back(spark)
-
-
-def enrich(raised: DataFrame, registry: DataFrame, gateways: DataFrame) -> DataFrame:
-    """Give each alert the premises, gateway and site of its device at the time it arrived.
-
-    An alert is `expected` if the meter reports a running total, which is normally high.
-    """
-    raised = materialize(raised.withColumnRenamed("partition_key", "device_id"))
-    entries = look_up(registry, raised.select("device_id").distinct(), "device_id")
-    wired = with_entry_in_force(
-        raised, entries, "premises", "gateway_id", "reading_mode", time="arrival_time"
-    )
-    return wired.join(gateways.select("gateway_id", "site"), "gateway_id", "left").select(
-        "sequence_no",
-        F.col("device_id").alias("partition_key"),
-        "reading",
-        "premises",
-        "gateway_id",
-        "site",
-        F.col("reading_mode").eqNullSafe("register").alias("expected"),
-    )
-
-
-def start_enriching(
-    records: DataFrame,
-    registry: Source,
-    gateways: Source,
-    store: Store,
-    rules: Rules = DEFAULT_RULES,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append enriched alerts to `alerts`. Each batch reads the registry and the gateways anew."""
-
-    def write_batch(batch: DataFrame, draft: Draft) -> None:
-        draft.write("alerts", enrich(batch, registry.read(store.spark), gateways.read(store.spark)))
-
-    raised = alerts(records, rules.alert_threshold, ["reading"])
-    columns = ("sequence_no", "partition_key", "arrival_time", "reading")
-    return start_committing(raised.select(*columns), store, write_batch, every)
-
-
-def stream_enriched_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    rules: Rules = DEFAULT_RULES,
-    every: str | None = None,
-) -> DataFrame:
-    """Give each live alert the premises and gateway that a field crew needs."""
-    store = Store(spark, output_dir or new_folder(spark, "enriched-alerts"))
-    records = stream_table(spark, data_dir, "stream_records")
-    registry, gateways = (stored_table(data_dir, name) for name in ("meter_registry", "gateways"))
-    start_enriching(records, registry, gateways, store, rules, every).awaitTermination()
-    return store.appended("alerts", ENRICHED_SCHEMA)
-
-
-def learn_baselines(history: DataFrame, min_measurements: int = 48) -> DataFrame:
-    """Each device's exact `median` usage reading and the `spread` around it, at least 1.
-
-    Equal readings are counted first. Usage readings are whole numbers within the limits, which
-    leaves at most about a thousand rows of even the busiest device.
-    """
-    reading, count = F.col("reading"), F.col("count")
-    median = F.percentile(reading, 0.5, count).over(Window.partitionBy("device_id"))
-    spread = F.percentile(F.abs(reading - F.col("median")), 0.5, count)
-    return (
-        usage_measurements(history)
-        .groupBy("device_id", "reading")
-        .count()
-        .withColumn("median", median)
-        .groupBy("device_id", "median")
-        .agg(F.greatest(spread, F.lit(1.0)).alias("spread"), F.sum(count).alias("measurements"))
-        .where(F.col("measurements") >= min_measurements)
-    )
-
-
-def start_scoring(
-    records: DataFrame,
-    baselines: DataFrame,
-    output_dir: str,
-    min_score: float = 8,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append the usage readings that lie over `min_score` spreads above their median to `outliers`."""
-    reading = F.col("reading")
-    outliers = (
-        decode(records, ["reading"])
-        .where(is_usage(reading))
-        .join(baselines.withColumnRenamed("device_id", "partition_key"), "partition_key")
-        .select("sequence_no", "partition_key", "reading", "median", "spread")
-        .withColumn("score", (reading - F.col("median")) / F.col("spread"))
-        .where(F.col("score") > min_score)
-    )
-    return start_appending(outliers, output_dir, "outliers", every)
-
-
-def stream_baseline_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Score live readings against each meter's own history, which is learned at the first start."""
-    store = Store(spark, output_dir or new_folder(spark, "baseline-scoring"))
-    if not store.holds("baselines"):
-        with store.commit() as draft:
-            draft.write("baselines", learn_baselines(read_history(spark, data_dir)))
-    baselines = store.latest("baselines", "device_id string, median double, spread double")
-    records = stream_table(spark, data_dir, "stream_records")
-    start_scoring(records, baselines, store.root, every=every).awaitTermination()
-    return spark.read.schema(OUTLIER_SCHEMA).parquet(f"{store.root}/outliers")

@@ -21,6 +21,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # The tests' stages are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

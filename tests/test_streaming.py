@@ -13,10 +13,10 @@ from meterline.operators.uploads import RECORD_SCHEMA
 from meterline.plain_sql import has_statement
 from meterline.sources.store import Draft, Store
 from meterline.sources.tables import BATCH_BYTES_SETTING, SCHEMAS, Source, read_table
-from meterline.streaming import alerts, forwarding, intake, notices, warehouse, windows
+from meterline.streaming import alerts, forwarding, intake, notices, scoring, warehouse, windows
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_table
-from tests.rows import at, deliver, frame, record, tuples, upload, write_tables
+from tests.rows import at, deliver, frame, record, stored, tuples, upload, write_tables
 
 JOBS = find_jobs()
 STREAMING = [
@@ -209,6 +209,29 @@ def test_a_flood_of_alerts_takes_more_passes_but_loses_none(strained):
     assert tuples(state, "notified_at", "suppressed_since") == [(at(minutes=last), held_back)]
 
 
+def test_learned_limits_replace_the_threshold_and_stay_across_restarts(spark, tmp_path):
+    def run(usual_reading, *records):
+        hours = [(hour, 500 if hour % 24 == 12 else usual_reading) for hour in range(96)]
+        history = [stored("a", at(hours=hour), reading) for hour, reading in hours]
+        deliver(tmp_path, warehouse_readings=history, stream_records=list(records))
+        breaches = scoring.stream_learned_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+        return tuples(breaches, "sequence_no", "high_limit", "learned")
+
+    night, noon = at(days=5), at(days=5, hours=12)
+    first = run(
+        10,
+        record(1, "a", night, reading=11),
+        record(2, "a", noon, reading=500),
+        record(3, "a", noon, reading=11, timestamp=night.isoformat()),
+        record(4, "a", noon, reading=11, timestamp=0),
+        record(5, "a", night, reading="11"),
+        record(6, "new", night, reading=1000),
+        record(7, "unknown", night, reading=1001),
+    )
+    assert first == [(1, 10, True), (3, 10, True), (7, 1000, False)]
+    assert run(99, record(8, "a", night, reading=11)) == [*first, (8, 10, True)]
+
+
 def test_a_stated_disorder_closes_old_windows(spark, tmp_path):
     for number, hours in enumerate([48, 47.5, 0]):
         deliver(tmp_path, stream_records=[record(number, "a", at(hours=hours))])
