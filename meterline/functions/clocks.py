@@ -29,7 +29,8 @@ _ISO_TEXT = (
 
 def event_time(text: Column) -> Column:
     """The instant that a sender's timestamp names; null if unreadable or outside 1970 to 9999."""
-    # Most senders use plain milliseconds. Thirteen bytes that give a 13-digit number need no pattern.
+    # Most senders use plain milliseconds. Thirteen bytes that give a 13-digit number need no
+    # pattern.
     number = text.try_cast("bigint")
     instant = (
         F.when((F.octet_length(text) == 13) & (number >= 10**12), number * 1000)

@@ -1,7 +1,8 @@
 """Strict readers for single JSON values held as variants.
 
 A variant keeps the JSON type that was sent and tells an absent key (SQL null) from an explicit JSON
-null. Spark's own casts are lenient (the string "7" casts to 7), so each reader checks the type first.
+null. Spark's own casts are lenient (the string "7" casts to 7), so each reader checks the type
+first.
 """
 
 from pyspark.sql import Column

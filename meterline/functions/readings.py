@@ -1,7 +1,7 @@
 """What a reading is worth, and when it is an anomaly, an alert or ordinary usage.
 
-Anomalies and alerts are different rules. The anomaly flag is set at intake from whatever converts to
-a number, so a quoted "2000" is an anomaly. Alerts look at the typed reading, where it is null.
+Anomalies and alerts are different rules. The anomaly flag is set at intake from whatever converts
+to a number, so a quoted "2000" is an anomaly. Alerts look at the typed reading, where it is null.
 """
 
 from pyspark.sql import Column

@@ -2,8 +2,8 @@
 
 Meters report on a steady beat, so a reading that lost its id leaves a hole in one meter's series at
 almost exactly its own event time. Each such reading is compared with the nearest holes at its site,
-and goes to the one that fits best in time, battery, unit and type. Some meters report far more often
-than planned and leave no holes; they get the readings around theirs that fit nothing else.
+and goes to the one that fits best in time, battery, unit and type. Some meters report far more
+often than planned and leave no holes; they get the readings around theirs that fit nothing else.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +32,8 @@ TRAITS = ("location", "battery", "unit", "device_type")
 
 # A meter's beat is trusted for this long around one of its measurements.
 BEAT_HOLDS_FOR = DAY
-# Penalties are in seconds off the beat. A reading stays unknown if even its best match exceeds the last.
+# Penalties are in seconds off the beat. A reading stays unknown if even its best match exceeds the
+# last.
 TRAIT_PENALTY = 1.5
 NO_BEAT_PENALTY = 3.0
 MAX_PENALTY = 4.5

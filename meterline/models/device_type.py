@@ -1,7 +1,7 @@
 """Tell water from electricity meters by their readings and event times alone.
 
-Water is drawn in bursts and often not at all, while electricity has a base load. The features measure
-that on a logarithmic scale, so that spikes and odd units don't dominate.
+Water is drawn in bursts and often not at all, while electricity has a base load. The features
+measure that on a logarithmic scale, so that spikes and odd units don't dominate.
 """
 
 from concurrent.futures import ThreadPoolExecutor

@@ -16,8 +16,8 @@ from meterline.sources.folders import materialize, new_folder, write_table
 
 # A meter needs this many hourly usages to get a model.
 MIN_TRAINING_HOURS = 48
-# The medians were fitted to the same hours as the errors, which therefore look smaller than new ones
-# will. This slightly higher quantile of them estimates the 95th percentile of new usages.
+# The medians were fitted to the same hours as the errors, which therefore look smaller than new
+# ones will. This slightly higher quantile of them estimates the 95th percentile of new usages.
 ERROR_QUANTILE = 0.96
 
 
@@ -48,6 +48,7 @@ def fit_usage_models(hourly: DataFrame) -> DataFrame:
         .withColumn("typical", F.median(usage).over(Window.partitionBy("device_id", "hour_of_day")))
         .withColumn("baseline", F.avg(usage).over(Window.partitionBy("device_id")))
     )
+    scaled_error = (usage - typical) / _error_scale(typical)
     weekend_ratio = F.when(_is_weekend("hour"), F.try_divide(usage, typical))
     return (
         described.groupBy("device_id", "baseline")

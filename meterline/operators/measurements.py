@@ -1,8 +1,8 @@
 """From the keyless history to measurements: one trusted row per device and event time.
 
-A warehouse row is a candidate if it has a reading, a known device and a plausible event time. Retries
-and corrections give several candidates for one device and time; the last ingested is the measurement.
-A usage measurement is one whose reading lies within the anomaly limits.
+A warehouse row is a candidate if it has a reading, a known device and a plausible event time.
+Retries and corrections give several candidates for one device and time; the last ingested is the
+measurement. A usage measurement is one whose reading lies within the anomaly limits.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -1,10 +1,10 @@
 """Nearest neighbours of every vector in a table, without comparing all pairs.
 
-A pass sorts the vectors by which side of some random hyperplanes they lie on, which puts similar ones
-close together (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002), and then
-searches blocks of consecutive rows. Blocks are cut by count, so no crowd of equal vectors can make
-one large. Passes with new hyperplanes are merged until a sample, searched exactly, shows that enough
-of the true neighbours have been found.
+A pass sorts the vectors by which side of some random hyperplanes they lie on, which puts similar
+ones close together (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002),
+and then searches blocks of consecutive rows. Blocks are cut by count, so no crowd of equal vectors
+can make one large. Passes with new hyperplanes are merged until a sample, searched exactly, shows
+that enough of the true neighbours have been found.
 
 The functions that run in tasks are nested, so executors don't need this package installed.
 """

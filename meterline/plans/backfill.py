@@ -75,8 +75,9 @@ def ingest_dump_files(
 def repair(rejected: DataFrame) -> DataFrame:
     """Undo two mistakes of senders and validate again.
 
-    An array becomes one candidate per element, with its `position` from 1; anything else stays whole
-    at position 0. A device id sent as an integer becomes its digits, which `key_repaired` notes.
+    An array becomes one candidate per element, with its `position` from 1; anything else stays
+    whole at position 0. A device id sent as an integer becomes its digits, which `key_repaired`
+    notes.
     """
     payload = F.col("payload")
     candidates = (

@@ -19,7 +19,8 @@ DEVICE_SKETCH_BITS = 14
 # A KLL sketch of this size is off by less than 0.0002 in rank, 99 times out of 100.
 QUANTILE_SKETCH_SIZE = 16_384
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
-# The scan tasks' sketches are merged in groups of this many first, so no task has to merge them all.
+# The scan tasks' sketches are merged in groups of this many first, so no task has to merge them
+# all.
 SKETCHES_PER_MERGE = 1000
 
 # With this many counters, a frequent-items sketch is off by at most 0.05 percent of the rows.

@@ -34,6 +34,7 @@ def find_reporting_gaps(
     history: DataFrame, registry: DataFrame, tolerated_periods: float = 2.5
 ) -> DataFrame:
     """Pairs of consecutive measurements that lie too many planned periods apart."""
+    reports = measurements(history, "battery").drop("reading")
     pairs = (
         timeline_with_entries(measurements(history, "battery").drop("reading"), registry, "period_s")
         .annotate(before=previous_row("event_time", "battery", "entry"))
@@ -131,6 +132,7 @@ def estimate_battery_life(history: DataFrame) -> DataFrame:
         .agg(F.max_by(battery, "event_time").alias("last_battery"), drain.alias("drain_per_day"))
     )
     is_draining = F.col("drain_per_day") > MIN_DRAIN_PER_DAY
+    days_left = F.when(is_draining, F.col("last_battery") / F.col("drain_per_day"))
     return (
         cycles.groupBy("device_id")
         .agg(

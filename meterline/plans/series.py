@@ -9,8 +9,8 @@ from meterline.operators.measurements import measurements, read_history, usage_b
 from meterline.operators.registry import latest_entries, read_registry, timeline_with_entries
 from meterline.operators.timeline import previous_row
 
-# A weight halves this often within one block. 2**500 leaves room in a double for any usage, and what
-# lies a whole block back weighs too little to reach a double's last digit.
+# A weight halves this often within one block. 2**500 leaves room in a double for any usage, and
+# what lies a whole block back weighs too little to reach a double's last digit.
 HALVINGS_PER_BLOCK = 500
 
 
@@ -48,8 +48,8 @@ def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def smooth(hourly: DataFrame, half_life_hours: int = 12) -> DataFrame:
     """Add the mean of all usages so far, weighted so that they halve with every half-life of age.
 
-    A weight of 2**(-age) is a ratio of two powers that each depend on one hour alone, so two running
-    sums replace the recursion. The powers restart in each block of hours to stay finite.
+    A weight of 2**(-age) is a ratio of two powers that each depend on one hour alone, so two
+    running sums replace the recursion. The powers restart in each block of hours to stay finite.
     """
     block_hours = half_life_hours * HALVINGS_PER_BLOCK
     number = period_number("hour", HOUR)

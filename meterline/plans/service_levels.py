@@ -59,8 +59,8 @@ def clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_filled_slots(history: DataFrame, registry: DataFrame) -> DataFrame:
     """Per device and day from its first to its last: the planned slots, and those with a reading.
 
-    Each UTC day is cut into slots as long as the period in the device's latest registry entry. Extra
-    readings in one slot don't make up for an empty one.
+    Each UTC day is cut into slots as long as the period in the device's latest registry entry.
+    Extra readings in one slot don't make up for an empty one.
     """
     period = F.col("period_s").cast("bigint") * micros(SECOND)
     periods = latest_entries(registry, "period_s").where(period > 0)

@@ -14,7 +14,8 @@ from meterline.sources.tables import read_table
 # Names of the cube's levels, by which of location and day they total over.
 CUBE_LEVELS = ("location_day", "location", "day", "total")
 
-# Tariff bands by local hour, end excluded. The first that fits applies, and other hours are `night`.
+# Tariff bands by local hour, end excluded. The first that fits applies, and other hours are
+# `night`.
 TARIFF_BANDS = {"peak": (17, 19), "day": (8, 23)}
 TARIFF_ZONE = "Europe/Dublin"
 

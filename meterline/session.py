@@ -10,7 +10,8 @@ SESSION_SETTINGS = {
     # Parsing JSON costs far more than opening a file, so small inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Medians and modes keep little per group, so far more groups than the default 128 fit in memory.
+    # Medians and modes keep little per group, so far more groups than the default 128 fit in
+    # memory.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Iterative jobs and micro-batches repeat the same stages, which then need compiling only once.
     "spark.sql.codegen.cache.maxEntries": "1000",

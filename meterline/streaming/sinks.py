@@ -1,7 +1,7 @@
 """The two ways in which streaming jobs write exactly once.
 
-`every` is how often to look for new input, such as "1 minute". Without it a query works through what
-is there and stops.
+`every` is how often to look for new input, such as "1 minute". Without it a query works through
+what is there and stops.
 """
 
 from collections.abc import Callable
@@ -36,8 +36,8 @@ def start_committing(
 ) -> StreamingQuery:
     """Turn each micro-batch into one commit of the store, with all tables that `write_batch` writes.
 
-    Spark repeats the last batch after a stop. If its commit was made, the repeat writes nothing, and
-    if not, nothing of the first attempt is visible. Commit 0 is left free for starting data.
+    Spark repeats the last batch after a stop. If its commit was made, the repeat writes nothing,
+    and if not, nothing of the first attempt is visible. Commit 0 is left free for starting data.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:

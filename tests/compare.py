@@ -48,7 +48,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, json_columns: Collec
     assert [str(t).replace(" not null", "") for t in actual.schema.types] == [
         str(t).replace(" not null", "") for t in expected.schema.types
     ]
-    actual_rows, expected_rows = _sorted_rows(actual, json_columns), _sorted_rows(expected, json_columns)
+    actual_rows, expected_rows = (_sorted_rows(table, json_columns) for table in (actual, expected))
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(_same(name, got[name], wanted[name]) for name in got), f"{got} != {wanted}"
     assert len(actual_rows) == len(expected_rows)

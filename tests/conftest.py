@@ -21,10 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        # The tests' stages are too short for the optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
@@ -80,7 +77,8 @@ def _started() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
 def side_by_side(request, spark, _started) -> Callable[[Callable[..., None]], None]:
     """Run a check for all selected cases of a parametrized test at once, and report this case.
 
-    On small tables a job mostly waits for its next stage, so running several together saves minutes.
+    On small tables a job mostly waits for its next stage, so running several together saves
+    minutes.
     """
     pool, futures = _started
 

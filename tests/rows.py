@@ -32,7 +32,8 @@ def at(**offset: float) -> datetime:
 
 def upload(record_id: int, body: dict | str | None, route: str = "edge", **columns) -> dict:
     payload = json.dumps(body) if isinstance(body, dict) else body
-    return {"record_id": record_id, "received_at": START, "route": route, "payload": payload} | columns
+    request = {"record_id": record_id, "received_at": START, "route": route, "payload": payload}
+    return request | columns
 
 
 def record(sequence_no: int, key: str, arrival: datetime, **fields) -> dict:
@@ -67,7 +68,8 @@ def entry(entry_id: int, device_id: str, valid_from: datetime = at(days=-99), **
 
 def as_arrow(table: str, rows: list[dict]) -> pa.Table:
     columns = (column.split() for column in SCHEMAS[table].split(","))
-    return pa.Table.from_pylist(rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns))
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
+    return pa.Table.from_pylist(rows, schema)
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.compare import assert_same_table
 from tests.rows import at, frame, stored, tuples, upload, write_tables
 
 
-def test_every_request_is_answered_and_either_published_or_quarantined(spark, awkward_dir, tmp_path):
+def test_every_request_is_answered_and_published_or_quarantined(spark, awkward_dir, tmp_path):
     records = publishing.edge_upload_publish(spark, awkward_dir, str(tmp_path))
     uploads = read_table(spark, awkward_dir, "meter_uploads").where("route = 'edge'")
     replies, quarantine = (spark.read.parquet(f"{tmp_path}/{t}") for t in ("replies", "quarantine"))
@@ -47,14 +47,15 @@ def test_relaying_changes_nothing_but_the_ingest_time(spark, tmp_path):
     publishing.relay_two_tier(spark, data_dir, f"{tmp_path}/out")
     published = tuples(spark.read.parquet(f"{tmp_path}/out/records"), "sequence_no", "data")
     in_cloud = {"ingest_time": at(seconds=2).timestamp()}
-    expected = [json.loads(text) | in_cloud for _, text in tuples(forwarded, "record_id", "payload")]
+    from_edge = tuples(forwarded, "record_id", "payload")
+    expected = [json.loads(text) | in_cloud for _, text in from_edge]
     assert repr([json.loads(data) for _, data in published]) == repr(expected)
 
 
 def test_generated_payloads_run_through_to_alerts(spark, tmp_path):
     fleet = write_tables(tmp_path / "fleet", gateways=[{"gateway_id": 9}, {"gateway_id": 4}])
     uploads = load_tests.generate_readings(spark, fleet, 2, at(), timedelta(minutes=5))
-    assert tuples(uploads.select("received_at").distinct(), "received_at") == [(at(),), (at(minutes=5),)]
+    assert set(tuples(uploads, "received_at")) == {(at(),), (at(minutes=5),)}
     (_, water), (_, electricity), *_ = tuples(uploads, "record_id", "payload")
     assert '"reading":15000,' in water and '"reading":3.00,' in electricity
     uploads.write.parquet(f"{tmp_path}/meter_uploads.parquet")
@@ -66,7 +67,8 @@ def test_requests_land_in_one_folder_per_utc_day(spark, awkward_dir, tmp_path):
     landed = backfill.ingest_json_lines(spark, awkward_dir, str(tmp_path))
     days = sorted(path.name for path in tmp_path.glob("day=*"))
     assert days == ["day=2025-03-07", "day=2025-03-08", "day=2025-03-09"]
-    assert sum(path.read_bytes().count(b"\n") for path in tmp_path.glob("*/*.json")) == landed.count()
+    lines = sum(path.read_bytes().count(b"\n") for path in tmp_path.glob("*/*.json"))
+    assert lines == landed.count()
 
 
 def test_a_second_replay_adds_nothing(spark, tmp_path):
@@ -75,7 +77,8 @@ def test_a_second_replay_adds_nothing(spark, tmp_path):
     data_dir, store = write_tables(tmp_path, meter_uploads=uploads), Store(spark, f"{tmp_path}/out")
     for _ in range(2):
         recovered = backfill.quarantine_replay(spark, data_dir, store.root)
-        assert tuples(recovered, "record_id", "position", "device_id") == [(0, 1, "7"), (4, 0, "-1")]
+        found = tuples(recovered, "record_id", "position", "device_id")
+        assert found == [(0, 1, "7"), (4, 0, "-1")]
         quarantine = store.appended("quarantine", backfill.STILL_REJECTED_SCHEMA)
         assert tuples(quarantine, *quarantine.columns) == [
             (0, 2, "[{}]", "not_object"),
@@ -108,13 +111,14 @@ def test_the_repair_list_holds_what_the_warehouse_lacks_or_gets_wrong(spark, awk
     hours = warehouse.stream_warehouse_reconcile(spark, awkward_dir, str(tmp_path))
     repairs = spark.read.parquet(f"{tmp_path}/repairs").groupBy("verdict").count()
     differing, missing = hours.agg(F.sum("differing"), F.sum("stream_only")).first()
-    assert tuples(repairs, "verdict", "count") == [("differing", differing), ("stream_only", missing)]
+    assert dict(repairs.collect()) == {"differing": differing, "stream_only": missing}
 
 
 def test_any_cutoff_preserves_each_device_s_totals(spark, awkward_dir):
     tiers = warehouse.retention_downsample(spark, awkward_dir, cutoff=at(days=3, minutes=100))
     daily = usage_by_day(read_table(spark, awkward_dir, "warehouse_readings"))
-    assert_same_table(*(rows.groupBy("device_id").sum("usage").toArrow() for rows in (tiers, daily)))
+    totals = (rows.groupBy("device_id").sum("usage").toArrow() for rows in (tiers, daily))
+    assert_same_table(*totals)
 
 
 def test_the_reflagged_copy_differs_only_in_its_flag(spark, awkward_dir, tmp_path):
@@ -134,7 +138,8 @@ def test_a_refresh_writes_only_the_days_that_change(spark, tmp_path):
         for day, reading, delay in corrections:
             ingested = at(days=day, hours=delay).timestamp()
             history.append(stored("a", at(days=day), reading, ingest_time=ingested))
-        rollup.refresh_rollup(frame(spark, "warehouse_readings", history[-len(corrections) :]), store)
+        arrived = history[-len(corrections) :]
+        rollup.refresh_rollup(frame(spark, "warehouse_readings", arrived), store)
         rebuilt = usage_by_day(frame(spark, "warehouse_readings", history))
         assert_same_table(rollup.read_rollup(store).toArrow(), rebuilt.toArrow())
         written = max(tmp_path.glob("commit=*")).glob("table=daily/day=*")

@@ -59,7 +59,8 @@ def test_the_console_shows_every_alert_in_full(data_dir, tmp_path):
     options = f"--source {data_dir}/stream_records.parquet --progress-dir {tmp_path}/progress"
     command = [sys.executable, "-m", "meterline", "alert_processor", "--threshold", "9"]
     package_root = Path(__file__).parent.parent
-    printed = subprocess.check_output(command + options.split(), cwd=package_root, text=True, timeout=300)
+    command += options.split()
+    printed = subprocess.check_output(command, cwd=package_root, text=True, timeout=300)
     assert printed.count("long " * 20) == 30
 
 

@@ -28,7 +28,8 @@ def test_active_devices(spark, data_dir):
         """WITH {{measurements}}
         SELECT DISTINCT location, ingested_at::DATE AS day, count(*) OVER today,
           count(DISTINCT device_id) OVER today,
-          count(DISTINCT device_id) OVER (PARTITION BY location ORDER BY day RANGE INTERVAL 6 DAY PRECEDING)
+          count(DISTINCT device_id) OVER (
+            PARTITION BY location ORDER BY day RANGE INTERVAL 6 DAY PRECEDING)
         FROM timed WHERE ingested_at IS NOT NULL AND device_id <> 'unknown'
         WINDOW today AS (PARTITION BY location, day)""",
     )
@@ -47,7 +48,8 @@ def test_active_devices_of_a_large_fleet(spark):
     )
     sketches = estimates.sketch_daily_devices(history)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000
-    weeks = [row.devices_week for row in estimates.estimate_active_devices(sketches).sort("day").collect()]
+    days = estimates.estimate_active_devices(sketches).orderBy("day").collect()
+    weeks = [row.devices_week for row in days]
     assert weeks == pytest.approx([20_000 * min(day, 7) for day in range(1, 11)], rel=0.05)
 
 
@@ -125,7 +127,8 @@ def test_the_filter_takes_a_few_bytes_per_key(spark, tmp_path):
 
 
 def test_the_sample_is_even_and_ignores_row_order(spark, data_dir):
-    sql = """WITH {{decoded_records}} SELECT device_type, anomaly, list(sequence_no ORDER BY sequence_no)
+    sql = """WITH {{decoded_records}}
+             SELECT device_type, anomaly, list(sequence_no ORDER BY sequence_no)
              FROM records WHERE readable GROUP BY ALL"""
     sample = estimates.review_sample(spark, data_dir)
     drawn = defaultdict(list)

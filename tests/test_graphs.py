@@ -50,7 +50,8 @@ def test_paths_to_roots(spark, side_by_side, name):
         for node in sorted(WIRINGS[name]):
             path, end = path_up(WIRINGS[name], node)
             if end is None:
-                expected.append((node, "connected", path[-1], len(path) - 1, sum(n * n for n in path)))
+                weight = sum(step * step for step in path)
+                expected.append((node, "connected", path[-1], len(path) - 1, weight))
             else:
                 expected.append((node, "loop" if end in path else "orphaned", None, None, None))
         traced = trace_to_roots(as_nodes(spark, WIRINGS[name]))

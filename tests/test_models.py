@@ -1,4 +1,4 @@
-"""Models against brute force or held-out accuracy, and against learning from what they must not see."""
+"""Models against brute force or held-out accuracy, and against seeing what they must not."""
 
 from datetime import timedelta
 from random import Random
@@ -88,7 +88,8 @@ def test_clusters_are_tight_and_their_centres_are_stored(spark, data_dir, tmp_pa
     assert list(found["peak_hour"]) == list(points.argmax(axis=1))
     newcomers = shapes.device_profiles(usage_by_hour(read_history(spark, data_dir)))
     assigned = shapes.assign_to_centres(newcomers, spark.read.parquet(f"{tmp_path}/centres"))
-    assert np.allclose(as_pandas(assigned).set_index("device_id")["distance"][profiles.index], nearest)
+    distances = as_pandas(assigned).set_index("device_id")["distance"]
+    assert np.allclose(distances[profiles.index], nearest)
 
 
 def test_clusters_ignore_row_order(spark, medium_dir, fleet, tmp_path):
@@ -122,7 +123,8 @@ def test_forecasts_cover_every_known_meter(spark, data_dir):
     found = as_pandas(forecast.usage_forecast(spark, data_dir))
     found["hour"] = found["hour"].dt.tz_convert(None)
     hours = [CUTOFF + timedelta(hours=step) for step in range(72)]
-    wanted = [(device, hour) for device, count in past.size().items() if count >= 48 for hour in hours]
+    known = [device for device, count in past.size().items() if count >= 48]
+    wanted = [(device, hour) for device in known for hour in hours]
     assert sorted(zip(found["device_id"], found["hour"])) == wanted
     assert np.isfinite(found["forecast"]).all() and (found["forecast"] >= 0).all()
     assert np.allclose(found["baseline"], past.mean()[found["device_id"]])
@@ -153,7 +155,8 @@ def test_learned_limits_beat_one_common_limit(spark, medium_dir):
 
 
 @pytest.mark.parametrize(
-    "job, learned", [(forecast.usage_forecast, "forecast"), (forecast.learned_alert_limits, "high_limit")]
+    "job, learned",
+    [(forecast.usage_forecast, "forecast"), (forecast.learned_alert_limits, "high_limit")],
 )
 def test_later_usage_changes_nothing_learned(spark, tmp_path, job, learned):
     def learn(later_reading):
@@ -213,7 +216,8 @@ def test_classifiers_score_every_awkward_row(spark, awkward_dir):
         (visit["inspection_id"], visit["finding"] and visit["finding"] != "ok") for visit in later
     )
     sql = "WITH {{measurements}} SELECT device_id FROM used GROUP BY ALL HAVING count(*) >= 48"
-    typed = device_type.device_type_model(spark, awkward_dir).where("water_probability between 0 and 1")
+    typed = device_type.device_type_model(spark, awkward_dir)
+    typed = typed.where("water_probability between 0 and 1")
     assert_same_table(typed.select("device_id").toArrow(), run_sql(awkward_dir, sql))
 
 

@@ -176,7 +176,7 @@ def test_side_outputs_hold_what_the_results_leave_out(spark, tmp_path):
     set_aside = hourly.appended("set_aside", "sequence_no bigint, reason string")
     assert tuples(set_aside, "sequence_no", "reason") == [(2, "late"), (3, "no_plausible_time")]
     unkeyed = deduplicated.appended("unkeyed", SCHEMAS["stream_records"])
-    assert tuples(unkeyed, "sequence_no", "data") == [(3, records[2]["data"]), (4, records[3]["data"])]
+    assert tuples(unkeyed, "sequence_no", "data") == [(n, records[n - 1]["data"]) for n in (3, 4)]
 
 
 def test_a_notice_is_raised_before_the_device_returns(spark, tmp_path):
@@ -187,7 +187,8 @@ def test_a_notice_is_raised_before_the_device_returns(spark, tmp_path):
 
     assert run(record(1, "a", at()), record(2, "unknown", at(hours=6))) == []
     assert run(record(3, "unknown", at(hours=7))) == [("a", at(hours=6), None)]
-    assert run(record(4, "a", at(hours=8)), record(1, "a", at())) == [("a", at(hours=6), at(hours=8))]
+    back, redelivered = record(4, "a", at(hours=8)), record(1, "a", at())
+    assert run(back, redelivered) == [("a", at(hours=6), at(hours=8))]
     assert not Store(spark, f"{tmp_path}/out").holds("restarted"), "records in order only append"
 
 
@@ -235,5 +236,7 @@ def test_learned_limits_replace_the_threshold_and_stay_across_restarts(spark, tm
 def test_a_stated_disorder_closes_old_windows(spark, tmp_path):
     for number, hours in enumerate([48, 47.5, 0]):
         deliver(tmp_path, stream_records=[record(number, "a", at(hours=hours))])
-        rates = windows.stream_sliding_anomaly_rate(spark, str(tmp_path), f"{tmp_path}/out", "1 day")
+        rates = windows.stream_sliding_anomaly_rate(
+            spark, str(tmp_path), f"{tmp_path}/out", max_disorder="1 day"
+        )
     assert rates.agg(F.sum("records")).first()[0] == 2 * 4

@@ -13,7 +13,7 @@ from tests.compare import assert_same_table
 
 TIMES = {
     "even": lambda random: random.randrange(-500, 500),
-    "one burst and a wild clock": lambda random: random.choice([10**15] + [random.randrange(90)] * 99),
+    "burst and wild clock": lambda random: random.choice([10**15] + [random.randrange(90)] * 99),
     "all at once": lambda random: 7,
     "half at once": lambda random: random.choice([7, random.randrange(500)]),
     "beyond doubles": lambda random: 2**62 + random.randrange(100),

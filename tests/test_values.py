@@ -141,14 +141,17 @@ def test_warehouse_rows_are_cut_or_refused_but_never_shortened(spark):
         ({"timestamp": 1e300}, "reason", "timestamp_too_long"),
     ]
     records = [record(number, "a", START, **case[0]) for number, case in enumerate(cases)]
-    rows = fit_to_warehouse(frame(spark, "stream_records", records)).orderBy("sequence_no").collect()
+    fitted = fit_to_warehouse(frame(spark, "stream_records", records))
+    rows = fitted.orderBy("sequence_no").collect()
     assert [row[column] for row, (_, column, _) in zip(rows, cases)] == [case[2] for case in cases]
 
 
 @batches
 @given(
     st.lists(
-        st.lists(st.sampled_from([*"0123456789__..eE+- \t\nxd", "inf", "INITY", "nan"]), max_size=7),
+        st.lists(
+            st.sampled_from([*"0123456789__..eE+- \t\nxd", "inf", "INITY", "nan"]), max_size=7
+        ),
         min_size=200,
     )
 )
@@ -194,7 +197,9 @@ def test_encodings_at_their_edges(spark):
         "1970-01-01T00:30:00+01:00": "invalid",
         "2025-03-08T00:00": "invalid",
     }
-    found = evaluate(spark, lambda text: clocks.time_encoding(text, clocks.event_time(text)), [*cases])
+    found = evaluate(
+        spark, lambda text: clocks.time_encoding(text, clocks.event_time(text)), list(cases)
+    )
     assert found == list(cases.values())
 
 
