@@ -66,7 +66,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
                 _add_option(command, rule.name, rule.type, rule.default)
         else:
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
-    command.add_argument("--result", help="new folder for the result; without it, some rows are shown")
+    command.add_argument("--result", help="new folder for the result; by default it is previewed")
     command.set_defaults(run=partial(_run_job, job))
 
 

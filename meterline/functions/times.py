@@ -1,4 +1,4 @@
-"""Calendar arithmetic in UTC. It works on epoch microseconds, so the session's zone plays no role."""
+"""Calendar arithmetic in UTC, done on epoch microseconds so the session's zone plays no role."""
 
 from datetime import timedelta
 

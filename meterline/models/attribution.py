@@ -48,7 +48,8 @@ def expected_reports(history: DataFrame, registry: DataFrame) -> DataFrame:
     since_last = micros_between("before.event_time", "event_time")
     until_next = micros_between("event_time", "after.event_time")
     planned = F.col("entry.period_s").cast("bigint") * micros(SECOND)
-    observed = F.rint(F.least(since_last, until_next) / micros(MINUTE)).cast("bigint") * micros(MINUTE)
+    minutes_apart = F.rint(F.least(since_last, until_next) / micros(MINUTE)).cast("bigint")
+    observed = minutes_apart * micros(MINUTE)
     period = F.col("period")
     reach = floor_div(F.lit(micros(BEAT_HOLDS_FOR)), period)
     first_beat = F.when(F.col("before").isNull(), -reach).otherwise(0)
@@ -72,7 +73,7 @@ def expected_reports(history: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def best_matches(orphans: DataFrame, expected: DataFrame) -> DataFrame:
-    """Per distinct `time` and traits of the orphans: the best expected report, if one is good enough.
+    """Per distinct `time` and traits of the orphans: the best expected report that is good enough.
 
     An orphan looks at the expected reports just before and after it, once among all at its site and
     once among those with about its battery level. So it has four candidates however large the site.

@@ -23,7 +23,7 @@ MIN_MEASUREMENTS = 48
 
 
 def describe_devices(history: DataFrame) -> DataFrame:
-    """The features and the cross-validation `fold` of each device with enough usage measurements."""
+    """The features and cross-validation `fold` of each device with enough usage measurements."""
     level = F.log1p("reading")
     night_level = F.avg(F.when(hour_of_day("event_time") < 5, level))
     # Drawing the fold from the data keeps the id out of the result altogether.
@@ -56,7 +56,9 @@ def fit_with_folds(devices: DataFrame) -> tuple[LogisticModel, Column]:
     return model, F.get(F.array(*(each.probability() for each in held_out)), "fold")
 
 
-def device_type_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def device_type_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict each meter's type next to its registered one, and store a `model` for new meters."""
     output_dir = output_dir or new_folder(spark, "device-types")
     registered = latest_entries(read_registry(spark, data_dir), "device_type")

@@ -99,4 +99,5 @@ def fault_risk_model(
     fitted = LogisticModel.fit(described.where(is_past), "inspection_id", FEATURES, F.col("faulty"))
     fitted.save(spark, model_dir)
     risk = LogisticModel.load(spark, model_dir).probability()
-    return described.where(~is_past).select("inspection_id", "device_id", "faulty", risk.alias("risk"))
+    later = described.where(~is_past)
+    return later.select("inspection_id", "device_id", "faulty", risk.alias("risk"))

@@ -57,7 +57,7 @@ def fit_usage_models(hourly: DataFrame) -> DataFrame:
             F.median(usage).alias("median"),
             F.map_from_entries(F.collect_set(F.struct("hour_of_day", typical))).alias("typical"),
             F.coalesce(F.median(weekend_ratio), F.lit(1.0)).alias("weekend_factor"),
-            F.percentile((usage - typical) / _error_scale(typical), ERROR_QUANTILE).alias("headroom"),
+            F.percentile(scaled_error, ERROR_QUANTILE).alias("headroom"),
         )
         .where(F.col("hours") >= MIN_TRAINING_HOURS)
     )
@@ -82,7 +82,7 @@ def usage_forecast(
     cutoff: datetime = TRAINING_CUTOFF,
     hours: int = 72,
 ) -> DataFrame:
-    """Store a `model` of the hours before `cutoff`, forecast from it, and add what really happened."""
+    """Store a `model` of the hours before `cutoff`, forecast from it, and add what happened."""
     output_dir = output_dir or new_folder(spark, "forecast")
     past, future = _split_hours(read_history(spark, data_dir), cutoff)
     models = write_table(fit_usage_models(past), f"{output_dir}/model")
@@ -108,7 +108,7 @@ def learned_alert_limits(
     output_dir: str | None = None,
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Store upper `limits` per meter and hour of day, and count how often later hours exceed them."""
+    """Store upper `limits` per meter and hour of day, and count the later hours above them."""
     output_dir = output_dir or new_folder(spark, "alert-limits")
     past, future = _split_hours(read_history(spark, data_dir), cutoff)
     limits = write_table(hourly_limits(fit_usage_models(past)), f"{output_dir}/limits")

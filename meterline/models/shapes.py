@@ -1,4 +1,4 @@
-"""The shape of a day's use over its 24 hours: segments of meters, peers, and days that don't fit."""
+"""The shape of use over a day's 24 hours: segments of meters, peers, and days that don't fit."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
@@ -75,7 +75,9 @@ def assign_to_centres(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     return assigned.select(*profiles.columns, "nearest.cluster", "nearest.distance")
 
 
-def profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Segment meters by the shape of their daily use, and store the segments' `centres`."""
     output_dir = output_dir or new_folder(spark, "profile-clusters")
     profiles = materialize(device_profiles(usage_by_hour(read_history(spark, data_dir))))
@@ -107,7 +109,7 @@ def learn_usual_shapes(shapes: DataFrame, components: int = 3) -> DataFrame:
 
 
 def score_shapes(shapes: DataFrame, model: DataFrame) -> DataFrame:
-    """Add each shape's `score`: how far it lies from all that the model's components can express."""
+    """Add each shape's `score`: its distance from all that the model's components can express."""
     mean, components = model.select("mean", "components").first()
     centred = F.col("centred")
     weights = F.array(*(vectors.dot(centred, F.lit(axis)) for axis in components))
@@ -123,7 +125,7 @@ def score_shapes(shapes: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def odd_day_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the fleet's usual daily shapes, store that `model` and score each meter's days by it."""
+    """Store a `model` of the fleet's usual daily shapes, and score each meter's days by it."""
     output_dir = output_dir or new_folder(spark, "odd-days")
     shapes = materialize(day_shapes(usage_by_hour(read_history(spark, data_dir))))
     model = write_table(learn_usual_shapes(shapes), f"{output_dir}/model")

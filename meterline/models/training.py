@@ -17,7 +17,7 @@ TRAINING_ROWS_PER_TASK = 100_000
 
 
 def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Lay `count` rows out by their key alone, so that seeded training ignores how they were read."""
+    """Lay `count` rows out by key alone, so that seeded training ignores how they were read."""
     tasks = max(1, math.ceil(count / TRAINING_ROWS_PER_TASK))
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 

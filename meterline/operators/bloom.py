@@ -38,7 +38,8 @@ def _locate(columns: Sequence[str], words: int) -> tuple[Column, Column]:
     # The hash skips nulls, so their places are hashed as well.
     key = [*columns, *(F.col(name).isNull() for name in columns)]
     digest = F.xxhash64(*key)
-    distances = (F.shiftright(F.xxhash64(digest), 6 * n).bitwiseAND(63) for n in range(BITS_PER_KEY))
+    places = F.xxhash64(digest)
+    distances = (F.shiftright(places, 6 * number).bitwiseAND(63) for number in range(BITS_PER_KEY))
     one = F.lit(1).cast("bigint")
     bits = (F.call_function("shiftleft", one, distance.cast("int")) for distance in distances)
     return F.pmod(digest, F.lit(words)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -69,7 +69,8 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     receivers_before = None
     while True:
         state = materialize(_double_reach(state, values))
-        receivers, renamed = state.where("received").agg(F.count("*"), F.count_if("renamed")).first()
+        receiving = state.where("received")
+        receivers, renamed = receiving.agg(F.count("*"), F.count_if("renamed")).first()
         if receivers == 0 or (receivers == receivers_before and renamed == 0):
             break
         receivers_before = receivers

@@ -56,7 +56,7 @@ def candidates(history: DataFrame) -> DataFrame:
 
 
 def winning_versions(rows: DataFrame, *columns: str, **totals: Column) -> DataFrame:
-    """Per device and event time: the winner's reading and `columns`, and `totals` over all versions.
+    """Per device and event time: the winner's reading and `columns`, and `totals` of all versions.
 
     An aggregate, unlike a ranking window, folds copies before the shuffle. Columns that rank after
     the last one asked for cannot change the answer, so they are not even read.

@@ -28,7 +28,7 @@ SAMPLE_ROWS = 1000
 def nearest_neighbours(
     vectors: DataFrame, k: int, recall: float = 0.95, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """For each `id` and `vector`: `k` other ids as `neighbour_id`, with `rank` and exact `distance`.
+    """For each `id` and `vector`: `k` others as `neighbour_id`, with `rank` and exact `distance`.
 
     About the share `recall` of them are no farther away than the true k-th neighbour.
     """
@@ -59,7 +59,8 @@ def _search_until(
     best = None
     while best is None or best.join(radii, "id").agg(F.avg(hits)).first()[0] < recall * k:
         coded = _with_sides(vectors, sample_vectors, random)
-        in_order = coded.repartitionByRange(tasks, "sides", "id").sortWithinPartitions("sides", "id")
+        ranges = coded.repartitionByRange(tasks, "sides", "id")
+        in_order = ranges.sortWithinPartitions("sides", "id")
         found = _search_blocks(in_order.drop("sides"), k, block_rows)
         best = materialize(found if best is None else _keep_nearest(best.union(found), k))
     return best
@@ -72,7 +73,7 @@ def _keep_nearest(findings: DataFrame, k: int) -> DataFrame:
 
 
 def _with_sides(vectors: DataFrame, sample: np.ndarray, random: np.random.Generator) -> DataFrame:
-    """Add one bit per hyperplane. Each passes through a sample vector, so dense regions get most."""
+    """Add one bit per hyperplane. They pass through sample vectors, so dense regions get most."""
     anchors = random.choice(sample, HYPERPLANES)
     normals = random.standard_normal(anchors.shape)
     offsets = (anchors * normals).sum(axis=1)
@@ -96,7 +97,9 @@ def _search_blocks(in_order: DataFrame, k: int, block_rows: int) -> DataFrame:
         wanted = min(k, len(ids) - 1)
         nearest = np.argpartition(remoteness, wanted - 1, axis=1)[:, :wanted]
         distances = np.linalg.norm(points[nearest] - points[:, None], axis=2)
-        return pd.DataFrame({"id": ids, "distance": list(distances), "neighbour_id": list(ids[nearest])})
+        return pd.DataFrame(
+            {"id": ids, "distance": list(distances), "neighbour_id": list(ids[nearest])}
+        )
 
     def search_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None

@@ -54,7 +54,8 @@ def decode(records: DataFrame, fields: Sequence[str] = tuple(TYPED_FIELDS)) -> D
     decoded = parsed.withColumns({"readable": F.col("record").isNotNull(), **typed}).drop("record")
     if "event_time" not in fields:
         return decoded
-    return evaluate_once(decoded, event_time=clocks.event_time(F.col("time_text"))).drop("time_text")
+    event_time = clocks.event_time(F.col("time_text"))
+    return evaluate_once(decoded, event_time=event_time).drop("time_text")
 
 
 def alerts(

@@ -86,7 +86,7 @@ def normalize(
     defaults = {key: F.lit(value) for key, value in DEFAULTS.items()}
     defaults["timestamp"] = epoch_seconds("received_at")
     fields = F.struct(
-        *(F.coalesce(body[key], value.cast("variant")).alias(key) for key, value in defaults.items()),
+        *(F.coalesce(body[key], defaults[key].cast("variant")).alias(key) for key in KEPT_KEYS),
         is_anomaly(body["reading"], rules).alias("anomaly"),
         F.lit(rules.site).alias("location"),
         epoch_seconds(ingested_at).alias("ingest_time"),
@@ -100,7 +100,8 @@ def record_json() -> Column:
     keep_nulls = {"ignoreNullFields": "false"}
     # A variant prints 5.0 as 5, and consumers would take a clock reading on the whole second for a
     # sender's integer timestamp. A plain decimal keeps its fraction.
-    whole = F.when(F.schema_of_variant(timestamp).endswith(",0)"), timestamp.try_cast("decimal(24,6)"))
+    is_whole_decimal = F.schema_of_variant(timestamp).endswith(",0)")
+    whole = F.when(is_whole_decimal, timestamp.try_cast("decimal(24,6)"))
     return F.when(whole.isNull(), F.to_json(record, keep_nulls)).otherwise(
         F.to_json(record.withField("timestamp", whole), keep_nulls)
     )

@@ -94,7 +94,7 @@ def find_evidence(
 
 
 def alert_post_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each posted alert checked against the stored reading of its device that is nearest in time."""
+    """Each posted alert checked against its device's stored reading that is nearest in time."""
     return find_evidence(read_table(spark, data_dir, "alert_posts"), read_history(spark, data_dir))
 
 

@@ -84,7 +84,10 @@ def repair(rejected: DataFrame) -> DataFrame:
         evaluate_once(rejected, elements=array_elements(payload))
         .withColumn("whole", F.when(F.size("elements") > 0, None).otherwise(payload))
         .select(
-            "record_id", "received_at", "whole", F.posexplode_outer("elements").alias("at", "element")
+            "record_id",
+            "received_at",
+            "whole",
+            F.posexplode_outer("elements").alias("at", "element"),
         )
         .select(
             "record_id",

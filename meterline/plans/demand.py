@@ -19,7 +19,8 @@ def profile_week(hourly: DataFrame, registry: DataFrame) -> DataFrame:
     usage, hours = F.col("usage"), F.col("hours")
     counted = (
         hourly.join(latest_entries(registry, "device_type"), "device_id", "left")
-        .withColumns({"weekday": F.weekday(utc_day("hour")) + 1, "hour_of_day": hour_of_day("hour")})
+        .withColumn("weekday", F.weekday(utc_day("hour")) + 1)
+        .withColumn("hour_of_day", hour_of_day("hour"))
         .groupBy(*group, "usage")
         .agg(F.count("*").alias("hours"))
     )

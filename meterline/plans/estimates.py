@@ -87,7 +87,10 @@ def estimate_quantiles(history: DataFrame) -> DataFrame:
         F.sum("readings").alias("readings"),
         F.min("min_reading").alias("min_reading"),
         F.max("max_reading").alias("max_reading"),
-        *(F.kll_sketch_get_quantile_bigint(merged, F.lit(q)).alias(n) for n, q in QUANTILES.items()),
+        *(
+            F.kll_sketch_get_quantile_bigint(merged, F.lit(share)).alias(name)
+            for name, share in QUANTILES.items()
+        ),
     )
 
 
@@ -97,7 +100,7 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_hot_keys(records: DataFrame) -> DataFrame:
-    """Per arrival day: the keys with about 1 percent of its rows or more, and their estimated rows."""
+    """Per arrival day: the keys with about 1 percent of its rows or more, and about how many."""
     most_reported = int(1 / HOT_KEY_SHARE) + 16
     frequent = F.call_function(
         "approx_top_k", F.col("partition_key"), F.lit(most_reported), F.lit(HOT_KEY_COUNTERS)

@@ -1,4 +1,4 @@
-"""Signs of faulty meters that no fixed limit catches: stuck values, leaks, spikes and level shifts."""
+"""Signs of faults that no fixed limit catches: stuck values, leaks, spikes and level shifts."""
 
 from datetime import timedelta
 

@@ -36,7 +36,7 @@ def find_reporting_gaps(
     """Pairs of consecutive measurements that lie too many planned periods apart."""
     reports = measurements(history, "battery").drop("reading")
     pairs = (
-        timeline_with_entries(measurements(history, "battery").drop("reading"), registry, "period_s")
+        timeline_with_entries(reports, registry, "period_s")
         .annotate(before=previous_row("event_time", "battery", "entry"))
         .rows
     )
@@ -140,7 +140,7 @@ def estimate_battery_life(history: DataFrame) -> DataFrame:
             F.max(F.struct("cycle_start", "last_battery", "drain_per_day")).alias("current"),
         )
         .select("device_id", "swaps", "current.*")
-        .withColumn("days_left", F.when(is_draining, F.col("last_battery") / F.col("drain_per_day")))
+        .withColumn("days_left", days_left)
     )
 
 

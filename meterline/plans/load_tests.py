@@ -17,7 +17,7 @@ def load_test_payloads(
     start: datetime = DEFAULT_START,
     interval: timedelta = SECOND,
 ) -> DataFrame:
-    """A water and an electricity payload per gateway and step, next to the values that they hold."""
+    """A water and an electricity payload per gateway and step, next to the values in them."""
     payloads = fleet_payloads(read_table(spark, data_dir, "gateways"), steps, start, interval)
     return payloads.select(
         "device_id",

@@ -15,7 +15,7 @@ _AS_NODES = {"gateway_id": "node", "parent_id": "parent"}
 
 
 def trace_uplinks(gateways: DataFrame) -> DataFrame:
-    """Per gateway: connected, orphaned or in a loop, and if connected its root, hops and latency."""
+    """Per gateway: connected, orphaned or in a loop; if connected, its root, hops and latency."""
     weighted = gateways.withColumn("weight", F.zeroifnull("uplink_latency_ms"))
     return trace_to_roots(weighted.withColumnsRenamed(_AS_NODES)).withColumnsRenamed(
         {"node": "gateway_id", "root": "root_id", "weight": "latency_ms"}

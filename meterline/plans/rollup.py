@@ -38,7 +38,7 @@ def build_rollup(history: DataFrame, store: Store) -> None:
 
 
 def refresh_rollup(new_rows: DataFrame, store: Store) -> None:
-    """Merge warehouse rows into the daily table. Rows that it has absorbed before change nothing."""
+    """Merge warehouse rows into the daily table. Rows that it has had before change nothing."""
     with store.commit() as draft:
         arrived = _write_versions(new_rows, draft)
         days, touched = days_of(arrived), arrived.select(*KEY).distinct()

@@ -1,4 +1,4 @@
-"""How well the fleet delivers: the state of its clocks, its share of planned reports, relay delays."""
+"""How well the fleet delivers: its clocks, its share of planned reports and its relay delays."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,5 +112,5 @@ def time_relay_hops(uploads: DataFrame) -> DataFrame:
 
 
 def relay_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly delay between edge and cloud, to see whether the relay's timeout is long enough."""
+    """The hourly delay between edge and cloud, to see if the relay's timeout is long enough."""
     return time_relay_hops(read_table(spark, data_dir, "meter_uploads"))

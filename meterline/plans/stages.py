@@ -1,4 +1,4 @@
-"""Every step from a request to an alert as a table of its own, for tracing what became of a reading.
+"""Every step from request to alert as a table of its own, for tracing what became of a reading.
 
 None of them shuffles or writes.
 """
@@ -38,7 +38,7 @@ def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether validation answers each request with `ok` and a sequence number, or why it doesn't."""
+    """Whether validation answers each request with `ok` and a sequence number, or why not."""
     return replies(validate(read_table(spark, data_dir, "meter_uploads"), keys=()))
 
 

@@ -159,7 +159,7 @@ def time_of_use_usage(spark: SparkSession, data_dir: str, zone: str = TARIFF_ZON
 
 
 def compare_weeks(daily: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per device and week: its daily mean, against its week before and against its type's meters."""
+    """Per device and week: its daily mean, against its week before and its type's other meters."""
     by_week = Window.partitionBy("device_id").orderBy("week_start")
     follows = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
     ratio = F.when(follows, F.try_divide("daily_mean", F.lag("daily_mean").over(by_week)))

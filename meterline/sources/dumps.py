@@ -28,7 +28,7 @@ def split_dumps(dumps: DataFrame) -> DataFrame:
             parts.isNotNull().cast("int").alias("first_position"),
             F.coalesce(parts, F.array(bracketed)).alias("parts"),
         )
-        .select(*file_columns, "first_position", F.posexplode_outer(parts).alias("index", "payload"))
+        .select("*", F.posexplode_outer(parts).alias("index", "payload"))
         .where(F.col("payload").rlike(r"[^ \t\r]"))
         .withColumn("position", F.col("first_position") + F.col("index"))
         .select(*file_columns, "position", "payload")

@@ -106,4 +106,5 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Catalyst knows to be empty, so that it drops joins and unions with it."""
-    return spark.range(0).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(0).limit(0).select(*columns)

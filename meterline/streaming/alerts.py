@@ -88,7 +88,9 @@ def _starting_position(
     return F.timestamp_micros(F.lit(store.latest("position", "micros bigint").first().micros))
 
 
-def _stored_processor(data_dir: str, output_dir: str, rules: Rules, *carried: str) -> AlertProcessor:
+def _stored_processor(
+    data_dir: str, output_dir: str, rules: Rules, *carried: str
+) -> AlertProcessor:
     source = stored_table(data_dir, "stream_records")
     return AlertProcessor(source, f"{output_dir}/alerts", rules.alert_threshold, carried)
 

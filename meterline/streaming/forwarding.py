@@ -61,7 +61,9 @@ def route_by_type(
     )
 
 
-def start_deduplicating(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_deduplicating(
+    records: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Append the first record of each reading to `kept`, and rows without an identity to `unkeyed`.
 
     The memory of what was seen is the output itself, of which a batch reads only the identities on

@@ -58,7 +58,9 @@ def cloud_upload_stream(
     return store.appended("replies", REPLY_SCHEMA)
 
 
-def start_alert_intake(posts: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_alert_intake(
+    posts: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append the posts whose body is JSON to `alert_log`."""
     return start_appending(received_posts(posts), output_dir, "alert_log", every)
 

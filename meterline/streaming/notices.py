@@ -151,7 +151,10 @@ def advance_cooldowns(
     )
     before = F.lag("position", default=0).over(Window.partitionBy(KEY).orderBy("position"))
     notifications = chain.select(
-        "sequence_no", KEY, "notified_at", (F.col("position") - before - 1).alias("suppressed_before")
+        "sequence_no",
+        KEY,
+        "notified_at",
+        (F.col("position") - before - 1).alias("suppressed_before"),
     ).dropna(subset=["sequence_no"])
     newest = chain.groupBy(KEY).agg(
         F.max("notified_at").alias("notified_at"), F.max("position").alias("position")
@@ -191,7 +194,9 @@ def advance_presence(signs: DataFrame, state: DataFrame) -> tuple[DataFrame, Dat
     last_seen, is_device = F.col("last_seen"), F.col(KEY) != UNKNOWN
     known = state.select(KEY, last_seen.alias("started_at"), last_seen.alias("ended_at"))
     spans = materialize(activity_spans(signs, [KEY], "arrival_time", MAX_SILENCE).union(known))
-    ended = silences(spans.where(is_device), [KEY], MAX_SILENCE).toDF(KEY, "last_seen", "resumed_at")
+    ended = silences(spans.where(is_device), [KEY], MAX_SILENCE).withColumnsRenamed(
+        {"silent_from": "last_seen", "silent_to": "resumed_at"}
+    )
     now = spans.select(F.max("ended_at")).scalar()
     is_offline = is_device & (micros_between(last_seen, now) > micros(MAX_SILENCE))
     present = spans.groupBy(KEY).agg(F.max("ended_at").alias("last_seen"))
@@ -243,7 +248,8 @@ def start_battery_tickets(
     """Append each opening and closing of a ticket to `emitted`; a key's last is its `state`."""
     battery = F.col("battery")
     # A level between the two limits can change nothing, so it never has to be shuffled or stored.
-    action = F.when(battery < TICKET_OPENS_BELOW, "open").when(battery >= TICKET_CLOSES_FROM, "close")
+    is_low, has_recovered = battery < TICKET_OPENS_BELOW, battery >= TICKET_CLOSES_FROM
+    action = F.when(is_low, "open").when(has_recovered, "close")
     requests = (
         decode(records.where(F.col(KEY) != UNKNOWN), ["battery"])
         .where(is_battery_level(battery) & action.isNotNull())

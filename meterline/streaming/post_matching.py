@@ -73,7 +73,10 @@ def start_post_matching(
 ) -> StreamingQuery:
     """Upsert one row per alert into `matches`, and update it as posts come in."""
     raised = alerts(records, rules.alert_threshold, ["reading"]).select(
-        "partition_key", "arrival_time", F.lit(False).alias("is_post"), F.col("sequence_no").alias("id")
+        "partition_key",
+        "arrival_time",
+        F.lit(False).alias("is_post"),
+        F.col("sequence_no").alias("id"),
     )
     posted = posts_naming_a_device(posts).select("device_id", "received_at", F.lit(True), "post_id")
 

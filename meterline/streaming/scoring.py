@@ -63,7 +63,7 @@ def start_scoring(
     min_score: float = 8,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the usage readings that lie over `min_score` spreads above their median to `outliers`."""
+    """Append the usage readings over `min_score` spreads above their median to `outliers`."""
     reading = F.col("reading")
     outliers = (
         decode(records, ["reading"])

@@ -34,7 +34,7 @@ def start_committing(
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Turn each micro-batch into one commit of the store, with all tables that `write_batch` writes.
+    """Turn each micro-batch into one commit of the store, holding all that `write_batch` writes.
 
     Spark repeats the last batch after a stop. If its commit was made, the repeat writes nothing,
     and if not, nothing of the first attempt is visible. Commit 0 is left free for starting data.

@@ -61,7 +61,11 @@ def start_hourly_totals(
         fresh = first_deliveries(batch, store, draft)
         draft.write("set_aside", fresh.where(reason.isNotNull()).drop("day"))
         parts = fresh.where(reason.isNull() | (reason == "late")).withColumns(
-            {"window_start": period_start("event_time", HOUR), "day": utc_day("event_time"), **figures}
+            {
+                "window_start": period_start("event_time", HOUR),
+                "day": utc_day("event_time"),
+                **figures,
+            }
         )
         if store.holds("hourly"):
             known = read_hourly_totals(store, days_of(parts))

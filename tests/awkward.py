@@ -21,7 +21,7 @@ ODD_VALUES = {
     "device_id": [None, "", 7, -12, 1.5, True, ["a"], "x" * 65, "😀" * 64],
     "device_type": [7, True, "x" * 50, "x" * 51, "heat/cold=meter"],
     "unit": ["mètre cube", "cubic metre", 3],
-    "status": ['cover "open"\n', "故障 🔧", False, 7, "x" * 33, " \x00"],
+    "status": ['cover "open"\n', "故障 🔧", False, 7, "x" * 33, "\u2028\x00"],
     "battery": [None, "92", 9.5, -32768.9, 32767, 32768, 2**31, True, [1]],
     "anomaly": [None, "false", 0],
     "location": [None, 5, "x" * 101],
@@ -141,7 +141,8 @@ def _body(random: Random, device: str, time: datetime) -> dict:
 def _payload(random: Random, time: datetime) -> str | None:
     if random.random() < 0.15:
         return random.choice(BROKEN_BODIES)
-    return json.dumps(_body(random, random.choice(DEVICES), time), ensure_ascii=random.random() < 0.5)
+    body = _body(random, random.choice(DEVICES), time)
+    return json.dumps(body, ensure_ascii=random.random() < 0.5)
 
 
 def _records(random: Random, history: list[dict]) -> list[dict]:
@@ -196,7 +197,8 @@ def _dumps(random: Random) -> list[dict]:
     whole = [json.dumps(_body(random, "a", at()), indent=1) for _ in range(40)]
     files = [
         *(("lines", text) for text in ("\n".join(bodies), "\r\n".join(bodies) + "\r\n", " \t\r\n")),
-        *(("commas", text) for text in (",\r\n".join(whole), "{},", "{},{", "1,null,[{}],{}", " \n")),
+        ("commas", ",\r\n".join(whole)),
+        *(("commas", text) for text in ("{},", "{},{", "1,null,[{}],{}", " \n")),
         *((layout, text) for layout in ("lines", "commas") for text in (None, "")),
         ("zip", "{}"),
     ]
