@@ -8,6 +8,9 @@ first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# By default Spark's parser would accept single quotes and refuse strings over 20 MB.
+PARSER_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
+
 # JSON types by the first three letters of the SQL type that Spark reports for a variant.
 _KINDS = {
     "VOI": "null",
@@ -69,3 +72,9 @@ def as_string(value: Column) -> Column:
 def as_text(value: Column) -> Column:
     """A string as it is and any other value as JSON text; null for JSON null."""
     return value.try_cast("string")
+
+
+def array_elements(text: Column) -> Column:
+    """The elements of a JSON array, each as JSON text; null for any other text."""
+    elements = F.from_json(text, "array<variant>", PARSER_OPTIONS)
+    return F.transform(elements, lambda element: F.to_json(element))

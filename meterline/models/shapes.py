@@ -54,11 +54,12 @@ def day_shapes(hourly: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8) -> DataFrame:
     """Add each profile's k-means `cluster`. The same profiles always give the same clusters."""
-    count, any_differ = profiles.agg(F.count("*"), F.min("shape") != F.max("shape")).first()
-    if not any_differ:
+    count = profiles.count()
+    if count < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("shape"))
-    kmeans = KMeans(k=clusters, seed=0, maxIter=100, predictionCol="cluster")
+    # The default solver fails when seeding finds fewer distinct centres than were asked for.
+    kmeans = KMeans(k=clusters, seed=0, maxIter=100, solver="row", predictionCol="cluster")
     return kmeans.fit(in_fixed_order(points, "device_id", count)).transform(points).drop("features")
 
 

@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.json_values import PARSER_OPTIONS
 from meterline.sources.folders import materialize
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unparsed"}
+_JSON_OPTIONS = {**PARSER_OPTIONS, "columnNameOfCorruptRecord": "_unparsed"}
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -46,7 +47,9 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renames), equal, how).drop(*renames.values())
 
 
-def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join rows that may crowd on one key with an aggregate by that key.
 
     Adaptive execution cannot split a skewed partition if the join sits right on an aggregation.

@@ -88,8 +88,10 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
 
 
 def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
+    # Sums on a loop keep doubling and may overflow, but they are never used.
+    added = (F.try_add(name, F.zeroifnull(F.col("below")[name])).alias(name) for name in values)
     handed_up = state.groupBy(F.col("ancestor").alias("node")).agg(
-        F.struct(*(F.sum(name).alias(name) for name in values)).alias("below")
+        F.struct(*(F.try_sum(name).alias(name) for name in values)).alias("below")
     )
     ancestors = state.select(
         F.col("node").alias("looked_up"), F.struct("ancestor", "least").alias("above")
@@ -103,7 +105,7 @@ def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
             "node",
             "above.ancestor",
             F.least("least", "above.least").alias("least"),
-            *((F.col(name) + F.zeroifnull(F.col("below")[name])).alias(name) for name in values),
+            *added,
             F.col("below").isNotNull().alias("received"),
             (F.col("above.least") < F.col("least")).alias("renamed"),
         )

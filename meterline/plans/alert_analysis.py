@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.readings import is_alert
-from meterline.functions.times import HOUR, micros, micros_between, seconds_between
-from meterline.operators.measurements import measurements, read_history
+from meterline.functions.times import HOUR, micros, micros_between, period_number, seconds_between
+from meterline.operators.frames import look_up
+from meterline.operators.measurements import (
+    candidates,
+    measurements,
+    read_history,
+    winning_versions,
+)
 from meterline.operators.posts import posts_naming_a_device
 from meterline.operators.sequences import runs
 from meterline.operators.timeline import Timeline, last_known, next_known
@@ -45,6 +51,15 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_episodes(read_history(spark, data_dir))
 
 
+def _measurements_near(asking: DataFrame, history: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The small part of the measurements that lies in or next to a period with a post."""
+    own_period = period_number("time", tolerance)
+    periods = F.explode(F.sequence(own_period - 1, own_period + 1)).alias("period")
+    wanted = asking.select("device_id", periods).distinct()
+    versions = candidates(history).withColumn("period", period_number("event_time", tolerance))
+    return winning_versions(look_up(versions, wanted, ["device_id", "period"]))
+
+
 def find_evidence(
     posts: DataFrame, history: DataFrame, tolerance: timedelta = 2 * HOUR
 ) -> DataFrame:
@@ -53,9 +68,9 @@ def find_evidence(
     Posts and measurements are merged into one sequence per device, where each post sees just its
     two neighbours. A range join would pair it with every measurement within the tolerance.
     """
-    asking = posts_naming_a_device(posts).withColumnRenamed("received_at", "time")
+    asking = materialize(posts_naming_a_device(posts).withColumnRenamed("received_at", "time"))
     # Measurements sort before the posts of the same instant and all share one tie break.
-    measured = measurements(history).select(
+    measured = _measurements_near(asking, history, tolerance).select(
         "device_id",
         F.col("event_time").alias("time"),
         F.lit(False).alias("is_post"),

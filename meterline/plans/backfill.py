@@ -17,7 +17,7 @@ from meterline.operators.uploads import (
     validate,
 )
 from meterline.rules import DEFAULT_RULES, Rules
-from meterline.sources.dumps import array_elements, split_dumps
+from meterline.sources.dumps import split_dumps
 from meterline.sources.folders import cached, new_folder, write_table
 from meterline.sources.landing import land_uploads, landed_uploads
 from meterline.sources.store import Store
@@ -81,7 +81,7 @@ def repair(rejected: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     candidates = (
-        evaluate_once(rejected, elements=array_elements(payload))
+        evaluate_once(rejected, elements=json_values.array_elements(payload))
         .withColumn("whole", F.when(F.size("elements") > 0, None).otherwise(payload))
         .select(
             "record_id",

@@ -7,7 +7,7 @@ from meterline.functions.times import hour_of_day, utc_day, week_start
 from meterline.operators.frames import join_null_safe
 from meterline.operators.measurements import read_history, usage_by_day, usage_measurements
 from meterline.operators.registry import latest_entries, read_registry, with_entry_in_force
-from meterline.operators.timeline import Timeline, grand_total, position
+from meterline.operators.timeline import Timeline, grand_total, total
 from meterline.sources.folders import materialize
 from meterline.sources.tables import read_table
 
@@ -163,21 +163,22 @@ def compare_weeks(daily: DataFrame, registry: DataFrame) -> DataFrame:
     by_week = Window.partitionBy("device_id").orderBy("week_start")
     follows = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
     ratio = F.when(follows, F.try_divide("daily_mean", F.lag("daily_mean").over(by_week)))
-    weeks = (
+    weeks = materialize(
         daily.groupBy("device_id", week_start("day").alias("week_start"))
         .agg((F.sum("usage") / F.count("*")).alias("daily_mean"))
         .withColumn("ratio", ratio)
         .join(latest_entries(registry, "device_type"), "device_id", "left")
     )
-    # A type's meters are about half of the fleet, too many for a plain `cume_dist`.
+    # A type has about half of the fleet, too many for a plain `cume_dist`. Equal means are counted
+    # first, because idle meters all share one.
     peers = ["week_start", "device_type"]
-    by_mean = Timeline.of(weeks, peers, ["daily_mean"])
-    return by_mean.annotate(at_most=position(), peers=grand_total(F.lit(1))).rows.select(
-        "device_id",
-        *peers,
-        "daily_mean",
-        "ratio",
-        (F.col("at_most") / F.col("peers")).alias("peer_percentile"),
+    shares = (
+        Timeline.of(weeks.groupBy(*peers, "daily_mean").count(), peers, ["daily_mean"])
+        .annotate(at_most=total(F.col("count")), peers=grand_total(F.col("count")))
+        .rows.withColumn("peer_percentile", F.col("at_most") / F.col("peers"))
+    )
+    return join_null_safe(weeks, shares, [*peers, "daily_mean"]).select(
+        "device_id", *peers, "daily_mean", "ratio", "peer_percentile"
     )
 
 

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.clocks import ingest_instant
+from meterline.functions.clocks import MAX_ADVANCE, MAX_DELAY, ingest_instant
 from meterline.functions.readings import is_alert, is_usage
-from meterline.functions.times import HOUR, period_start, utc_day
+from meterline.functions.times import HOUR, SECOND, period_start, utc_day
 from meterline.operators.measurements import (
     exclusion_reason,
     measurements,
@@ -23,7 +23,7 @@ from meterline.operators.warehouse_rows import (
 )
 from meterline.rules import DEFAULT_RULES, Rules
 from meterline.sources import warehouse
-from meterline.sources.folders import cached, gathered_by_day, new_folder, write_table
+from meterline.sources.folders import cached, gathered_by_day, materialize, new_folder, write_table
 from meterline.sources.store import Store
 from meterline.sources.tables import read_table
 
@@ -115,45 +115,44 @@ def stream_warehouse_reconcile(
     output_dir = output_dir or new_folder(spark, "reconcile")
     streamed = warehouse_rows(read_table(spark, data_dir, "stream_records"))
     verdict = F.col("verdict")
-    with cached(reconcile(streamed, read_history(spark, data_dir))) as items:
-        write_table(items.where(verdict.isin("differing", "stream_only")), f"{output_dir}/repairs")
-        hours = items.groupBy(period_start("ingested_at", HOUR).alias("hour")).agg(
-            *(F.count_if(verdict == name).alias(name) for name in RECONCILE_CLASSES)
-        )
-        return write_table(hours, f"{output_dir}/hours")
-
-
-def downsample(measured: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """Summaries of the measurements before `cutoff`, and the later ones in the same columns."""
-    reading, is_old = F.col("reading"), F.col("event_time") < F.lit(cutoff)
-    usage = F.when(is_usage(reading), reading)
-    summaries = (
-        measured.where(is_old)
-        .groupBy("device_id", period_start("event_time", SUMMARY_PERIOD).alias("period_start"))
-        .agg(
-            F.lit("summary").alias("tier"),
-            F.count("*").alias("measurements"),
-            F.count_if(is_alert(reading)).alias("alerts"),
-            F.sum(usage).alias("usage"),
-            F.min(reading).alias("min_reading"),
-            F.max(reading).alias("max_reading"),
-            F.max_by(reading, "event_time").alias("last_reading"),
-            F.max_by("battery", "event_time").alias("last_battery"),
-        )
+    items = materialize(reconcile(streamed, read_history(spark, data_dir)))
+    write_table(items.where(verdict.isin("differing", "stream_only")), f"{output_dir}/repairs")
+    return items.groupBy(period_start("ingested_at", HOUR).alias("hour")).agg(
+        *(F.count_if(verdict == name).alias(name) for name in RECONCILE_CLASSES)
     )
-    recent = measured.where(~is_old).select(
+
+
+def summary_tier(measured: DataFrame) -> DataFrame:
+    """One row per device and six-hour period."""
+    reading = F.col("reading")
+    period = period_start("event_time", SUMMARY_PERIOD).alias("period_start")
+    return measured.groupBy("device_id", period).agg(
+        F.lit("summary").alias("tier"),
+        F.count("*").alias("measurements"),
+        F.count_if(is_alert(reading)).alias("alerts"),
+        F.sum(F.when(is_usage(reading), reading)).alias("usage"),
+        F.min(reading).alias("min_reading"),
+        F.max(reading).alias("max_reading"),
+        F.max_by(reading, "event_time").alias("last_reading"),
+        F.max_by("battery", "event_time").alias("last_battery"),
+    )
+
+
+def raw_tier(measured: DataFrame) -> DataFrame:
+    """One row per measurement, in the columns of the summary tier."""
+    reading = F.col("reading")
+    return measured.select(
         "device_id",
         F.col("event_time").alias("period_start"),
         F.lit("raw").alias("tier"),
         F.lit(1).cast("bigint").alias("measurements"),
         is_alert(reading).cast("bigint").alias("alerts"),
-        usage.alias("usage"),
+        F.when(is_usage(reading), reading).alias("usage"),
         reading.alias("min_reading"),
         reading.alias("max_reading"),
         reading.alias("last_reading"),
         F.col("battery").alias("last_battery"),
     )
-    return summaries, recent
 
 
 def retention_downsample(
@@ -164,10 +163,18 @@ def retention_downsample(
 ) -> DataFrame:
     """Shrink old history to six-hour rows in `summary` and keep recent readings whole in `raw`."""
     output_dir = output_dir or new_folder(spark, "retention")
-    with cached(measurements(read_history(spark, data_dir), "battery")) as measured:
-        summaries, recent = downsample(measured, cutoff)
-        stored_summaries = write_table(summaries, f"{output_dir}/summary")
-        return stored_summaries.unionByName(write_table(recent, f"{output_dir}/raw"))
+    history = read_history(spark, data_dir)
+    # A plausible row was ingested close to its event time, so each tier can skip the files that lie
+    # far on the other side of the cutoff.
+    ingest_time = F.col("ingest_time")
+    older = history.where(ingest_time < (cutoff + MAX_DELAY + SECOND).timestamp())
+    newer = history.where(ingest_time > (cutoff - MAX_ADVANCE - SECOND).timestamp())
+    is_old = F.col("event_time") < F.lit(cutoff)
+    summary = summary_tier(measurements(older, "battery").where(is_old))
+    raw = raw_tier(measurements(newer, "battery").where(~is_old))
+    return write_table(summary, f"{output_dir}/summary").union(
+        write_table(raw, f"{output_dir}/raw")
+    )
 
 
 def reflag(history: DataFrame, unit_limits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

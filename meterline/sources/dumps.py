@@ -1,12 +1,9 @@
 """Upload bodies from the files that gateways saved instead of sending."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def array_elements(text: Column) -> Column:
-    """The elements of a JSON array, each as JSON text; null for any other text."""
-    return F.transform(F.try_parse_json(text).try_cast("array<variant>"), lambda e: F.to_json(e))
+from meterline.functions.json_values import array_elements
 
 
 def split_dumps(dumps: DataFrame) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+from meterline.functions.json_values import PARSER_OPTIONS
 from meterline.functions.times import utc_day
 from meterline.sources.tables import Source
 
 # Spark's default pattern would cut times to milliseconds.
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def land_uploads(uploads: DataFrame, path: str) -> None:
     """Append one line per upload. The payload is stored as a string, whatever it holds."""
     dated = uploads.withColumn("day", utc_day("received_at"))
-    dated.write.mode("append").partitionBy("day").options(**_JSON_OPTIONS).json(path)
+    dated.write.mode("append").partitionBy("day").options(**_TIME_OPTIONS).json(path)
 
 
 def landed_uploads(path: str) -> Source:
     """The landed requests as a source for any of the upload jobs."""
-    return Source("meter_uploads", path, "json", {**_JSON_OPTIONS, "mode": "FAILFAST"})
+    options = {**PARSER_OPTIONS, **_TIME_OPTIONS, "mode": "FAILFAST"}
+    return Source("meter_uploads", path, "json", options)

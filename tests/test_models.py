@@ -97,6 +97,14 @@ def test_clusters_ignore_row_order(spark, medium_dir, fleet, tmp_path):
     assert_same_table(*(shapes.profile_clusters(spark, folder).toArrow() for folder in folders))
 
 
+@pytest.mark.parametrize("kinds", [2, 5, 7])
+def test_fewer_distinct_profiles_than_clusters(spark, kinds):
+    patterns = np.random.default_rng(kinds).dirichlet(np.ones(24), kinds).tolist()
+    profiles = pa.table({"device_id": [str(n) for n in range(2 * kinds)], "shape": patterns * 2})
+    clustered = shapes.cluster_profiles(spark.createDataFrame(profiles))
+    assert tuples(clustered.groupBy("cluster").count(), "count") == [(2,)] * kinds
+
+
 def test_odd_day_scores(spark, data_dir):
     days = true_shapes(data_dir, ["device_id", "day"])
     centred = (days - days.mean()).to_numpy()
