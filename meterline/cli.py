@@ -128,6 +128,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if getattr(options, "mode", None) == "streaming" and not options.progress_dir:
-        parser.error("streaming mode needs --progress-dir")
+    if options.command == "alert_processor":
+        if options.mode == "streaming" and not options.progress_dir:
+            parser.error("streaming mode needs --progress-dir")
+        if not options.source and not options.option:
+            parser.error("name the records with --source, or a broker with --format and --option")
     options.run(spark or build_session(), options)

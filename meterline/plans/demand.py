@@ -85,10 +85,11 @@ def correlate_water_and_power(
     meters = latest_entries(registry, "premises", "device_type").where(
         F.col("premises").isNotNull() & device_type.isin(WATER_METER, ELECTRICITY_METER)
     )
-    # The built-in `corr` divides by zero for a constant series, which fails in ANSI mode.
-    correlation = F.try_divide(
-        F.covar_pop("water", "power"), F.stddev_pop("water") * F.stddev_pop("power")
-    )
+    # For a constant series the built-in `corr` fails in ANSI mode, and the computed deviation can
+    # come out slightly above zero. So constancy is tested on the whole numbers themselves.
+    both_vary = (F.min("water") < F.max("water")) & (F.min("power") < F.max("power"))
+    deviations = F.stddev_pop("water") * F.stddev_pop("power")
+    correlation = F.when(both_vary, F.covar_pop("water", "power") / deviations)
     return (
         hourly.join(meters, "device_id")
         .groupBy("premises", "hour")

@@ -157,8 +157,9 @@ def find_level_shifts(daily: DataFrame, min_days: int = 3) -> DataFrame:
             "days": F.count("*").over(device),
             "sum": F.sum("usage").over(device),
             "variance": F.var_pop("usage").over(device),
+            "varies": F.min("usage").over(device) < F.max("usage").over(device),
         }
-    ).where((days_before >= min_days) & (days_after >= min_days) & (F.col("variance") > 0))
+    ).where((days_before >= min_days) & (days_after >= min_days) & F.col("varies"))
     imbalance = (sum_before * days_after - sum_after * days_before).cast("double")
     explained = imbalance * imbalance / (days_before * days_after) / F.col("days")
     residual_share = F.greatest(1 - explained / (F.col("variance") * F.col("days")), F.lit(0.0))

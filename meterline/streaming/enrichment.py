@@ -55,7 +55,7 @@ def start_enriching(
 
     raised = alerts(records, rules.alert_threshold, ["reading"])
     columns = ("sequence_no", "partition_key", "arrival_time", "reading")
-    return start_committing(raised.select(*columns), store, write_batch, every)
+    return start_committing("enrichment", raised.select(*columns), store, write_batch, every)
 
 
 def stream_enriched_alerts(

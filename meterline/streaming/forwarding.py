@@ -85,7 +85,7 @@ def start_deduplicating(
                 new = join_null_safe(new, seen, identity, "left_anti")
             draft.write("kept", new, by_day=True)
 
-    return start_committing(records, store, write_batch, every)
+    return start_committing("deduplication", records, store, write_batch, every)
 
 
 def stream_dedup(

@@ -41,7 +41,7 @@ def start_upload_service(
             draft.write("replies", replies(triaged, "partition_key", flag))
             draft.write("records", keyed_by_device(published_records(triaged)))
 
-    return start_committing(uploads, store, write_batch, every)
+    return start_committing("upload_service", uploads, store, write_batch, every)
 
 
 def cloud_upload_stream(
@@ -98,7 +98,7 @@ def start_whole_system(
             draft.write("warehouse", loadable(fitted, *origin))
             draft.write("unloadable", unloadable(fitted))
 
-    return start_committing(uploads, store, write_batch, every)
+    return start_committing("whole_system", uploads, store, write_batch, every)
 
 
 def account_for_uploads(store: Store) -> DataFrame:

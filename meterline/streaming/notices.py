@@ -75,7 +75,7 @@ def start_alert_sessions(
 ) -> StreamingQuery:
     """Keep each key's latest alert session in `state` and append its earlier ones to `emitted`."""
     raised = alerts(records, rules.alert_threshold, ["reading"]).select(KEY, *ORDER, "reading")
-    return start_per_device(raised, store, advance_sessions, SESSION_SCHEMA, every)
+    return start_per_device("sessions", raised, store, advance_sessions, SESSION_SCHEMA, every)
 
 
 def stream_alert_sessions(
@@ -169,7 +169,9 @@ def start_cooldowns(
 ) -> StreamingQuery:
     """Append each key's notifications to `emitted` and keep its newest one in `state`."""
     raised = alerts(records, rules.alert_threshold, ["reading"]).select(KEY, *ORDER)
-    return start_per_device(raised, store, advance_cooldowns, COOLDOWN_STATE_SCHEMA, every)
+    return start_per_device(
+        "cooldowns", raised, store, advance_cooldowns, COOLDOWN_STATE_SCHEMA, every
+    )
 
 
 def stream_alert_cooldown(
@@ -206,7 +208,7 @@ def advance_presence(signs: DataFrame, state: DataFrame) -> tuple[DataFrame, Dat
 def start_presence(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Mark silent devices in `state`, and append a silence to `emitted` once its device is back."""
     signs = records.select(KEY, *ORDER)
-    return start_per_device(signs, store, advance_presence, PRESENCE_SCHEMA, every)
+    return start_per_device("presence", signs, store, advance_presence, PRESENCE_SCHEMA, every)
 
 
 def read_offline_notices(store: Store) -> DataFrame:
@@ -255,7 +257,7 @@ def start_battery_tickets(
         .where(is_battery_level(battery) & action.isNotNull())
         .select(KEY, *ORDER, "battery", action.alias("action"))
     )
-    return start_per_device(requests, store, advance_tickets, TICKET_SCHEMA, every)
+    return start_per_device("tickets", requests, store, advance_tickets, TICKET_SCHEMA, every)
 
 
 def stream_low_battery(

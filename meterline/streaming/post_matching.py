@@ -86,7 +86,7 @@ def start_post_matching(
             events = events.unionByName(_affected_by(events, store))
         draft.write("matches", match_posts(events))
 
-    return start_committing(raised.union(posted), store, write_batch, every)
+    return start_committing("post_matching", raised.union(posted), store, write_batch, every)
 
 
 def _affected_by(fresh: DataFrame, store: Store) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterline.sources.folders import scratch_scope
+from meterline.sources.folders import SharedPath, scratch_scope
 from meterline.sources.store import Draft, Store
 
 
@@ -24,10 +24,11 @@ def start_appending(
 ) -> StreamingQuery:
     """Append a stream to one Parquet table through Spark's file sink."""
     writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{table}")
-    return start(writer.partitionBy(*partition_by), f"{output_dir}/_progress", every)
+    return start(writer.partitionBy(*partition_by), f"{output_dir}/_progress/{table}", every)
 
 
 def start_committing(
+    job: str,
     rows: DataFrame,
     store: Store,
     write_batch: Callable[[DataFrame, Draft], None],
@@ -39,6 +40,10 @@ def start_committing(
     Spark repeats the last batch after a stop. If its commit was made, the repeat writes nothing,
     and if not, nothing of the first attempt is visible. Commit 0 is left free for starting data.
     """
+    progress_dir = f"{store.root}/_progress/{job}"
+    if store.has(1) and not SharedPath(store.spark, progress_dir).exists():
+        # Its batches would be numbered from the start, be taken for repeats, and get lost.
+        raise ValueError(f"{store.root} holds commits, but no progress of the job {job}")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if store.has(batch_id + 1):
@@ -49,4 +54,4 @@ def start_committing(
             write_batch(batch, draft)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
-    return start(writer, f"{store.root}/_progress", every)
+    return start(writer, progress_dir, every)

@@ -82,7 +82,7 @@ def start_hourly_totals(
         .withColumn("reason", why_aside)
         .withColumn("data", F.when(reason.isNotNull(), F.col("data")))
     )
-    return start_committing(events, store, write_batch, every)
+    return start_committing("hourly_totals", events, store, write_batch, every)
 
 
 def stream_window_usage(
@@ -118,9 +118,11 @@ def start_anomaly_rates(
         .withColumn("anomaly_rate", F.col("anomalies") / F.col("records"))
         .drop("window")
     )
-    return start_committing(
-        rates, store, lambda batch, draft: draft.write("rates", batch), every, output_mode="update"
-    )
+
+    def write_batch(batch: DataFrame, draft: Draft) -> None:
+        draft.write("rates", batch)
+
+    return start_committing("anomaly_rates", rates, store, write_batch, every, "update")
 
 
 def stream_sliding_anomaly_rate(

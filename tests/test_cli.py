@@ -64,6 +64,7 @@ def test_the_console_shows_every_alert_in_full(data_dir, tmp_path):
     assert printed.count("long " * 20) == 30
 
 
-def test_a_stream_needs_a_folder_for_its_progress():
+@pytest.mark.parametrize("incomplete", ["--source records", "--mode batch"])
+def test_the_alert_processor_needs_a_source_and_as_a_stream_a_progress_folder(incomplete):
     with pytest.raises(SystemExit):
-        main(["alert_processor", "--source", "records"])
+        main(["alert_processor", *incomplete.split()])

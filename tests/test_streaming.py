@@ -87,6 +87,12 @@ def test_a_stop_between_two_writes(spark, awkward_dir, tmp_path, monkeypatch, na
     assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path)), awkward_dir, name)
 
 
+def test_a_job_refuses_the_folder_of_another(spark, small_dir, tmp_path):
+    intake.cloud_upload_stream(spark, small_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="no progress"):
+        notices.stream_low_battery(spark, small_dir, str(tmp_path))
+
+
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
     records = awkward_tables()["stream_records"]
     for part in range(PARTS):
