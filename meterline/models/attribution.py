@@ -42,69 +42,75 @@ MAX_PENALTY = 4.5
 def expected_reports(history: DataFrame, registry: DataFrame) -> DataFrame:
     """When known meters may have sent a reading that isn't stored under their id.
 
-    Each row has the meter's traits, a `time`, its `period_s` and whether it is `on_beat`. Where the
-    registry plans no period, the meter's own spacing stands in, to the nearest minute.
+    Each row has the meter's traits, a `time`, its `period_s` and whether it is `on_beat`. A chatty
+    meter has one row off the beat for each period in which it talks. Where the registry plans no
+    period, the meter's own spacing stands in, to the nearest minute.
     """
     since_last = micros_between("before.event_time", "event_time")
     until_next = micros_between("event_time", "after.event_time")
     planned = F.col("entry.period_s").cast("bigint") * micros(SECOND)
     minutes_apart = F.rint(F.least(since_last, until_next) / micros(MINUTE)).cast("bigint")
-    observed = minutes_apart * micros(MINUTE)
-    period = F.col("period")
+    period, now, on_beat = F.col("period"), F.unix_micros("event_time"), F.col("beat") != 0
     reach = floor_div(F.lit(micros(BEAT_HOLDS_FOR)), period)
     first_beat = F.when(F.col("before").isNull(), -reach).otherwise(0)
     last_beat = F.least(F.rint(until_next / period).cast("bigint") - 1, reach)
     is_chatty = since_last + until_next < 1.5 * period
+    time = F.when(on_beat, now + F.col("beat") * period).otherwise(now - F.pmod(now, period))
     return (
         timeline_with_entries(measurements(history, *TRAITS).drop("reading"), registry, "period_s")
         .annotate(before=previous_row("event_time"), after=next_row("event_time"))
-        .rows.withColumn("period", F.when(planned > 0, planned).otherwise(observed))
+        .rows.withColumn("observed", minutes_apart * micros(MINUTE))
+        .withColumn("period", F.when(planned > 0, planned).otherwise(F.col("observed")))
         .where(period > 0)
         .withColumn("beat", F.explode(F.sequence(first_beat, F.greatest(last_beat, F.lit(0)))))
-        .where((F.col("beat") != 0) | is_chatty)
+        .where(on_beat | is_chatty)
+        .withColumn("battery", F.when(on_beat, F.col("battery")))
         .select(
             "device_id",
             *TRAITS,
-            F.timestamp_micros(F.unix_micros("event_time") + F.col("beat") * period).alias("time"),
+            F.timestamp_micros(time).alias("time"),
             (period / micros(SECOND)).alias("period_s"),
-            (F.col("beat") != 0).alias("on_beat"),
+            on_beat.alias("on_beat"),
         )
+        .distinct()
     )
 
 
 def best_matches(orphans: DataFrame, expected: DataFrame) -> DataFrame:
     """Per distinct `time` and traits of the orphans: the best expected report that is good enough.
 
-    An orphan looks at the expected reports just before and after it, once among all at its site and
-    once among those with about its battery level. So it has four candidates however large the site.
+    An orphan looks at the reports just before and after it in three lanes of its site: all holes,
+    the holes with about its battery level, and the chatty meters. So it has six candidates however
+    large the site is.
     """
     battery = F.when(is_battery_level(F.col("battery")), F.col("battery").cast("int"))
+    all_holes, chatter = F.lit(-2), F.lit(-3)
 
-    def in_lanes(rows: DataFrame, *levels: Column) -> DataFrame:
-        return rows.withColumn("lane", F.explode(F.array_compact(F.array(F.lit(-1), *levels))))
+    def in_lanes(rows: DataFrame, lanes: Column) -> DataFrame:
+        return rows.withColumn("lane", F.explode(F.array_compact(lanes)))
 
-    offers = in_lanes(expected, battery - 1, battery, battery + 1).select(
+    hole_lanes = F.array(all_holes, battery - 1, battery, battery + 1)
+    offered_in = F.when(F.col("on_beat"), hole_lanes).otherwise(F.array(chatter))
+    offers = in_lanes(expected, offered_in).select(
         "location",
         "lane",
         "time",
-        F.xxhash64("device_id").alias("tie_break"),
+        F.xxhash64(*expected.columns).alias("tie_break"),
         F.struct(*expected.columns).alias("offer"),
     )
-    asking = in_lanes(orphans.select("time", *TRAITS).distinct(), battery)
-    merged = asking.withColumn("tie_break", F.lit(0)).unionByName(offers, allowMissingColumns=True)
-    match = F.struct(
-        _penalty().alias("penalty"),
-        "match.device_id",
-        F.when(F.col("match.on_beat"), "missed_report").otherwise("chatty_meter").alias("basis"),
-    )
+    distinct = orphans.select("time", *TRAITS).distinct().withColumn("tie_break", F.lit(0))
+    asking = in_lanes(distinct, F.array(all_holes, battery, chatter))
+    merged = asking.unionByName(offers, allowMissingColumns=True)
+    basis = F.when(F.col("match.on_beat"), "missed_report").otherwise("chatty_meter")
     return (
         Timeline.of(merged, ["location", "lane"], ["time", "tie_break"])
         .annotate(before=last_known(F.col("offer")), after=next_known(F.col("offer")))
         .rows.where(F.col("offer").isNull())
         .withColumn("match", F.explode(F.array_compact(F.array("before", "after"))))
-        .where(_penalty() <= MAX_PENALTY)
+        .withColumns({"penalty": _penalty(), "basis": basis})
+        .where(F.col("penalty") <= MAX_PENALTY)
         .groupBy("time", *TRAITS)
-        .agg(F.min(match).alias("best"))
+        .agg(F.min(F.struct("penalty", "match.device_id", "basis")).alias("best"))
         .select("time", *TRAITS, "best.*")
     )
 

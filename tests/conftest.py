@@ -14,12 +14,11 @@ from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     """Its zone is half an hour off the hour and changes its clocks in the middle of the data."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -80,7 +80,7 @@ def test_scratch_lies_in_the_shared_folder_until_its_scope_ends(spark):
     outer = first_file(materialize(spark.range(3)))
     with scratch_scope():
         inner = first_file(materialize(spark.range(3)))
-        assert inner.exists() and inner.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert inner.exists() and inner.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert outer.exists() and not inner.exists()
 
 
