@@ -35,19 +35,28 @@ RECONCILED_COLUMNS = ("reading", "unit", "battery", "status", "timestamp")
 RECONCILE_CLASSES = ("matching", "differing", "stream_only", "warehouse_only")
 
 
-def load_records(records: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Append the records that fit to the table, and the others to quarantine with their reason."""
-    warehouse.create_table(records.sparkSession, table_dir)
+def load_records(records: DataFrame, output_dir: str, database_url: str | None = None) -> None:
+    """Append the records that fit to `readings`, and the others to `quarantine` with their reason.
+
+    With a JDBC `database_url`, the rows that fit also go to that database's table `readings`.
+    """
+    warehouse.create_table(records.sparkSession, f"{output_dir}/readings")
     with cached(fit_to_warehouse(records)) as fitted:
-        unloadable(fitted).write.mode("append").parquet(quarantine_dir)
-        warehouse.append_rows(loadable(fitted), table_dir)
+        unloadable(fitted).write.mode("append").parquet(f"{output_dir}/quarantine")
+        warehouse.append_rows(loadable(fitted), f"{output_dir}/readings")
+        if database_url:
+            warehouse.append_to_database(loadable(fitted), database_url, "readings")
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database_url: str | None = None,
+) -> DataFrame:
     """Load the record stream into the typed table `readings`, setting aside what doesn't fit."""
     output_dir = output_dir or new_folder(spark, "warehouse")
-    records = read_table(spark, data_dir, "stream_records")
-    load_records(records, f"{output_dir}/readings", f"{output_dir}/quarantine")
+    load_records(read_table(spark, data_dir, "stream_records"), output_dir, database_url)
     return warehouse.read_rows(spark, f"{output_dir}/readings")
 
 

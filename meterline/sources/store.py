@@ -6,7 +6,9 @@ rename as a streaming checkpoint. Nothing is overwritten or removed, and other t
 appended table as plain Parquet at `<root>/commit=*/table=<name>`.
 """
 
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +24,10 @@ from meterline.sources.tables import no_rows
 Schema = str | StructType
 Days = Collection[date | None]
 
+_FOLDER_NAMES = re.compile(r"commit=(\d+)/table=(\w+)(?:/day=([\w-]+))?$")
+# What Spark calls the partition of the rows whose day is null.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -34,20 +40,29 @@ class Draft:
         return write_table(rows, f"{self.folder}/table={table}", "day" if by_day else None)
 
 
-@dataclass(frozen=True)
 class Store:
-    """The commits under one folder. It takes one writer at a time."""
+    """The commits under one folder, numbered without gaps from 0 or 1, by one writer at a time."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self._days_written: dict[str, dict[int, set[date | None]]] = defaultdict(dict)
+        self._newest = -1
 
     def has(self, number: int) -> bool:
         """Whether a commit has been made."""
         return SharedPath(self.spark, self._folder(number)).exists()
 
-    def commits_of(self, table: str) -> list[int]:
-        """The numbers of the commits that have written a table, in order."""
-        return self._numbers(f"/table={table}")
+    def commits_of(self, table: str, days: Days | None = None) -> list[int]:
+        """The numbers of the commits that have written a table, or given days of it, in order."""
+        self._catch_up()
+        commits = self._days_written[table].items()
+        return sorted(n for n, written in commits if days is None or written.intersection(days))
+
+    def days_from(self, table: str, first: date) -> set[date]:
+        """The days from `first` on for which a table has rows."""
+        self._catch_up()
+        written = set().union(*self._days_written[table].values())
+        return {day for day in written if day is not None and day >= first}
 
     def holds(self, table: str) -> bool:
         """Whether any commit has written the table."""
@@ -57,7 +72,8 @@ class Store:
     def commit(self, number: int | None = None) -> Iterator[Draft]:
         """Write a commit, by default the next one. After an error it stays invisible."""
         if number is None:
-            number = max(self._numbers(""), default=-1) + 1
+            self._catch_up()
+            number = self._newest + 1
         draft = Draft(f"{self.root}/_drafts/{uuid.uuid4().hex}")
         yield draft
         SharedPath(self.spark, draft.folder).rename(self._folder(number))
@@ -75,13 +91,15 @@ class Store:
     ) -> DataFrame:
         """A table in which each commit's rows replace earlier ones with the same keys."""
         changes = self.changes(table, schema, days)
-        return _newest(changes, keys) if len(self.commits_of(table)) > 1 else changes.drop("commit")
+        if len(self.commits_of(table, days)) > 1:
+            return _newest_per_key(changes, keys)
+        return changes.drop("commit")
 
     def changes(
         self, table: str, schema: Schema, days: Days | None = None, since: int = 0
     ) -> DataFrame:
         """Every row written to a table from commit `since` on, with the number of its `commit`."""
-        rows = self._read(table, [n for n in self.commits_of(table) if n >= since], schema)
+        rows = self._read(table, [n for n in self.commits_of(table, days) if n >= since], schema)
         if days is None:
             return rows
         wanted = F.col("day").isin([day for day in days if day is not None])
@@ -90,9 +108,21 @@ class Store:
     def _folder(self, number: int) -> str:
         return f"{self.root}/commit={number:010d}"
 
-    def _numbers(self, below: str) -> list[int]:
-        paths = SharedPath(self.spark, f"{self.root}/commit=*{below}").matches()
-        return [int(path.removesuffix(below).rpartition("=")[2]) for path in paths]
+    def _catch_up(self) -> None:
+        """Note what new commits hold. Commits never change, so a long run lists each only once."""
+        if self._newest < 0:
+            self._note(f"{self.root}/commit=*")
+        while self.has(self._newest + 1):
+            self._newest += 1
+            self._note(self._folder(self._newest))
+
+    def _note(self, commits: str) -> None:
+        for path in SharedPath(self.spark, f"{commits}/{{table=*,table=*/day=*}}").matches():
+            number, table, day = _FOLDER_NAMES.search(path).groups()
+            self._newest = max(self._newest, int(number))
+            written = self._days_written[table].setdefault(int(number), set())
+            if day:
+                written.add(None if day == _NULL_DAY else date.fromisoformat(day))
 
     def _read(self, table: str, numbers: list[int], schema: Schema) -> DataFrame:
         parts = [f"{self._folder(number)}/table={table}" for number in numbers]
@@ -125,7 +155,7 @@ class StateTable:
         if not changes:
             return whole.drop("commit")
         later = self.store.changes(f"{self.name}_changes", self.schema, since=since)
-        return _newest(whole.union(later), [self.key])
+        return _newest_per_key(whole.union(later), [self.key])
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Insert the rows with new keys and replace those with known ones."""
@@ -140,7 +170,7 @@ class StateTable:
         return since, sum(n > since for n in self.store.commits_of(f"{self.name}_changes"))
 
 
-def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _newest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     columns = changes.drop("commit").columns
     values = F.struct(*(name for name in columns if name not in keys))
     newest = changes.groupBy(*keys).agg(F.max_by(values, "commit").alias("newest"))

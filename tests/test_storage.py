@@ -41,6 +41,16 @@ def test_only_the_days_asked_for_are_read(store):
     assert tuples(store.appended("values", SCHEMA, [MONDAY, None]), "value") == [(1,), (2,), (3,)]
 
 
+def test_a_reader_follows_new_commits_and_skips_those_of_other_days(spark, store):
+    reader = Store(spark, store.root)
+    assert reader.commits_of("values", [TUESDAY]) == [1]
+    with store.commit() as draft:
+        draft.write("values", spark.createDataFrame([("c", 5, TUESDAY)], SCHEMA), by_day=True)
+    assert reader.commits_of("values", [TUESDAY]) == [1, 2]
+    assert reader.commits_of("values", [None]) == [0, 1]
+    assert reader.days_from("values", TUESDAY) == {TUESDAY}
+
+
 def test_a_state_table_writes_changes_and_now_and_then_all_rows(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     table, expected = StateTable(store, "state", "key string, value int", "key", max_changes=2), {}
@@ -100,7 +110,7 @@ def test_a_database_gets_the_declared_columns(spark, monkeypatch):
     calls = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *_, **named: calls.append(named))
     rows = frame(spark, "warehouse_readings", [stored("a", START, 1)])
-    warehouse.append_to_database(rows, "jdbc:made-up", "readings", {"numPartitions": "4"})
+    warehouse.append_to_database(rows, "jdbc:made-up", "readings", connections=4)
     (call,) = calls
     assert (call["mode"], call["properties"]["numPartitions"]) == ("append", "4")
     assert call["properties"]["createTableColumnTypes"].startswith(

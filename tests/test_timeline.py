@@ -34,12 +34,12 @@ def skewed_rows(session, times):
     return session.createDataFrame(pa.Table.from_pylist(rows))
 
 
-@pytest.mark.parametrize("times", TIMES)
-def test_sliced_windows_equal_plain_ones(strained, times):
-    rows, value = skewed_rows(strained, times), F.col("value")
+def assert_sliced_equals_plain(rows):
+    value = F.col("value")
     sliced = Timeline.of(rows, ["key"], ["time", "number"]).annotate(
         position=timeline.position(),
         total=timeline.total(F.col("number")),
+        grand_total=timeline.grand_total(F.col("number")),
         greatest=timeline.greatest_before(value),
         last=timeline.last_known(value),
         upcoming=timeline.next_known(value),
@@ -50,6 +50,7 @@ def test_sliced_windows_equal_plain_ones(strained, times):
     plain = {
         "position": F.count("*").over(window),
         "total": F.sum("number").over(window),
+        "grand_total": F.sum("number").over(Window.partitionBy("key")),
         "greatest": F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
         "last": F.last(value, True).over(window),
         "upcoming": F.first(value, True).over(window.rowsBetween(0, Window.unboundedFollowing)),
@@ -60,6 +61,11 @@ def test_sliced_windows_equal_plain_ones(strained, times):
     assert_same_table(sliced.rows.toArrow(), rows.withColumns(plain).toArrow())
 
 
+@pytest.mark.parametrize("times", TIMES)
+def test_sliced_windows_equal_plain_ones(strained, side_by_side, times):
+    side_by_side(lambda times: assert_sliced_equals_plain(skewed_rows(strained, times)))
+
+
 def test_rows_that_tie_share_their_total(strained):
     rows = skewed_rows(strained, "half at once")
     sliced = Timeline.of(rows, ["key"], ["time"]).annotate(rank=timeline.position())
