@@ -5,4 +5,5 @@ used AS (
   FROM measured WHERE reading BETWEEN 0 AND 1000
 ),
 hourly AS (SELECT device_id, hour, sum(reading)::BIGINT AS usage FROM used GROUP BY ALL),
-daily AS (SELECT device_id, day, sum(reading)::BIGINT AS usage, count(*) AS measurements FROM used GROUP BY ALL)
+daily AS (SELECT device_id, day, sum(reading)::BIGINT AS usage, count(*) AS measurements FROM used
+  GROUP BY ALL)

@@ -1,11 +1,13 @@
--- `bodies` with their `reason` or `partition_key` as `checked`, and the accepted ones with the typed
+-- `bodies` with their `reason` or `partition_key` as `checked`, and the accepted ones with the
+-- typed
 -- fields of their normalized record as `normalized`.
 {{json_documents}},
 checked AS (
   SELECT *,
     CASE WHEN doc IS NULL THEN 'malformed'
          WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
-         WHEN json_type(doc, '$.device_id') <> 'VARCHAR' OR (doc ->> '$.device_id') = '' THEN 'bad_key' END AS reason,
+         WHEN json_type(doc, '$.device_id') <> 'VARCHAR' OR (doc ->> '$.device_id') = ''
+           THEN 'bad_key' END AS reason,
     CASE WHEN reason IS NULL THEN coalesce(doc ->> '$.device_id', 'unknown') END AS partition_key
   FROM documents
 ),

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from meterline.operators.frames import join_null_safe
 from meterline.sources.folders import materialize
 
-# Keys with more rows than this setting are cut into slices.
+# A key is cut into slices if it has more rows than this setting and more than one in `MAX_SLICES`
+# of all rows. The latter bounds both the list of such keys and the list of cut points.
 SLICE_ROWS_SETTING = "spark.meterline.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
-# Bounds the list of cut points, and that of large keys: a key that misses it has under 0.01 percent
-# of the rows, which is no more than a slice.
 MAX_SLICES = 10_000
 
 _SLICE = "_slice"
@@ -212,6 +211,9 @@ def _find_large_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("size"))
     large = sizes.where(F.col("size") > slice_rows).orderBy(F.desc("size")).take(MAX_SLICES)
+    if large:
+        slice_rows = max(slice_rows, rows.count() / MAX_SLICES)
+        large = [key for key in large if key.size > slice_rows]
     if not large:
         return F.lit(False), 0
     needed = math.ceil(sum(key.size for key in large) / slice_rows)

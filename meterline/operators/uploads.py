@@ -95,7 +95,7 @@ def normalize(
 
 
 def record_json() -> Column:
-    """`normalized` as JSON text, nulls included."""
+    """`normalized` as JSON text, nulls included. Numbers of over 38 digits have become doubles."""
     record, timestamp = F.col("normalized"), F.col("normalized.timestamp")
     keep_nulls = {"ignoreNullFields": "false"}
     # A variant prints 5.0 as 5, and consumers would take a clock reading on the whole second for a

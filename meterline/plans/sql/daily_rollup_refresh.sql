@@ -5,6 +5,7 @@ rebuilt AS (
 )
 SELECT rebuilt.*, daily.usage AS previous_usage,
   CASE WHEN daily.usage IS NULL THEN 'inserted'
-       WHEN daily.usage = rebuilt.usage AND daily.measurements = rebuilt.measurements THEN 'unchanged'
+       WHEN daily.usage = rebuilt.usage AND daily.measurements = rebuilt.measurements
+         THEN 'unchanged'
        ELSE 'updated' END AS change
 FROM rebuilt LEFT JOIN daily USING (device_id, day)

@@ -1,2 +1,3 @@
 WITH {{normalized_uploads}}
-SELECT record_id, as_sent.anomaly AS sent_anomaly, normalized.anomaly FROM normalized JOIN as_sent USING (record_id)
+SELECT record_id, as_sent.anomaly AS sent_anomaly, normalized.anomaly
+FROM normalized JOIN as_sent USING (record_id)

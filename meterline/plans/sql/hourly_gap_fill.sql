@@ -1,7 +1,8 @@
 WITH {{measurements}},
 {{registry_entries}},
 pairs AS (
-  SELECT device_id, hour, usage, date_diff('hour', hour, lead(hour) OVER series) AS distance, lead(usage) OVER series AS next_usage
+  SELECT device_id, hour, usage, date_diff('hour', hour, lead(hour) OVER series) AS distance,
+         lead(usage) OVER series AS next_usage
   FROM hourly JOIN latest USING (device_id) WHERE period_s BETWEEN 1 AND 3600
   WINDOW series AS (PARTITION BY device_id ORDER BY hour)
 )

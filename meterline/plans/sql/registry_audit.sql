@@ -1,7 +1,8 @@
 WITH {{registry_entries}},
 counted AS (SELECT device_id, count(*) AS readings FROM warehouse_readings GROUP BY ALL),
 voted AS (
-  SELECT device_id, device_type AS reported_type FROM warehouse_readings WHERE device_type <> 'unknown'
+  SELECT device_id, device_type AS reported_type FROM warehouse_readings
+  WHERE device_type <> 'unknown'
   GROUP BY device_id, device_type
   QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY count(*) DESC, device_type) = 1
 )

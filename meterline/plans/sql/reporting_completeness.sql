@@ -7,7 +7,8 @@ slots AS (
 ),
 days AS (
   SELECT device_id, ceil(86400 / period_s)::BIGINT AS planned,
-         unnest(generate_series(min(day)::TIMESTAMP, max(day)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day
+         unnest(generate_series(min(day)::TIMESTAMP, max(day)::TIMESTAMP,
+           INTERVAL 1 DAY))::DATE AS day
   FROM slots GROUP BY device_id, period_s
 )
 SELECT device_id, day, planned, count(slot) AS filled, count(slot) / planned AS completeness

@@ -1,6 +1,7 @@
 WITH {{measurements}},
 local AS (
-  SELECT device_id, reading * factor AS kwh, timezone('Europe/Dublin', timezone('UTC', event_time)) AS wall_clock
+  SELECT device_id, reading * factor AS kwh,
+         timezone('Europe/Dublin', timezone('UTC', event_time)) AS wall_clock
   FROM used JOIN unit_limits USING (unit) WHERE base_unit = 'kWh'
 )
 SELECT device_id, wall_clock::DATE AS local_day,

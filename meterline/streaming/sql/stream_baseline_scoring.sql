@@ -1,7 +1,8 @@
 WITH {{decoded_records}},
 {{measurements}},
 baselines AS (
-  SELECT device_id AS partition_key, middle AS median, greatest(median(abs(reading - middle)), 1) AS spread
+  SELECT device_id AS partition_key, middle AS median,
+         greatest(median(abs(reading - middle)), 1) AS spread
   FROM (SELECT *, median(reading) OVER (PARTITION BY device_id) AS middle FROM used)
   GROUP BY device_id, middle HAVING count(*) >= 48
 )
