@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from meterline.functions import json_values
 from meterline.rules import DEFAULT_RULES, Rules
 
+_SPACE = r"\p{IsWhite_Space}"
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
-_NUMBER_TEXT = rf"(?i)\A\s*[+-]?(?:{_DECIMAL}|inf|infinity)\s*\z"
-_NAN_TEXT = r"(?i)\A\s*[+-]?nan\s*\z"
+_NUMBER_TEXT = rf"(?i)\A{_SPACE}*[+-]?(?:{_DECIMAL}|inf|infinity){_SPACE}*\z"
+_NAN_TEXT = rf"(?i)\A{_SPACE}*[+-]?nan{_SPACE}*\z"
 
 
 def spelled_number(text: Column) -> Column:
-    """The number that ASCII text spells by the rules of Python's `float`, else null.
+    """The number that text spells in ASCII digits by the rules of Python's `float`, else null.
 
     A plain cast would not do: it takes "12d" and "0x1p3" and refuses "1_000" and "+nan".
     """
-    bare = F.regexp_replace(text, r"[\s_]", "")
+    bare = F.regexp_replace(text, f"[{_SPACE}_]", "")
     return F.when(text.rlike(_NUMBER_TEXT), bare.try_cast("double")).when(
         text.rlike(_NAN_TEXT), float("nan")
     )

@@ -53,7 +53,6 @@ def look_up(
     """Join rows that may crowd on one key with an aggregate by that key.
 
     Adaptive execution cannot split a skewed partition if the join sits right on an aggregation.
-    Once the summary is stored, it is broadcast if it is small, and the join can be split if it is
-    not.
+    A stored summary is broadcast if it is small, and lets the join be split if it is not.
     """
     return rows.join(materialize(summary), key, how)

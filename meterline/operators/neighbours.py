@@ -23,6 +23,8 @@ BLOCK_ROWS = 2048
 BLOCKS_PER_TASK = 256
 HYPERPLANES = 256
 SAMPLE_ROWS = 1000
+# Candidates are picked by dot products, which can't order distances that differ by less than this.
+RESOLUTION = 1e-7
 
 
 def nearest_neighbours(
@@ -54,7 +56,8 @@ def _search_until(
     sample = vectors.orderBy(F.xxhash64("id")).take(SAMPLE_ROWS)
     sample_vectors = np.array([row.vector for row in sample])
     radii = materialize(_true_radii(vectors, [row.id for row in sample], sample_vectors, k))
-    hits = F.size(F.filter("found", lambda found: found["distance"] <= F.col("radius")))
+    reach = F.col("radius") + RESOLUTION
+    hits = F.size(F.filter("found", lambda found: found["distance"] <= reach))
     random = np.random.default_rng(0)
     best = None
     while best is None or best.join(radii, "id").agg(F.avg(hits)).first()[0] < recall * k:
@@ -73,15 +76,21 @@ def _keep_nearest(findings: DataFrame, k: int) -> DataFrame:
 
 
 def _with_sides(vectors: DataFrame, sample: np.ndarray, random: np.random.Generator) -> DataFrame:
-    """Add one bit per hyperplane. They pass through sample vectors, so dense regions get most."""
+    """Add one bit per hyperplane. They pass through sample vectors, so dense regions get most.
+
+    The bits are followed by the height over the last plane, which orders vectors that none parts.
+    """
     anchors = random.choice(sample, HYPERPLANES)
     normals = random.standard_normal(anchors.shape)
     offsets = (anchors * normals).sum(axis=1)
 
     @F.pandas_udf("binary")
     def sides(batch: pd.Series) -> pd.Series:
-        bits = np.packbits(np.stack(batch) @ normals.T > offsets, axis=1)
-        return pd.Series([row.tobytes() for row in bits])
+        heights = np.stack(batch) @ normals.T - offsets
+        # Positive big-endian doubles sort as their bytes do.
+        last_height = (np.arctan(heights[:, -1:]) + 2).astype(">f8").view(np.uint8)
+        codes = np.hstack([np.packbits(heights > 0, axis=1), last_height])
+        return pd.Series([code.tobytes() for code in codes])
 
     return vectors.withColumn("sides", sides("vector"))
 

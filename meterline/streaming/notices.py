@@ -99,8 +99,7 @@ def pick_notified(
 
     Each choice depends on the one before, so it takes a walk through the alerts in order. A pass
     walks through at most `per_pass` of each key. Keys that have more go on in another pass, from
-    the first alert after their newest cooldown, so a flood of suppressed alerts is skipped by a
-    filter.
+    the first alert after their newest cooldown, so a filter skips any flood of suppressed alerts.
     """
 
     def has_cooled(since: Column, time: Column) -> Column:

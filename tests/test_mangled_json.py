@@ -66,6 +66,19 @@ def is_anomalous(reading):
         return True
 
 
+def is_unchanged(sent, published):
+    """A fraction may lose its trailing zeros, and one beyond a double's range is spelled out."""
+    if isinstance(sent, dict):
+        return sent.keys() == published.keys() and all(
+            is_unchanged(value, published[key]) for key, value in sent.items()
+        )
+    if isinstance(sent, list):
+        return all(is_unchanged(*pair) for pair in zip(sent, published, strict=True))
+    if isinstance(sent, float):
+        return float(published) == sent and isinstance(published, str) == math.isinf(sent)
+    return published == sent and type(published) is type(sent)
+
+
 def test_uploads(spark, parsed):
     uploads = frame(spark, "meter_uploads", [upload(*numbered) for numbered in enumerate(parsed)])
     rows = triage(validate(uploads)).toArrow().sort_by("record_id").to_pylist()
@@ -78,7 +91,7 @@ def test_uploads(spark, parsed):
             published = json.loads(row["data"])
             assert published["anomaly"] == is_anomalous(body.get("reading")), text
             for name in body.keys() & {"reading", "unit", "battery", "status", "timestamp"}:
-                assert published[name] == body[name] or "inf" in repr(body[name]), text
+                assert is_unchanged(body[name], published[name]), text
 
 
 def test_records(spark, parsed):
