@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins. The number of passes grows with the logarithm of the depth.
 
-Every pass is written to the shared folder, and none holds more than one row per node or edge, so a
-deep or wide tree never turns into its pairs of ancestors and descendants.
+Every pass is written to the shared folder in place of the one before. None holds more than one row
+per node or edge, so a deep or wide tree never turns into its pairs of ancestors and descendants.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.frames import look_up
-from meterline.sources.folders import materialize
+from meterline.sources.folders import materialize, scratch_scope, supersede
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
                 (F.col("weight") + F.col("beyond.weight")).alias("weight"),
             )
         )
-        paths, open_before = materialize(paths.where(~is_open).union(extended)), still_open
+        paths = supersede(paths, paths.where(~is_open).union(extended))
+        open_before = still_open
     state = F.when(is_open, "loop").when(F.col("top").isNull(), "orphaned").otherwise("connected")
     found = F.when(~is_open, F.struct(F.col("top").alias("root"), "hops", "weight"))
     traced = paths.select("node", state.alias("state"), found.alias("found"))
@@ -68,7 +69,7 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     )
     receivers_before = None
     while True:
-        state = materialize(_double_reach(state, values))
+        state = supersede(state, _double_reach(state, values))
         receiving = state.where("received")
         receivers, renamed = receiving.agg(F.count("*"), F.count_if("renamed")).first()
         if receivers == 0 or (receivers == receivers_before and renamed == 0):
@@ -121,7 +122,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        with scratch_scope() as scratch:
+            links = scratch.keep(supersede(links, _small_star(_large_star(links))))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

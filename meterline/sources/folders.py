@@ -3,15 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
-
 
 class SharedPath:
     """A path on a file system that Spark can reach, such as HDFS or a mounted volume."""
@@ -54,6 +55,32 @@ class _ScratchFolder(SharedPath):
         self._files.cancelDeleteOnExit(self._path)
 
 
+class Scratch:
+    """The tables that were materialized within one `scratch_scope`."""
+
+    def __init__(self, outer: "Scratch | None") -> None:
+        self.outer = outer
+        self.folders: list[_ScratchFolder] = []
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a result of `materialize` outlive this scope."""
+        self.folders.remove(_folder_of[table])
+        if self.outer:
+            self.outer.folders.append(_folder_of[table])
+        return table
+
+
+_scope: ContextVar[Scratch | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, _ScratchFolder] = WeakKeyDictionary()
+_local_folder_lock = Lock()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """What a local session uses in place of a shared folder. It goes when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="meterline-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -62,8 +89,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterline-"))
-    return context.getCheckpointDir()
+    with _local_folder_lock:
+        return f"file:{_local_folder().name}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -93,16 +120,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = _ScratchFolder(rows.sparkSession)
     if scope := _scope.get():
-        scope.callback(folder.remove)
-    return write_table(rows, f"{folder.path}/rows")
+        scope.folders.append(folder)
+    table = write_table(rows, f"{folder.path}/rows")
+    _folder_of[table] = folder
+    return table
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of an iteration, and free the materialized `table` of the last."""
+    following = materialize(rows)
+    release(table)
+    return following
+
+
+def release(table: DataFrame) -> None:
+    """Free a result of `materialize` that nothing will read again."""
+    _folder_of[table].remove()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scratch]:
     """Free what `materialize` writes within the block as soon as the block ends."""
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+    scope = Scratch(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for folder in scope.folders:
+            folder.remove()
 
 
 @contextmanager
