@@ -2,11 +2,13 @@
 
 Fingerprints are shuffled as packed arrays, one per chunk of text and bucket. Equal ones are folded
 before the shuffle and again as a bucket streams in, so a passage that is in a third of all
-documents neither floods a bucket nor fills a task's memory.
+documents neither floods a bucket nor fills a task's memory. The windows of a passage lie in many
+buckets, which all find the same link, so links stay packed too until their repeats are gone.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -43,7 +45,14 @@ def find_witnesses(texts: DataFrame, width: int, segment_windows: int) -> DataFr
 
     schema = "bucket bigint, fingerprints binary, keys binary, segments binary, links binary"
     packed = map_batches(texts.select("key", "text"), deal, schema)
-    return store(map_groups(packed, ["bucket"], _link_bucket, _LINKS).distinct())
+
+    def link(rows: Iterator[dict]) -> Iterator[tuple[int, bytes]]:
+        for links in _link_bucket(rows):
+            numbers, [parts] = _deal(links[:, 0].view(np.uint64), [links], buckets)
+            yield from zip(numbers.tolist(), parts)
+
+    found = map_groups(packed, ["bucket"], link, "bucket bigint, links binary", buckets)
+    return store(map_groups(found, ["bucket"], _distinct_links, _LINKS))
 
 
 def _windows(chunk: pa.RecordBatch, width: int, segment_windows: int) -> list[np.ndarray]:
@@ -65,31 +74,56 @@ def _fold(windows: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     least = starts_run(windows[0][shared])
     witnesses = shared[np.flatnonzero(least)[np.cumsum(least) - 1] + least]
     ends = [values[side] for side in (shared, witnesses) for values in windows[1:]]
-    links = pd.DataFrame(np.column_stack(ends)).drop_duplicates().to_numpy()
+    links = _distinct(np.column_stack(ends))
     kept = np.ones(len(order), bool)
     kept[shared[~least]] = False
     return [values[kept] for values in windows], links
 
 
-def _pack(windows: Sequence[np.ndarray], links: np.ndarray, buckets: int) -> Columns:
-    """One row per bucket. The links that the chunk has settled by itself ride along."""
-    bucket = (windows[0] % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+def _distinct(links: np.ndarray) -> np.ndarray:
+    return links[~pd.DataFrame(links).duplicated().to_numpy()]
+
+
+def _deal(
+    hashes: np.ndarray, arrays: Sequence[np.ndarray], buckets: int
+) -> tuple[np.ndarray, list[list[bytes]]]:
+    """The buckets that the hashes fall into, and for each array its packed part of each."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     firsts = np.flatnonzero(starts_run(bucket[order]))
-    parts = {name: np.split(values[order], firsts[1:]) for name, values in zip(_PACKED, windows)}
-    parts["links"] = np.array_split(links, len(firsts))
-    packed = {name: [part.tobytes() for part in each] for name, each in parts.items()}
-    return {"bucket": bucket[order[firsts]].astype(np.int64), **packed}
+    parts = [[part.tobytes() for part in np.split(each[order], firsts)[1:]] for each in arrays]
+    return bucket[order[firsts]].astype(np.int64), parts
+
+
+def _pack(windows: Sequence[np.ndarray], links: np.ndarray, buckets: int) -> Columns:
+    """One row per bucket. The links that the chunk has settled by itself ride along."""
+    numbers, parts = _deal(windows[0], windows, buckets)
+    settled = [part.tobytes() for part in np.array_split(links, len(numbers))]
+    return {"bucket": numbers, **dict(zip(_PACKED, parts)), "links": settled}
+
+
+def _links_of(row: dict) -> np.ndarray:
+    return np.frombuffer(row["links"], np.int64).reshape(-1, 4)
+
+
+def _link_bucket(rows: Iterator[dict]) -> Iterator[np.ndarray]:
+    held, settled, unfolded = [], [], 0
+    for row in chain(rows, [None]):
+        if row:
+            held.append([np.frombuffer(row[name], kind) for name, kind in _PACKED.items()])
+            settled.append(_links_of(row))
+            unfolded += len(held[-1][0])
+        if not row or unfolded > _FOLD_AFTER:
+            held = [np.concatenate(parts) for parts in zip(*held)]
+            windows, links = _fold(held)
+            yield np.concatenate([links, *settled])
+            held, settled, unfolded = [windows], [], 0
 
 
-def _link_bucket(rows: Iterator[dict]) -> Iterator[list[int]]:
+def _distinct_links(rows: Iterator[dict]) -> list[list[int]]:
     held, unfolded = [], 0
     for row in rows:
-        yield from np.frombuffer(row["links"], np.int64).reshape(-1, 4).tolist()
-        held.append([np.frombuffer(row[name], kind) for name, kind in _PACKED.items()])
-        unfolded += len(held[-1][0])
-        if unfolded > _FOLD_AFTER:
-            windows, links = _fold([np.concatenate(parts) for parts in zip(*held)])
-            held, unfolded = [windows], 0
-            yield from links.tolist()
-    yield from _fold([np.concatenate(parts) for parts in zip(*held)])[1].tolist()
+        held.append(_links_of(row))
+        if (unfolded := unfolded + len(held[-1])) > _FOLD_AFTER:
+            held, unfolded = [_distinct(np.concatenate(held))], 0
+    return _distinct(np.concatenate(held)).tolist()
