@@ -25,6 +25,8 @@ _STEP_SETTINGS = {
     # Split a join's hot key even where an aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Python works on small chunks anyway, and a batch is held once on each side of its socket.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
