@@ -5,6 +5,8 @@ Retries and corrections give several candidates for one device and time; the las
 measurement. A usage measurement is one whose reading lies within the anomaly limits.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,20 +57,24 @@ def candidates(history: DataFrame) -> DataFrame:
     return with_instants(usable).where(clocks.is_plausible("event_time", "ingested_at"))
 
 
-def winning_versions(rows: DataFrame, *columns: str, **totals: Column) -> DataFrame:
+def winning_versions(
+    rows: DataFrame, *columns: str, within: Sequence[str] = (), **totals: Column
+) -> DataFrame:
     """Per device and event time: the winner's reading and `columns`, and `totals` of all versions.
 
     An aggregate, unlike a ranking window, folds copies before the shuffle. Columns that rank after
-    the last one asked for cannot change the answer, so they are not even read.
+    the last one asked for cannot change the answer, so they are not even read. Rows that differ in the
+    columns `within` don't compete.
     """
     kept = dict.fromkeys(("reading", *columns))
     ranking = PRECEDENCE[: 1 + max(PRECEDENCE.index(name) for name in kept)]
     # The time comes first because it settles nearly every comparison of the aggregate's sort.
-    grouped = rows.groupBy("event_time", "device_id").agg(
+    grouped = rows.groupBy("event_time", "device_id", *within).agg(
         F.max(F.struct(*ranking)).alias("winner"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    return grouped.select("device_id", "event_time", *(f"winner.{name}" for name in kept), *totals)
+    values = (f"winner.{name}" for name in kept)
+    return grouped.select("device_id", "event_time", *within, *values, *totals)
 
 
 def measurements(history: DataFrame, *columns: str) -> DataFrame:
@@ -81,14 +87,17 @@ def usage_measurements(history: DataFrame, *columns: str) -> DataFrame:
     return measurements(history, *columns).where(is_usage(F.col("reading")))
 
 
-def usage_by_hour(history: DataFrame) -> DataFrame:
+def usage_by_hour(history: DataFrame, combine: Callable[[str], Column] = F.sum) -> DataFrame:
     """Each device's `usage` per UTC `hour`; an hour without usage measurements has no row.
 
     However busy a device is, the calendar bounds its rows here, so windows by device are safe.
+    One shuffle by device and hour serves both the choice of versions and their sum, or whatever
+    else `combine` makes of the readings.
     """
-    hour = period_start("event_time", HOUR).alias("hour")
-    usage = F.sum("reading").alias("usage")
-    return usage_measurements(history).groupBy("device_id", hour).agg(usage)
+    timed = candidates(history).withColumn("hour", period_start("event_time", HOUR))
+    measured = winning_versions(timed.repartition("device_id", "hour"), within=["hour"])
+    usage = measured.where(is_usage(F.col("reading")))
+    return usage.groupBy("device_id", "hour").agg(combine("reading").alias("usage"))
 
 
 def usage_by_day(history: DataFrame) -> DataFrame:

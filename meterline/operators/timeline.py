@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from meterline.operators.frames import join_null_safe
 from meterline.sources.folders import materialize
 
-# A key is cut into slices if it has more rows than this setting and more than one in `MAX_SLICES`
-# of all rows. The latter bounds both the list of such keys and the list of cut points.
+# A key is cut into slices if it has more rows than this setting and more than one slice's share of
+# all rows. There are at most `MAX_SLICES` or two per shuffle partition, whichever is more, so an
+# uncut key is at most half a task's work and the lists of large keys and cut points stay bounded.
 SLICE_ROWS_SETTING = "spark.meterline.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 MAX_SLICES = 10_000
@@ -149,16 +150,24 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     has_large_keys: bool
+    is_annotated: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        expand: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> "Timeline":
         """Compute the rows once, find their large keys and slice these.
 
         Null is a key like any other. The `order` columns must be non-null numbers, booleans or
-        timestamps.
+        timestamps. `expand` may turn each row into a few of its key, which then aren't stored.
         """
         rows = materialize(rows)
         is_large, slices = _find_large_keys(rows, keys)
+        rows = expand(rows) if expand else rows
         if not slices:
             return cls(rows.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), False)
         return cls(_cut(rows, is_large, order, slices), tuple(keys), tuple(order), True)
@@ -173,6 +182,10 @@ class Timeline:
 
     def annotate(self, **columns: Running) -> "Timeline":
         """Add columns that depend on the rows before or after each row."""
+        if self.is_annotated:
+            # Sliced rows are read twice below, which would repeat the earlier windows.
+            stored = replace(self, sliced=materialize(self.sliced), is_annotated=False)
+            return stored.annotate(**columns)
         window = Window.partitionBy(*self.keys, _SLICE)
         values = {name: each.within_slice(window, self.order) for name, each in columns.items()}
         annotated = self.sliced.withColumns(values)
@@ -184,7 +197,7 @@ class Timeline:
             for name, running in columns.items()
         }
         joined = join_null_safe(annotated, carried, (*self.keys, _SLICE), "left")
-        return replace(self, sliced=joined.withColumns(whole).drop("_carried"))
+        return replace(self, sliced=joined.withColumns(whole).drop("_carried"), is_annotated=True)
 
     def _from_other_slices(self, columns: dict[str, Running]) -> DataFrame:
         """For each slice of a large key, what the key's other slices add up to."""
@@ -208,16 +221,17 @@ def _find_large_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]
     """
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    most = max(MAX_SLICES, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > slice_rows).orderBy(F.desc("size")).take(MAX_SLICES)
+    large = sizes.where(F.col("size") > slice_rows).orderBy(F.desc("size")).take(most)
     if large:
-        slice_rows = max(slice_rows, rows.count() / MAX_SLICES)
+        slice_rows = max(slice_rows, rows.count() / most)
         large = [key for key in large if key.size > slice_rows]
     if not large:
         return F.lit(False), 0
     needed = math.ceil(sum(key.size for key in large) / slice_rows)
-    slices = min(max(needed, 4 * spark.sparkContext.defaultParallelism), MAX_SLICES)
+    slices = min(max(needed, 4 * spark.sparkContext.defaultParallelism), most)
     return key_hash.isin([key.key_hash for key in large]), slices
 
 

@@ -95,12 +95,15 @@ def with_trailing_sums(usage: DataFrame, span: timedelta) -> DataFrame:
     """
     reading, leaves = F.col("reading"), F.col("leaves")
     sign = F.when(leaves, -1).otherwise(1)
-    moves = usage.withColumn("leaves", F.explode(F.lit([False, True]))).withColumn(
-        "event_time", F.when(leaves, shifted("event_time", span)).otherwise(F.col("event_time"))
-    )
+    time = F.when(leaves, shifted("event_time", span)).otherwise(F.col("event_time"))
+
+    def moves(rows: DataFrame) -> DataFrame:
+        doubled = rows.withColumn("leaves", F.explode(F.lit([False, True])))
+        return doubled.withColumn("event_time", time)
+
     terms = {"count": F.lit(1), "sum": reading, "squares": reading * reading}
     return (
-        Timeline.of(moves, ["device_id"], ["event_time", "leaves"])
+        Timeline.of(usage, ["device_id"], ["event_time", "leaves"], expand=moves)
         .annotate(**{name: total(sign * term) for name, term in terms.items()})
         .rows.where(~leaves)
         .withColumns({name: F.col(name) - term for name, term in terms.items()})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.jobs import find_jobs
-from meterline.operators.measurements import read_history, usage_by_day
+from meterline.operators.measurements import read_history, usage_by_day, usage_by_hour
 from meterline.operators.records import alerts
 from meterline.operators.uploads import published_records, triage, validate
 from meterline.operators.warehouse_rows import warehouse_rows
@@ -55,3 +55,9 @@ def test_measurements_read_only_what_they_need_and_fold_before_the_shuffle(spark
 @pytest.mark.parametrize("job", [usage.top_consumers, estimates.review_sample])
 def test_rankings_are_limited_before_the_shuffle(spark, small_dir, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(spark, small_dir), "simple"))
+
+
+def test_hourly_usage_takes_one_shuffle_that_splits_a_busy_device(spark, small_dir):
+    plan = plan_of(usage_by_hour(read_history(spark, small_dir)), "simple")
+    assert len(re.findall("Exchange", plan)) == 1
+    assert re.search(r"hashpartitioning\(device_id#\d+, hour#", plan)
