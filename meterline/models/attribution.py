@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from meterline.functions.clocks import is_plausible
 from meterline.functions.readings import is_battery_level
 from meterline.functions.times import (
-    DAY,
     MINUTE,
     SECOND,
     floor_div,
@@ -30,8 +29,8 @@ from meterline.sources.folders import materialize
 # What a reading still says about its sender.
 TRAITS = ("location", "battery", "unit", "device_type")
 
-# A meter's beat is trusted for this long around one of its measurements.
-BEAT_HOLDS_FOR = DAY
+# A gap's beats are listed this many at a time, so that no row grows with the gap.
+BEATS_AT_ONCE = 4096
 # Penalties are in seconds off the beat. A reading stays unknown if even its best match exceeds the
 # last.
 TRAIT_PENALTY = 1.5
@@ -39,21 +38,27 @@ NO_BEAT_PENALTY = 3.0
 MAX_PENALTY = 4.5
 
 
-def expected_reports(history: DataFrame, registry: DataFrame) -> DataFrame:
+def expected_reports(history: DataFrame, registry: DataFrame, orphans: DataFrame) -> DataFrame:
     """When known meters may have sent a reading that isn't stored under their id.
 
     Each row has the meter's traits, a `time`, its `period_s` and whether it is `on_beat`. A chatty
     meter has one row off the beat for each period in which it talks. Where the registry plans no
-    period, the meter's own spacing stands in, to the nearest minute.
+    period, the meter's own spacing stands in, to the nearest minute. A beat holds through a whole
+    gap, and before a meter's first and after its last measurement as far as there are `orphans`.
     """
+    times = F.unix_micros("time")
+    earliest, latest = map(F.lit, orphans.agg(F.min(times), F.max(times)).first())
     since_last = micros_between("before.event_time", "event_time")
     until_next = micros_between("event_time", "after.event_time")
     planned = F.col("entry.period_s").cast("bigint") * micros(SECOND)
     minutes_apart = F.rint(F.least(since_last, until_next) / micros(MINUTE)).cast("bigint")
     period, now, on_beat = F.col("period"), F.unix_micros("event_time"), F.col("beat") != 0
-    reach = floor_div(F.lit(micros(BEAT_HOLDS_FOR)), period)
-    first_beat = F.when(F.col("before").isNull(), -reach).otherwise(0)
-    last_beat = F.least(F.rint(until_next / period).cast("bigint") - 1, reach)
+    beats_before = F.when(F.col("before").isNull(), floor_div(earliest - now, period))
+    beats_after = F.coalesce(
+        F.rint(until_next / period).cast("bigint") - 1, floor_div(latest - now, period) + 1
+    )
+    first_beat, last_beat = F.least(beats_before, F.lit(0)), F.greatest(beats_after, F.lit(0))
+    some_beats = F.sequence("beat", F.least(F.col("beat") + BEATS_AT_ONCE - 1, last_beat))
     is_chatty = since_last + until_next < 1.5 * period
     time = F.when(on_beat, now + F.col("beat") * period).otherwise(now - F.pmod(now, period))
     return (
@@ -62,7 +67,8 @@ def expected_reports(history: DataFrame, registry: DataFrame) -> DataFrame:
         .rows.withColumn("observed", minutes_apart * micros(MINUTE))
         .withColumn("period", F.when(planned > 0, planned).otherwise(F.col("observed")))
         .where(period > 0)
-        .withColumn("beat", F.explode(F.sequence(first_beat, F.greatest(last_beat, F.lit(0)))))
+        .withColumn("beat", F.explode(F.sequence(first_beat, last_beat, F.lit(BEATS_AT_ONCE))))
+        .withColumn("beat", F.explode(some_beats))
         .where(on_beat | is_chatty)
         .withColumn("battery", F.when(on_beat, F.col("battery")))
         .select(
@@ -79,15 +85,18 @@ def expected_reports(history: DataFrame, registry: DataFrame) -> DataFrame:
 def best_matches(orphans: DataFrame, expected: DataFrame) -> DataFrame:
     """Per distinct `time` and traits of the orphans: the best expected report that is good enough.
 
-    An orphan looks at the reports just before and after it in three lanes of its site: all holes,
-    the holes with about its battery level, and the chatty meters. So it has six candidates however
-    large the site is.
+    An orphan looks at the reports just before and after it in lanes of its site: all holes, the
+    holes with about its battery level and the chatty meters, each both as a whole and narrowed to
+    its unit and type. So its candidates are few however large the site is, and a nearer report of
+    another kind of meter hides none of its own kind.
     """
     battery = F.when(is_battery_level(F.col("battery")), F.col("battery").cast("int"))
     all_holes, chatter = F.lit(-2), F.lit(-3)
 
     def in_lanes(rows: DataFrame, lanes: Column) -> DataFrame:
-        return rows.withColumn("lane", F.explode(F.array_compact(lanes)))
+        widths = F.array(F.xxhash64("lane"), F.xxhash64("lane", "unit", "device_type"))
+        laned = rows.withColumn("lane", F.explode(F.array_compact(lanes)))
+        return laned.withColumn("lane", F.explode(F.array_distinct(widths)))
 
     hole_lanes = F.array(all_holes, battery - 1, battery, battery + 1)
     offered_in = F.when(F.col("on_beat"), hole_lanes).otherwise(F.array(chatter))
@@ -142,7 +151,8 @@ def attribute_unknown(history: DataFrame, registry: DataFrame) -> DataFrame:
     believed = F.when(is_plausible("event_time", "ingested_at"), F.col("event_time"))
     unknown = with_instants(history.where(F.col("device_id") == UNKNOWN)).drop("device_id")
     orphans = materialize(unknown.withColumn("time", F.coalesce(believed, "ingested_at")))
-    matches = best_matches(orphans.dropna(subset=["time"]), expected_reports(history, registry))
+    timed = orphans.dropna(subset=["time"])
+    matches = best_matches(timed, expected_reports(history, registry, timed))
     attributed = join_null_safe(orphans, matches, ["time", *TRAITS], "left")
     return attributed.select(*history.columns, "basis", "penalty")
 

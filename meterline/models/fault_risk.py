@@ -1,6 +1,6 @@
 """Learn from past field visits which meters are leaking, stuck or tampered with.
 
-A visit is described by how its meter's last days differ from the days before: tampering lowers the
+A visit is described by how its meter's last days differ from all days before: tampering lowers the
 level, a leak raises the floor and ends idle hours, and a stuck meter loses its spread. Only rows
 ingested in whole hours before the visit are used, as they were then, without later corrections.
 """
@@ -20,16 +20,17 @@ from meterline.sources.folders import materialize, new_folder
 from meterline.sources.tables import read_table
 
 FEATURES = ("level_drop", "floor_rise", "idle_loss", "spread_loss", "was_flat", "has_readings")
-LOOKBACK_HOURS = 14 * 24
 RECENT_DAYS = 3
+# This many days are counted back from the hour of the visit, and all older ones by the calendar.
+ALIGNED_DAYS = RECENT_DAYS + 1
 
 
 def _days_before_visits(visits: DataFrame, history: DataFrame) -> DataFrame:
-    """Statistics of a meter's readings for each 24 hours, counted back from each `visit_hour`."""
+    """Statistics of a meter's readings for every day of its history before each `visit_hour`."""
     level, hour, visit_hour = F.log1p("reading"), F.col("hour"), F.col("visit_hour")
     usage = history.where(has_known_device() & is_usage(F.col("reading")))
     visited = look_up(usage, visits.select("device_id").distinct(), "device_id")
-    hours = (
+    hours = materialize(
         evaluate_once(visited, hour=period_number(ingest_instant(F.col("ingest_time")), HOUR))
         .groupBy("device_id", "hour")
         .agg(
@@ -39,23 +40,32 @@ def _days_before_visits(visits: DataFrame, history: DataFrame) -> DataFrame:
             F.min(level).alias("floor"),
             F.max(level).alias("ceiling"),
         )
-        .withColumn("stretch", floor_div(hour, LOOKBACK_HOURS))
+        .withColumn("day", floor_div(hour, 24))
     )
-    # Joining on stretches as long as the lookback keeps a visit from meeting years of hours.
-    stretch = floor_div(visit_hour, LOOKBACK_HOURS)
-    reaching = visits.withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
-    return (
-        hours.join(reaching, ["device_id", "stretch"])
-        .where((visit_hour - hour).between(1, LOOKBACK_HOURS))
+    statistics = (
+        F.sum("rows").alias("rows"),
+        (F.sum("levels") / F.sum("rows")).alias("level"),
+        (F.sum("idle") / F.sum("rows")).alias("idle"),
+        F.percentile("floor", 0.1).alias("floor"),
+        (F.percentile("ceiling", 0.85) - F.percentile("floor", 0.1)).alias("spread"),
+    )
+    # A visit meets only its last few days hour by hour. Older days are summed up once for all.
+    visit_day = floor_div(visit_hour, 24)
+    near_days = visits.withColumn("day", F.explode(F.sequence(visit_day - ALIGNED_DAYS, visit_day)))
+    near = (
+        hours.join(near_days, ["device_id", "day"])
+        .where(hour < visit_hour)
         .groupBy("device_id", "visit_hour", floor_div(visit_hour - hour - 1, 24).alias("days_back"))
-        .agg(
-            F.sum("rows").alias("rows"),
-            (F.sum("levels") / F.sum("rows")).alias("level"),
-            (F.sum("idle") / F.sum("rows")).alias("idle"),
-            F.percentile("floor", 0.1).alias("floor"),
-            (F.percentile("ceiling", 0.85) - F.percentile("floor", 0.1)).alias("spread"),
-        )
+        .agg(*statistics)
+    )
+    older = (
+        hours.groupBy("device_id", "day")
+        .agg(*statistics)
+        .join(visits, "device_id")
+        .withColumn("days_back", visit_day - F.col("day"))
+        .where(F.col("days_back") > ALIGNED_DAYS)
     )
+    return near.union(older.select(*near.columns))
 
 
 def describe_inspections(inspections: DataFrame, history: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 A pass sorts the vectors by which side of some random hyperplanes they lie on, which puts similar
 ones close together (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002),
 and then searches blocks of consecutive rows. Blocks are cut by count, so no crowd of equal vectors
-can make one large. Passes with new hyperplanes are merged until a sample, searched exactly, shows
-that enough of the true neighbours have been found.
+can make one large. The pass ends by trying the neighbours of each vector's neighbours, which finds
+what fell into other blocks. Passes with new hyperplanes follow until a sample, searched exactly,
+shows that enough of the true neighbours have been found. Tables of all sizes go this way.
 
 The functions that run in tasks are nested, so executors don't need this package installed.
 """
@@ -17,10 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.sources.folders import materialize
+from meterline.functions.vectors import difference, length
+from meterline.sources.folders import materialize, supersede
 
-BLOCK_ROWS = 2048
-BLOCKS_PER_TASK = 256
+BLOCK_ROWS = 128
+BLOCKS_PER_TASK = 4096
+# This many times the wanted neighbours are kept between passes, as leads to nearer ones.
+LEADS = 3
 HYPERPLANES = 256
 SAMPLE_ROWS = 1000
 # Candidates are picked by dot products, which can't order distances that differ by less than this.
@@ -37,42 +41,64 @@ def nearest_neighbours(
     if not (0 < recall < 1 and 0 < k < block_rows):
         raise ValueError("recall must lie between 0 and 1, and k between 0 and block_rows")
     vectors = materialize(vectors.select("id", "vector"))
-    blocks = vectors.count() // block_rows
-    if blocks < 2:
-        best = _search_blocks(vectors.repartition(1).sortWithinPartitions("id"), k, block_rows)
-    else:
-        best = _search_until(recall, vectors, k, block_rows, blocks)
-    ranked = best.select("id", F.posexplode(F.array_sort("found")).alias("index", "neighbour"))
+    best = _search_until(recall, vectors, k, block_rows)
+    ranked = best.select("id", F.posexplode(F.slice("found", 1, k)).alias("index", "neighbour"))
     return ranked.select(
         "id", "neighbour.neighbour_id", (F.col("index") + 1).alias("rank"), "neighbour.distance"
     )
 
 
-def _search_until(
-    recall: float, vectors: DataFrame, k: int, block_rows: int, blocks: int
-) -> DataFrame:
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, blocks // 2), math.ceil(blocks / BLOCKS_PER_TASK))
+def _search_until(recall: float, vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
+    count, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    if count < 2:
+        return _search_blocks(vectors, k, block_rows)
+    k, blocks = min(k, count - 1), math.ceil(count / block_rows)
+    tasks = max(min(cores, blocks), math.ceil(blocks / BLOCKS_PER_TASK))
     sample = vectors.orderBy(F.xxhash64("id")).take(SAMPLE_ROWS)
     sample_vectors = np.array([row.vector for row in sample])
     radii = materialize(_true_radii(vectors, [row.id for row in sample], sample_vectors, k))
     reach = F.col("radius") + RESOLUTION
-    hits = F.size(F.filter("found", lambda found: found["distance"] <= reach))
-    random = np.random.default_rng(0)
-    best = None
-    while best is None or best.join(radii, "id").agg(F.avg(hits)).first()[0] < recall * k:
+    hits = F.sum(F.size(F.filter(F.slice("found", 1, k), lambda each: each["distance"] <= reach)))
+    random, best = np.random.default_rng(0), None
+    while True:
         coded = _with_sides(vectors, sample_vectors, random)
         ranges = coded.repartitionByRange(tasks, "sides", "id")
         in_order = ranges.sortWithinPartitions("sides", "id")
-        found = _search_blocks(in_order.drop("sides"), k, block_rows)
-        best = materialize(found if best is None else _keep_nearest(best.union(found), k))
-    return best
+        found = _search_blocks(in_order.drop("sides"), LEADS * k, block_rows)
+        if best is None:
+            best = materialize(found)
+        else:
+            best = supersede(best, _keep_nearest(best.union(found), LEADS * k))
+        best = supersede(best, _keep_nearest(best.union(_second_hops(best, vectors)), LEADS * k))
+        is_whole = best.where(F.size("found") >= k).count() == count
+        if is_whole and best.join(radii, "id").agg(hits).first()[0] >= recall * k * len(sample):
+            return best
+
+
+def _second_hops(best: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each id's list of its neighbours' neighbours."""
+    onward = best.select(F.col("id").alias("via"), F.col("found.neighbour_id").alias("beyond"))
+    hops = (
+        best.select("id", F.explode("found.neighbour_id").alias("via"))
+        .join(onward, "via")
+        .select("id", F.explode(F.array_remove("beyond", F.col("id"))).alias("neighbour_id"))
+        .distinct()
+        .join(vectors.toDF("neighbour_id", "other"), "neighbour_id")
+        .join(vectors, "id")
+    )
+    distance = length(difference(F.col("vector"), F.col("other"))).alias("distance")
+    return hops.groupBy("id").agg(F.collect_list(F.struct(distance, "neighbour_id")).alias("found"))
 
 
 def _keep_nearest(findings: DataFrame, k: int) -> DataFrame:
-    """Merge the two lists of each id."""
-    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list("found"))))
-    return findings.groupBy("id").agg(F.slice(merged, 1, k).alias("found"))
+    """Merge the two lists of each id. They may differ in the last digit of a distance."""
+    merged = F.sort_array(F.flatten(F.collect_list("found"))).alias("found")
+    ids = F.col("found.neighbour_id")
+    nearest = F.transform(
+        F.slice(F.array_distinct(ids), 1, k),
+        lambda each: F.element_at("found", F.array_position(ids, each).cast("int")),
+    )
+    return findings.groupBy("id").agg(merged).withColumn("found", nearest)
 
 
 def _with_sides(vectors: DataFrame, sample: np.ndarray, random: np.random.Generator) -> DataFrame:

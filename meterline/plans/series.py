@@ -10,8 +10,9 @@ from meterline.operators.registry import latest_entries, read_registry, timeline
 from meterline.operators.timeline import previous_row
 
 # A weight halves this often within one block. 2**500 leaves room in a double for any usage, and
-# what lies a whole block back weighs too little to reach a double's last digit.
+# beyond the carried blocks a weight is under 2**-1500, which as a double is zero.
 HALVINGS_PER_BLOCK = 500
+CARRIED_BLOCKS = 3
 
 
 def fill_gaps(hourly: DataFrame, max_missing: int = 6) -> DataFrame:
@@ -60,10 +61,13 @@ def smooth(hourly: DataFrame, half_life_hours: int = 12) -> DataFrame:
         }
     ).repartition("device_id")
     so_far = Window.partitionBy("device_id", "block").orderBy("hour")
-    block_before = Window.partitionBy("device_id").orderBy("block").rangeBetween(-1, -1)
+    by_block = Window.partitionBy("device_id").orderBy("block")
 
     def decayed_sum(value: Column) -> Column:
-        carried = F.zeroifnull(F.sum(value).over(block_before)) * 0.5**HALVINGS_PER_BLOCK
+        carried = F.lit(0.0)
+        for block in range(-CARRIED_BLOCKS, 0):
+            total = F.zeroifnull(F.sum(value).over(by_block.rangeBetween(block, block)))
+            carried = (carried + total) * 0.5**HALVINGS_PER_BLOCK
         return F.sum(value).over(so_far) + carried
 
     weight = F.col("weight")

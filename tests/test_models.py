@@ -58,10 +58,10 @@ def neighbour_recall(found, ids, points):
     return np.mean(found["distance"] <= np.sort(distances)[own, k] + 1e-12)
 
 
-def test_similar_meters_of_a_small_fleet_are_exact(spark, data_dir):
+def test_similar_meters_reach_their_recall(spark, data_dir):
     profiles = true_shapes(data_dir, "device_id")
     found = as_pandas(shapes.similar_meters(spark, data_dir).withColumnRenamed("device_id", "id"))
-    assert neighbour_recall(found, profiles.index, profiles.to_numpy()) == 1
+    assert neighbour_recall(found, profiles.index, profiles.to_numpy()) >= 0.95
 
 
 def test_neighbours_across_many_blocks_with_a_crowd_of_copies(spark):
