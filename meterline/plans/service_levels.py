@@ -1,9 +1,9 @@
 """How well the fleet delivers: its clocks, its share of planned reports and its relay delays."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.clocks import is_plausible
+from meterline.functions.clocks import ingest_instant, is_plausible
 from meterline.functions.times import (
     DAY,
     HOUR,
@@ -57,28 +57,38 @@ def clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_filled_slots(history: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per device and day from its first to its last: the planned slots, and those with a reading.
+    """Per registered device and day: the planned slots, and those with a reading.
 
+    A device is due from its first registry entry or the history's first ingest, whichever is later,
+    until the history's last ingest, and on any day outside that range back to or up to a reading.
     Each UTC day is cut into slots as long as the period in the device's latest registry entry.
     Extra readings in one slot don't make up for an empty one.
     """
     period = F.col("period_s").cast("bigint") * micros(SECOND)
     periods = latest_entries(registry, "period_s").where(period > 0)
     slot = floor_div(F.pmod(F.unix_micros("event_time"), F.lit(micros(DAY))), period)
-    active_days = (
+    active = (
         look_up(candidates(history), periods, "device_id")
-        .groupBy("device_id", "period_s", utc_day("event_time").alias("active_day"))
+        .groupBy("device_id", utc_day("event_time").alias("day"))
         .agg(F.count_distinct(slot).alias("slots"))
+        .groupBy("device_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "slots"))).alias("slots"))
     )
-    next_active = F.lead("active_day").over(Window.partitionBy("device_id").orderBy("active_day"))
-    filled = F.when(F.col("idle_days") == 0, F.col("slots")).otherwise(0)
+    ingested = utc_day(ingest_instant(F.col("ingest_time")))
+    opened, closed = map(F.lit, history.agg(F.min(ingested), F.max(ingested)).first())
+    due_from = F.greatest(utc_day(F.min("valid_from")), opened)
+    due = registry.groupBy("device_id").agg(F.when(due_from <= closed, due_from).alias("due_from"))
+    first = F.least("due_from", F.array_min(F.map_keys("slots")))
+    last = F.greatest(closed, F.array_max(F.map_keys("slots")))
+    filled = F.zeroifnull(F.try_element_at("slots", F.col("day")))
     planned = floor_div(micros(DAY) + period - 1, period)
     return (
-        active_days.withColumn("pause", F.zeroifnull(F.datediff(next_active, "active_day") - 1))
-        .withColumn("idle_days", F.explode(F.sequence(F.lit(0), "pause")))
+        periods.join(due, "device_id")
+        .join(active, "device_id", "left")
+        .withColumn("day", F.explode(F.sequence(first, last)))
         .select(
             "device_id",
-            F.date_add("active_day", "idle_days").alias("day"),
+            "day",
             planned.alias("planned"),
             filled.alias("filled"),
             (filled / planned).alias("completeness"),

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from meterline.functions.times import hour_of_day, utc_day, week_start
 from meterline.operators.frames import join_null_safe
-from meterline.operators.measurements import read_history, usage_by_day, usage_measurements
+from meterline.operators.measurements import (
+    measurements,
+    read_history,
+    usage_by_day,
+    usage_measurements,
+)
 from meterline.operators.registry import latest_entries, read_registry, with_entry_in_force
-from meterline.operators.timeline import Timeline, grand_total, total
+from meterline.operators.timeline import Timeline, grand_total, previous_row, total
+from meterline.rules import DEFAULT_RULES
 from meterline.sources.folders import materialize
 from meterline.sources.tables import read_table
 
@@ -134,15 +140,41 @@ def premises_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def split_by_tariff(history: DataFrame, unit_limits: DataFrame, zone: str) -> DataFrame:
+def electricity_used(history: DataFrame, registry: DataFrame, unit_limits: DataFrame) -> DataFrame:
+    """The kWh `amount` that each measurement stands for, if that is within its own unit's limits.
+
+    A register meter's is the rise since its total before, or all of a total that has fallen to a
+    reset. Where a unit has no limit of its own, the anomaly limit applies.
+    """
+    amount, earlier = F.col("amount"), F.col("before.amount")
+    units = unit_limits.where(F.col("base_unit") == "kWh")
+    converted = measurements(history, "unit").join(units, "unit").select(
+        "device_id",
+        "event_time",
+        (F.col("reading") * F.col("factor")).alias("amount"),
+        *(
+            (F.coalesce(name, F.lit(getattr(DEFAULT_RULES, name))) * F.col("factor")).alias(name)
+            for name in ("low_limit", "high_limit")
+        ),
+    )
+    rows = materialize(with_entry_in_force(converted, registry, "reading_mode"))
+    is_register = F.col("reading_mode").eqNullSafe("register")
+    rises = (
+        Timeline.of(rows.where(is_register & (amount >= 0)), ["device_id"], ["event_time"])
+        .annotate(before=previous_row("amount"))
+        .rows.withColumn("amount", F.when(amount < earlier, amount).otherwise(amount - earlier))
+    )
+    used = rows.where(~is_register).union(rises.select(*rows.columns))
+    return used.where(amount.between(F.col("low_limit"), F.col("high_limit")))
+
+
+def split_by_tariff(used: DataFrame, zone: str) -> DataFrame:
     """Electricity per device, local day and tariff band. A reading counts where it was taken."""
     wall_clock = F.from_utc_timestamp("event_time", zone)
     hour = hour_of_day("wall_clock")
     bands = (F.when(hour.between(start, end - 1), n) for n, (start, end) in TARIFF_BANDS.items())
     return (
-        in_base_units(usage_measurements(history, "unit"), unit_limits)
-        .where(F.col("base_unit") == "kWh")
-        .withColumn("wall_clock", wall_clock)
+        used.withColumn("wall_clock", wall_clock)
         .groupBy(
             "device_id",
             utc_day("wall_clock").alias("local_day"),
@@ -155,7 +187,8 @@ def split_by_tariff(history: DataFrame, unit_limits: DataFrame, zone: str) -> Da
 def time_of_use_usage(spark: SparkSession, data_dir: str, zone: str = TARIFF_ZONE) -> DataFrame:
     """Each meter's kWh per local day in the night, day and peak bands, as input for billing."""
     unit_limits = read_table(spark, data_dir, "unit_limits")
-    return split_by_tariff(read_history(spark, data_dir), unit_limits, zone)
+    history, registry = read_history(spark, data_dir), read_registry(spark, data_dir)
+    return split_by_tariff(electricity_used(history, registry, unit_limits), zone)
 
 
 def compare_weeks(daily: DataFrame, registry: DataFrame) -> DataFrame:
