@@ -28,6 +28,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def touch(self) -> None:
+        self._files.createNewFile(self._path)
+
     def matches(self) -> list[str]:
         """The existing paths that this one matches as a glob pattern, in order."""
         found = self._files.globStatus(self._path) or []

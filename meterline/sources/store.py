@@ -9,15 +9,16 @@ appended table as plain Parquet at `<root>/commit=*/table=<name>`.
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterline.functions.times import HOUR, micros, period_number
 from meterline.sources.folders import SharedPath, write_table
 from meterline.sources.tables import no_rows
 
@@ -78,6 +79,25 @@ class Store:
         yield draft
         SharedPath(self.spark, draft.folder).rename(self._folder(number))
 
+    def write_once(self, table: str, rows: DataFrame) -> DataFrame:
+        """The stored table, computed from `rows` only if no earlier run has written it."""
+        if not self.holds(table):
+            with self.commit() as draft:
+                draft.write(table, rows)
+        return self.latest(table, rows.schema)
+
+    def rebuild(self, inputs: DataFrame, write: Callable[[Draft], None]) -> None:
+        """Commit what `write` makes of `inputs`, unless the last rebuild had the very same rows."""
+        values = (part for name in inputs.columns for part in (name, F.isnull(name)))
+        hashes = F.sum(F.xxhash64(*values).cast("decimal(38,0)"))
+        count, checksum = inputs.agg(F.count("*"), hashes).first()
+        marker = f"_built_from_{count}_{checksum}"
+        self._catch_up()
+        if not SharedPath(self.spark, f"{self._folder(self._newest)}/{marker}").exists():
+            with self.commit() as draft:
+                write(draft)
+                SharedPath(self.spark, f"{draft.folder}/{marker}").touch()
+
     def latest(self, table: str, schema: Schema) -> DataFrame:
         """A table that each commit replaces as a whole."""
         return self._read(table, self.commits_of(table)[-1:], schema).drop("commit")
@@ -148,14 +168,20 @@ class StateTable:
     key: str
     max_changes: int = 20
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        since, changes = self._last_whole_and_changes()
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows; if asked, only those with the `keys_of` some other rows."""
+        versions = self.versions()
+        if keys_of is not None:
+            versions = versions.join(keys_of.select(self.key).distinct(), self.key, "left_semi")
+        _, changes = self._last_whole_and_changes()
+        current = _newest_per_key(versions, [self.key]) if changes else versions
+        return current.select(*StructType.fromDDL(self.schema).names)
+
+    def versions(self) -> DataFrame:
+        """The current rows among some that they have replaced, which takes no shuffle to read."""
+        since, _ = self._last_whole_and_changes()
         whole = self.store.changes(self.name, self.schema, since=since)
-        if not changes:
-            return whole.drop("commit")
-        later = self.store.changes(f"{self.name}_changes", self.schema, since=since)
-        return _newest_per_key(whole.union(later), [self.key])
+        return whole.union(self.store.changes(f"{self.name}_changes", self.schema, since=since))
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Insert the rows with new keys and replace those with known ones."""
@@ -180,3 +206,14 @@ def _newest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def days_of(rows: DataFrame) -> list[date | None]:
     """The distinct values of `day`, to prune a table with. The calendar bounds their number."""
     return [row.day for row in rows.select("day").distinct().collect()]
+
+
+def in_hours_of(rows: DataFrame, time: Column) -> Column:
+    """A filter for the hours of `time` that `rows` have, null included. The calendar bounds them."""
+    hour = period_number(time, HOUR)
+    hours = {row[0] for row in rows.select(hour).distinct().collect()}
+    known = sorted(hours - {None})
+    # The bound repeats the list in a form by which Parquet can skip files.
+    since = F.timestamp_micros(F.lit(min(known, default=0) * micros(HOUR)))
+    wanted = (time >= since) & hour.isin(known)
+    return wanted | time.isNull() if None in hours else wanted

@@ -28,14 +28,6 @@ BREACH_SCHEMA = (
 )
 
 
-def _stored_once(store: Store, table: str, learned: DataFrame) -> DataFrame:
-    """The stored table, computed from `learned` only if no earlier start has written it."""
-    if not store.holds(table):
-        with store.commit() as draft:
-            draft.write(table, learned)
-    return store.latest(table, learned.schema)
-
-
 def learn_baselines(history: DataFrame, min_measurements: int = 48) -> DataFrame:
     """Each device's exact `median` usage reading and the `spread` around it, at least 1.
 
@@ -81,7 +73,7 @@ def stream_baseline_scoring(
 ) -> DataFrame:
     """Score live readings against each meter's own history, which is learned at the first start."""
     store = Store(spark, output_dir or new_folder(spark, "baseline-scoring"))
-    baselines = _stored_once(store, "baselines", learn_baselines(read_history(spark, data_dir)))
+    baselines = store.write_once("baselines", learn_baselines(read_history(spark, data_dir)))
     records = stream_table(spark, data_dir, "stream_records")
     start_scoring(records, baselines, store.root, every=every).awaitTermination()
     return spark.read.schema(OUTLIER_SCHEMA).parquet(f"{store.root}/outliers")
@@ -96,19 +88,19 @@ def start_limit_checks(
 ) -> StreamingQuery:
     """Append the readings above their meter's `high_limit` for that hour of day to `breaches`.
 
-    A record without a plausible event time goes by its arrival. Meters without limits of their own
-    keep the fixed alert threshold.
+    A record without a plausible event time goes by its arrival. The fixed alert threshold holds
+    wherever a meter has no lower limit of its own.
     """
     is_believed = is_plausible("event_time", "arrival_time")
     time = F.when(is_believed, F.col("event_time")).otherwise(F.col("arrival_time"))
-    limit = F.coalesce("high_limit", F.lit(rules.alert_threshold))
+    limit = F.least("high_limit", F.lit(rules.alert_threshold))
     keyed_limits = limits.withColumnRenamed("device_id", "partition_key")
     breaches = (
         decode(records, ["reading", "event_time"])
         .withColumn("hour_of_day", hour_of_day(time))
         .join(keyed_limits, ["partition_key", "hour_of_day"], "left")
         .where(F.col("reading") > limit)
-        .withColumns({"learned": F.col("high_limit").isNotNull(), "high_limit": limit})
+        .withColumns({"learned": F.col("high_limit").eqNullSafe(limit), "high_limit": limit})
         .select("sequence_no", "partition_key", "reading", "high_limit", "learned")
     )
     return start_appending(breaches, output_dir, "breaches", every)
@@ -121,10 +113,13 @@ def stream_learned_alerts(
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> DataFrame:
-    """Alert on limits learned per meter and hour of day, in place of the one fixed threshold."""
+    """Alert on limits learned per meter and hour of day, ahead of the one fixed threshold.
+
+    Single readings are judged, so the limits are learned from each hour's highest single reading.
+    """
     store = Store(spark, output_dir or new_folder(spark, "learned-alerts"))
-    models = fit_usage_models(usage_by_hour(read_history(spark, data_dir)))
-    limits = _stored_once(store, "limits", hourly_limits(models))
+    models = fit_usage_models(usage_by_hour(read_history(spark, data_dir), combine=F.max))
+    limits = store.write_once("limits", hourly_limits(models))
     records = stream_table(spark, data_dir, "stream_records")
     start_limit_checks(records, limits, store.root, rules, every).awaitTermination()
     return spark.read.schema(BREACH_SCHEMA).parquet(f"{store.root}/breaches")
