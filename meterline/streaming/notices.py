@@ -1,7 +1,7 @@
 """What operators are told about each device: alert sessions, notifications, silences and tickets.
 
-Each job is one function from new events and old state to emitted rows and changed state, run by
-`start_per_device`. All of them go by arrival time; the wall clock plays no role.
+Each job is one function from new events and old state to emitted rows and changed state, run as
+a `DeviceJob`. All of them go by arrival time; the wall clock plays no role.
 """
 
 from datetime import timedelta
@@ -11,18 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.readings import is_battery_level
-from meterline.functions.times import HOUR, MINUTE, micros, micros_between, shifted
+from meterline.functions.times import HOUR, MINUTE, micros, micros_between, period_number, shifted
 from meterline.operators.records import alerts, decode
 from meterline.operators.sequences import activity_spans, sessions, silences
 from meterline.operators.timeline import Timeline, position, previous_row
 from meterline.rules import DEFAULT_RULES, UNKNOWN, Rules
 from meterline.sources.folders import materialize, new_folder
-from meterline.sources.store import Store
+from meterline.sources.store import Draft, StateTable, Store
 from meterline.sources.tables import stream_table
-from meterline.streaming.device_state import of_keys_in, read_emitted, start_per_device, state_table
-
-KEY = "partition_key"
-ORDER = ("arrival_time", "sequence_no")
+from meterline.streaming.device_state import KEY, ORDER, DeviceJob
 
 SESSION_GAP = 90 * MINUTE
 SESSION_SCHEMA = (
@@ -40,7 +37,7 @@ COOLDOWN_STATE_SCHEMA = "partition_key string, notified_at timestamp, suppressed
 
 MAX_SILENCE = 6 * HOUR
 SILENCE_SCHEMA = "partition_key string, last_seen timestamp, resumed_at timestamp"
-PRESENCE_SCHEMA = "partition_key string, last_seen timestamp, is_offline boolean"
+PRESENCE_SCHEMA = "partition_key string, last_seen timestamp"
 
 # A ticket opens below the first level and closes from the second on. The gap prevents flapping.
 TICKET_OPENS_BELOW = 15
@@ -56,7 +53,7 @@ def advance_sessions(raised: DataFrame, latest: DataFrame) -> tuple[DataFrame, D
     spans = activity_spans(
         raised, [KEY], "arrival_time", SESSION_GAP, alerts=F.count("*"), peak_reading=F.max(finite)
     )
-    merged = sessions(spans.unionByName(of_keys_in(latest, raised)), [KEY], SESSION_GAP).agg(
+    merged = sessions(spans.unionByName(latest), [KEY], SESSION_GAP).agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("alerts").alias("alerts"),
@@ -70,12 +67,17 @@ def advance_sessions(raised: DataFrame, latest: DataFrame) -> tuple[DataFrame, D
     )
 
 
+SESSIONS = DeviceJob(
+    "sessions", advance_sessions, SESSION_SCHEMA, SESSION_SCHEMA, (KEY, "started_at")
+)
+
+
 def start_alert_sessions(
     records: DataFrame, store: Store, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Keep each key's latest alert session in `state` and append its earlier ones to `emitted`."""
     raised = alerts(records, rules.alert_threshold, ["reading"]).select(KEY, *ORDER, "reading")
-    return start_per_device("sessions", raised, store, advance_sessions, SESSION_SCHEMA, every)
+    return SESSIONS.start(raised, store, every)
 
 
 def stream_alert_sessions(
@@ -89,7 +91,7 @@ def stream_alert_sessions(
     store = Store(spark, output_dir or new_folder(spark, "alert-sessions"))
     records = stream_table(spark, data_dir, "stream_records")
     start_alert_sessions(records, store, rules, every).awaitTermination()
-    return read_emitted(store, SESSION_SCHEMA).union(state_table(store, SESSION_SCHEMA).read())
+    return SESSIONS.read(store).union(SESSIONS.states(store).read())
 
 
 def pick_notified(
@@ -140,7 +142,6 @@ def advance_cooldowns(
     per_pass: int = ALERTS_PER_PASS,
 ) -> tuple[DataFrame, DataFrame]:
     """Emit the notifications that are due, each with the number of alerts held back before it."""
-    state = of_keys_in(state, raised)
     numbered = materialize(Timeline.of(raised, [KEY], ORDER).annotate(position=position()).rows)
     picked = pick_notified(numbered, state.select(KEY, "notified_at"), cooldown, per_pass)
     # New alerts are numbered from 1, which puts the last notification at minus those held back.
@@ -163,14 +164,17 @@ def advance_cooldowns(
     return notifications, counted.select(KEY, "notified_at", held_back)
 
 
+COOLDOWNS = DeviceJob(
+    "cooldowns", advance_cooldowns, COOLDOWN_STATE_SCHEMA, NOTIFICATION_SCHEMA, ("sequence_no",)
+)
+
+
 def start_cooldowns(
     records: DataFrame, store: Store, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Append each key's notifications to `emitted` and keep its newest one in `state`."""
     raised = alerts(records, rules.alert_threshold, ["reading"]).select(KEY, *ORDER)
-    return start_per_device(
-        "cooldowns", raised, store, advance_cooldowns, COOLDOWN_STATE_SCHEMA, every
-    )
+    return COOLDOWNS.start(raised, store, every)
 
 
 def stream_alert_cooldown(
@@ -184,36 +188,67 @@ def stream_alert_cooldown(
     store = Store(spark, output_dir or new_folder(spark, "notifications"))
     records = stream_table(spark, data_dir, "stream_records")
     start_cooldowns(records, store, rules, every).awaitTermination()
-    return read_emitted(store, NOTIFICATION_SCHEMA)
+    return COOLDOWNS.read(store)
 
 
-def advance_presence(signs: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Emit the silences that have ended, and mark the devices that are silent now as offline.
+def first_and_last_signs(signs: DataFrame) -> DataFrame:
+    """Each key's first and last sign per period. No silence fits between these two."""
+    order, period = F.struct(*ORDER), period_number("arrival_time", MAX_SILENCE)
+    ends = signs.groupBy(KEY, period).agg(F.array(F.min(order), F.max(order)).alias("ends"))
+    return ends.select(KEY, F.inline("ends"))
 
-    "Now" is the newest arrival of any key. Records without a device count only toward that.
-    """
-    last_seen, is_device = F.col("last_seen"), F.col(KEY) != UNKNOWN
+
+def advance_presence(signs: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Emit the silences that have ended, and note when each key was last seen."""
+    last_seen = F.col("last_seen")
     known = state.select(KEY, last_seen.alias("started_at"), last_seen.alias("ended_at"))
     spans = materialize(activity_spans(signs, [KEY], "arrival_time", MAX_SILENCE).union(known))
-    ended = silences(spans.where(is_device), [KEY], MAX_SILENCE).withColumnsRenamed(
+    ended = silences(spans.where(F.col(KEY) != UNKNOWN), [KEY], MAX_SILENCE).withColumnsRenamed(
         {"silent_from": "last_seen", "silent_to": "resumed_at"}
     )
-    now = spans.select(F.max("ended_at")).scalar()
-    is_offline = is_device & (micros_between(last_seen, now) > micros(MAX_SILENCE))
-    present = spans.groupBy(KEY).agg(F.max("ended_at").alias("last_seen"))
-    return ended, present.withColumn("is_offline", is_offline).subtract(state)
+    return ended, spans.groupBy(KEY).agg(F.max("ended_at").alias("last_seen"))
+
+
+def _is_offline(states: DataFrame) -> Column:
+    """Whether a device is silent as of the newest of `states`, which may be of no device."""
+    now = states.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+    if now is None:
+        return F.lit(False)
+    limit = F.timestamp_micros(F.lit(now - micros(MAX_SILENCE)))
+    return (F.col(KEY) != UNKNOWN) & (F.col("last_seen") < limit)
+
+
+def raise_offline(table: StateTable, changed: DataFrame, draft: Draft) -> None:
+    """Append the devices that have timed out since the last batch to `offline`."""
+    versions = table.versions().drop("commit")
+    was_offline, is_offline = _is_offline(versions), _is_offline(versions.union(changed))
+    due = is_offline & ~was_offline
+    silent = table.read(keys_of=versions.where(due)).where(due).join(changed, KEY, "left_anti")
+    announced = table.read(keys_of=changed.where(was_offline)).where(was_offline)
+    draft.write("offline", silent.union(changed.where(is_offline).subtract(announced)))
+
+
+PRESENCE = DeviceJob(
+    "presence",
+    advance_presence,
+    PRESENCE_SCHEMA,
+    SILENCE_SCHEMA,
+    (KEY, "last_seen"),
+    condense=first_and_last_signs,
+    follow_up=raise_offline,
+)
 
 
 def start_presence(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Mark silent devices in `state`, and append a silence to `emitted` once its device is back."""
-    signs = records.select(KEY, *ORDER)
-    return start_per_device("presence", signs, store, advance_presence, PRESENCE_SCHEMA, every)
+    """Append a silence to `offline` once it is too long, and to `emitted` once it has ended."""
+    return PRESENCE.start(records.select(KEY, *ORDER), store, every)
 
 
 def read_offline_notices(store: Store) -> DataFrame:
     """Every silence so far. Those that still last have no `resumed_at`."""
-    ongoing = state_table(store, PRESENCE_SCHEMA).read().where("is_offline")
-    notices = read_emitted(store, SILENCE_SCHEMA).unionByName(ongoing, allowMissingColumns=True)
+    table = PRESENCE.states(store)
+    ongoing = table.read().where(_is_offline(table.versions()))
+    notices = PRESENCE.read(store).unionByName(ongoing, allowMissingColumns=True)
     offline_at = shifted("last_seen", MAX_SILENCE).alias("offline_at")
     return notices.select(KEY, "last_seen", offline_at, "resumed_at")
 
@@ -230,7 +265,7 @@ def stream_silent_devices(
 def advance_tickets(requests: DataFrame, last_actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Emit each `action` that differs from the one that its key asked for last."""
     merged = requests.withColumn("is_new", F.lit(True)).unionByName(
-        of_keys_in(last_actions, requests).withColumn("is_new", F.lit(False))
+        last_actions.withColumn("is_new", F.lit(False))
     )
     is_change = F.col("action") != F.coalesce("before.action", F.lit("close"))
     changes = materialize(
@@ -243,6 +278,9 @@ def advance_tickets(requests: DataFrame, last_actions: DataFrame) -> tuple[DataF
     return changes, last.select(KEY, "last.*")
 
 
+TICKETS = DeviceJob("tickets", advance_tickets, TICKET_SCHEMA, TICKET_SCHEMA, ("sequence_no",))
+
+
 def start_battery_tickets(
     records: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
@@ -256,7 +294,7 @@ def start_battery_tickets(
         .where(is_battery_level(battery) & action.isNotNull())
         .select(KEY, *ORDER, "battery", action.alias("action"))
     )
-    return start_per_device("tickets", requests, store, advance_tickets, TICKET_SCHEMA, every)
+    return TICKETS.start(requests, store, every)
 
 
 def stream_low_battery(
@@ -266,4 +304,4 @@ def stream_low_battery(
     store = Store(spark, output_dir or new_folder(spark, "battery-tickets"))
     records = stream_table(spark, data_dir, "stream_records")
     start_battery_tickets(records, store, every).awaitTermination()
-    return read_emitted(store, TICKET_SCHEMA)
+    return TICKETS.read(store)

@@ -195,7 +195,7 @@ def test_a_notice_is_raised_before_the_device_returns(spark, tmp_path):
     assert run(record(3, "unknown", at(hours=7))) == [("a", at(hours=6), None)]
     back, redelivered = record(4, "a", at(hours=8)), record(1, "a", at())
     assert run(back, redelivered) == [("a", at(hours=6), at(hours=8))]
-    assert not Store(spark, f"{tmp_path}/out").holds("restarted"), "records in order only append"
+    assert not Store(spark, f"{tmp_path}/out").holds("revised"), "records in order only append"
 
 
 def test_a_flood_of_alerts_takes_more_passes_but_loses_none(strained):
