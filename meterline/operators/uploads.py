@@ -153,10 +153,22 @@ def replies(checked: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
-def keyed_by_device(records: DataFrame, *tie_breaks: str) -> DataFrame:
+def replies_by_route(triaged: DataFrame, *carried: Column | str) -> DataFrame:
+    """The answer that each sender really gets.
+
+    The relay says `ok` to any JSON object before the cloud has seen it, so it knows no sequence
+    number, and its senders never hear of a bad key or a loss.
+    """
+    is_relayed, reason = F.col("route") == "relay", F.col("reason")
+    heard = F.when(~(is_relayed & reason.isin("bad_key", "undelivered")), reason)
+    answers = replies(triaged.withColumn("reason", heard), "route", *carried)
+    return answers.withColumn("sequence", F.when(~is_relayed, F.col("sequence")))
+
+
+def keyed_by_device(records: DataFrame) -> DataFrame:
     """Lay records out with each device's together and in sequence order.
 
     Sorting partitions by range, so a very busy device fills several consecutive files where hashing
     would send it to one task.
     """
-    return records.orderBy("partition_key", "sequence_no", *tie_breaks)
+    return records.orderBy("partition_key", "sequence_no")

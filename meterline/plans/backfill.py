@@ -23,9 +23,28 @@ from meterline.sources.landing import land_uploads, landed_uploads
 from meterline.sources.store import Store
 from meterline.sources.tables import read_table
 
-RECOVERED_SCHEMA = f"{RECORD_SCHEMA}, position int, key_repaired boolean"
+RECOVERED_SCHEMA = f"{RECORD_SCHEMA}, record_id bigint, position int, key_repaired boolean"
 STILL_REJECTED_SCHEMA = "record_id bigint, position int, payload string, reason string"
 
+# Where the sequence numbers of each kind of backfill start, far above those of live uploads.
+DUMP_SEQUENCE = 2**62
+REPLAY_SEQUENCE = 2**62 + 2**61
+_POSITIONS, _ORIGINS = 2**20, 2**41
+
+
+def backfilled_records(triaged: DataFrame, first_number: int, *carried: str) -> DataFrame:
+    """The records of bodies that share a `record_id`, each with a sequence number of its own.
+
+    It rises with the id and the `position`, and is the same in every run. Where either is too large
+    for that, it is a negative hash of both.
+    """
+    origin, position = F.col("record_id"), F.col("position")
+    fits = origin.between(0, _ORIGINS - 1) & (position < _POSITIONS)
+    hashed = F.xxhash64(F.lit(first_number), origin, position).bitwiseOR(F.lit(-(2**63)))
+    number = F.when(fits, first_number + origin * _POSITIONS + position).otherwise(hashed)
+    records = published_records(triaged, "record_id", "position", *carried)
+    return records.withColumn("sequence_no", number)
+
 
 def ingest_json_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -61,12 +80,11 @@ def ingest_dump_files(
     with cached(triage(validate(bodies), rules, arrival=F.col("received_at"))) as triaged:
         refused = refused_uploads(triaged).withColumnRenamed("record_id", "file_id")
         quarantine = write_table(refused, f"{output_dir}/quarantine")
-        ordered = keyed_by_device(published_records(triaged, "position"), "position")
-        records = write_table(ordered, f"{output_dir}/records")
+        ordered = keyed_by_device(backfilled_records(triaged, DUMP_SEQUENCE))
+        named = ordered.withColumnRenamed("record_id", "file_id")
+        records = write_table(named, f"{output_dir}/records")
     fields = ("device_id", "reading", "unit", "anomaly", "event_time")
-    readings = decode(records, fields).select(
-        F.col("sequence_no").alias("file_id"), "position", *fields
-    )
+    readings = decode(records, fields).select("file_id", "position", *fields)
     return quarantine.select("file_id", "position", "reason").unionByName(
         readings, allowMissingColumns=True
     )
@@ -117,11 +135,11 @@ def replay(rejected: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -> N
     repaired = triage(repair(rejected), rules, arrival=F.col("received_at"))
     with cached(repaired) as triaged, store.commit() as draft:
         failing = refused_uploads(triaged).join(quarantined, ["record_id", "position"], "left_anti")
-        recovered = published_records(triaged, "position", "key_repaired").join(
-            published, ["sequence_no", "position"], "left_anti"
+        recovered = backfilled_records(triaged, REPLAY_SEQUENCE, "key_repaired").join(
+            published, "sequence_no", "left_anti"
         )
         draft.write("quarantine", failing)
-        draft.write("records", keyed_by_device(recovered, "position"))
+        draft.write("records", keyed_by_device(recovered))
 
 
 def quarantine_replay(
@@ -133,5 +151,5 @@ def quarantine_replay(
     replay(validated.where(F.col("partition_key").isNull()), store, rules)
     fields = ("device_id", "reading", "anomaly", "event_time")
     return decode(store.appended("records", RECOVERED_SCHEMA), fields).select(
-        F.col("sequence_no").alias("record_id"), "position", "key_repaired", *fields
+        "record_id", "position", "key_repaired", *fields
     )

@@ -18,12 +18,12 @@ from meterline.operators.uploads import (
     published_records,
     record_json,
     refused_uploads,
-    replies,
+    replies_by_route,
     triage,
     validate,
 )
 from meterline.rules import DEFAULT_RULES, Rules
-from meterline.sources.folders import cached, new_folder, write_table
+from meterline.sources.folders import cached, materialize, new_folder, scratch_scope, write_table
 from meterline.sources.tables import read_table
 
 # How long the edge waits for the cloud's answer.
@@ -32,9 +32,11 @@ RELAY_TIMEOUT = 5 * SECOND
 
 def publish(uploads: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write `records`, `quarantine` and `replies` for some uploads; return the stored records."""
-    with cached(triage(validate(uploads), rules)) as triaged:
+    with scratch_scope():
+        # Each output reads only its own columns of this, and executors keep none of it.
+        triaged = materialize(triage(validate(uploads), rules))
         write_table(refused_uploads(triaged), f"{output_dir}/quarantine")
-        write_table(replies(triaged), f"{output_dir}/replies")
+        write_table(replies_by_route(triaged), f"{output_dir}/replies")
         records = keyed_by_device(published_records(triaged, "route"))
         return write_table(records, f"{output_dir}/records")
 
