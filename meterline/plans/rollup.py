@@ -17,8 +17,8 @@ from meterline.operators.measurements import (
     winning_versions,
 )
 from meterline.operators.warehouse_rows import warehouse_rows
-from meterline.sources.folders import gathered_by_day, new_folder
-from meterline.sources.store import Days, Draft, Store, days_of
+from meterline.sources.folders import gathered_by_day, materialize, new_folder, scratch_scope
+from meterline.sources.store import Days, Store, days_of
 from meterline.sources.tables import read_table
 
 KEY = ["device_id", "day"]
@@ -33,16 +33,21 @@ def read_rollup(store: Store, days: Days | None = None) -> DataFrame:
 def build_rollup(history: DataFrame, store: Store) -> None:
     """Write the daily table for the first time, as commit 0."""
     with store.commit(0) as draft:
-        daily = sum_by_day(_write_versions(history, draft))
+        versions = draft.write("versions", gathered_by_day(_versions(history)), by_day=True)
+        daily = sum_by_day(versions)
         draft.write("daily", gathered_by_day(daily), by_day=True)
 
 
 def refresh_rollup(new_rows: DataFrame, store: Store) -> None:
     """Merge warehouse rows into the daily table. Rows that it has had before change nothing."""
-    with store.commit() as draft:
-        arrived = _write_versions(new_rows, draft)
-        days, touched = days_of(arrived), arrived.select(*KEY).distinct()
-        known = store.appended("versions", arrived.schema, days).join(touched, KEY, "left_semi")
+    with scratch_scope(), store.commit() as draft:
+        offered = materialize(_versions(new_rows))
+        days = days_of(offered)
+        known = store.appended("versions", offered.schema, days)
+        unseen = offered.join(known, offered.columns, "left_anti")
+        arrived = draft.write("versions", gathered_by_day(unseen), by_day=True)
+        touched = arrived.select(*KEY).distinct()
+        known = known.join(touched, KEY, "left_semi")
         new = sum_by_day(winning_versions(arrived.unionByName(known)))
         old = read_rollup(store, days).join(touched, KEY, "left_semi")
         changed = _compare(new, old, "full").where(F.col("change") != "unchanged")
@@ -64,9 +69,8 @@ def daily_rollup_refresh(
     return _compare(read_rollup(store), first_built, "left")
 
 
-def _write_versions(rows: DataFrame, draft: Draft) -> DataFrame:
-    dated = measurements(rows, "ingest_time").withColumn("day", utc_day("event_time"))
-    return draft.write("versions", gathered_by_day(dated), by_day=True)
+def _versions(rows: DataFrame) -> DataFrame:
+    return measurements(rows, "ingest_time").withColumn("day", utc_day("event_time"))
 
 
 def _compare(new: DataFrame, old: DataFrame, how: str) -> DataFrame:

@@ -24,7 +24,7 @@ from meterline.operators.warehouse_rows import (
 from meterline.rules import DEFAULT_RULES, Rules
 from meterline.sources import warehouse
 from meterline.sources.folders import cached, gathered_by_day, materialize, new_folder, write_table
-from meterline.sources.store import Store
+from meterline.sources.store import Draft, Store
 from meterline.sources.tables import read_table
 
 RETENTION_CUTOFF = datetime(2025, 3, 10, tzinfo=UTC)
@@ -35,17 +35,23 @@ RECONCILED_COLUMNS = ("reading", "unit", "battery", "status", "timestamp")
 RECONCILE_CLASSES = ("matching", "differing", "stream_only", "warehouse_only")
 
 
-def load_records(records: DataFrame, output_dir: str, database_url: str | None = None) -> None:
-    """Append the records that fit to `readings`, and the others to `quarantine` with their reason.
+def load_records(
+    records: DataFrame,
+    output_dir: str,
+    database_url: str | None = None,
+    table: str = "readings",
+    reading_type: str = "bigint",
+) -> None:
+    """Append the records that fit to `table`, and the others to `quarantine` with their reason.
 
-    With a JDBC `database_url`, the rows that fit also go to that database's table `readings`.
+    With a JDBC `database_url`, the rows that fit also go to that database's table of this name.
     """
-    warehouse.create_table(records.sparkSession, f"{output_dir}/readings")
-    with cached(fit_to_warehouse(records)) as fitted:
+    warehouse.create_table(records.sparkSession, f"{output_dir}/{table}", reading_type)
+    with cached(fit_to_warehouse(records, reading_type)) as fitted:
         unloadable(fitted).write.mode("append").parquet(f"{output_dir}/quarantine")
-        warehouse.append_rows(loadable(fitted), f"{output_dir}/readings")
+        warehouse.append_rows(loadable(fitted), f"{output_dir}/{table}")
         if database_url:
-            warehouse.append_to_database(loadable(fitted), database_url, "readings")
+            warehouse.append_to_database(loadable(fitted), database_url, table)
 
 
 def warehouse_load(
@@ -53,17 +59,24 @@ def warehouse_load(
     data_dir: str,
     output_dir: str | None = None,
     database_url: str | None = None,
+    table: str = "readings",
+    reading_type: str = "bigint",
 ) -> DataFrame:
-    """Load the record stream into the typed table `readings`, setting aside what doesn't fit."""
+    """Load the record stream into a typed table, setting aside what doesn't fit.
+
+    Readings lose their fraction unless `reading_type` is `double`.
+    """
     output_dir = output_dir or new_folder(spark, "warehouse")
-    load_records(read_table(spark, data_dir, "stream_records"), output_dir, database_url)
-    return warehouse.read_rows(spark, f"{output_dir}/readings")
+    records = read_table(spark, data_dir, "stream_records")
+    load_records(records, output_dir, database_url, table, reading_type)
+    return warehouse.read_rows(spark, f"{output_dir}/{table}", reading_type)
 
 
 def compact(history: DataFrame, store: Store) -> DataFrame:
     """Replace the store's `measurements` and `set_aside` tables, and return the former.
 
-    Each measurement says how many `versions` it had and whether its reading was `corrected`.
+    Each measurement says how many `versions` it had and whether its reading was `corrected`. Nothing
+    is written if the history is the same as the last time.
     """
     judged = with_instants(history).withColumn("reason", exclusion_reason())
     values = ("device_type", "reading", "unit", "battery", "status", "location", "ingest_time")
@@ -74,9 +87,12 @@ def compact(history: DataFrame, store: Store) -> DataFrame:
         corrected=F.min("reading") != F.max("reading"),
     ).select("device_id", "event_time", *values, "versions", "corrected")
     dated = gathered_by_day(clean.withColumn("day", utc_day("event_time")))
-    with store.commit() as draft:
+
+    def write(draft: Draft) -> None:
         draft.write("measurements", dated, by_day=True)
         draft.write("set_aside", judged.where(F.col("reason").isNotNull()))
+
+    store.rebuild(history, write)
     return store.latest("measurements", clean.schema)
 
 
