@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from meterline.functions.json_values import PARSER_OPTIONS
 from meterline.functions.times import utc_day
+from meterline.sources.folders import gathered_by_day
 from meterline.sources.tables import Source
 
 # Spark's default pattern would cut times to milliseconds.
@@ -12,7 +13,7 @@ _TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 
 def land_uploads(uploads: DataFrame, path: str) -> None:
     """Append one line per upload. The payload is stored as a string, whatever it holds."""
-    dated = uploads.withColumn("day", utc_day("received_at"))
+    dated = gathered_by_day(uploads.withColumn("day", utc_day("received_at")))
     dated.write.mode("append").partitionBy("day").options(**_TIME_OPTIONS).json(path)
 
 

@@ -1,5 +1,6 @@
 """The input tables and their declared schemas. No schema is ever inferred."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -11,7 +12,7 @@ from meterline.sources.folders import SharedPath
 
 # A stream works through a backlog of stored files in batches of at most this many bytes.
 BATCH_BYTES_SETTING = "spark.meterline.batchBytes"
-DEFAULT_BATCH_BYTES = 2**40
+DEFAULT_BATCH_BYTES = 2**37
 
 SCHEMAS = {
     # One row per upload request, on route edge, cloud or relay.
@@ -76,11 +77,32 @@ class Source:
         return self._load(spark.read, self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        path = self.path
+        """The rows as a stream. A backlog of files comes in batches of bounded size."""
+        path, reader = self.path, spark.readStream
         if path and SharedPath(spark, path).is_file():
             # The file stream source takes folders and patterns, but not the name of one file.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self._load(spark.readStream, path)
+        if path and "maxfilespertrigger" not in map(str.lower, self.options):
+            limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+            reader = reader.option("maxBytesPerTrigger", limit)
+        return self._load(reader, path)
+
+    @property
+    def takes_position(self) -> bool:
+        """Whether the connector can be told where to start. Files can't."""
+        return self.format == "kafka"
+
+    def starting_at(self, position: str | Mapping[str, int | None]) -> "Source":
+        """Tell the connector to start `earliest`, `latest`, or after a number for each shard.
+
+        A shard whose number is None starts at its earliest record.
+        """
+        if not self.takes_position:
+            return self
+        if not isinstance(position, str):
+            offsets = {shard: -2 if last is None else last + 1 for shard, last in position.items()}
+            position = json.dumps({self.options["subscribe"]: offsets})
+        return replace(self, options={"startingOffsets": position, **self.options})
 
     def _load(self, reader, path: str | None) -> DataFrame:
         reader = reader.format(self.format).options(**self.options)
@@ -100,8 +122,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A stored table as a stream that picks up new files."""
-    limit = {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))}
-    return replace(stored_table(data_dir, table), options=limit).stream(spark)
+    return stored_table(data_dir, table).stream(spark)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,5 +1,6 @@
 """The alert processor: every reading of the record stream that lies above a threshold."""
 
+import sys
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -9,14 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.operators.records import TYPED_FIELDS, alerts
 from meterline.rules import DEFAULT_RULES, Rules
-from meterline.sources.folders import SharedPath, new_folder
+from meterline.sources.folders import SharedPath, materialize, new_folder, scratch_scope
 from meterline.sources.store import Store
 from meterline.sources.tables import Source, stored_table
-from meterline.streaming.sinks import start
+from meterline.streaming.sinks import Sink, start
 
 CONSOLE = "console"
-# Unless told otherwise, the console sink shortens long values and shows 20 rows per batch.
-_CONSOLE_OPTIONS = {"truncate": "false", "numRows": str(10**9)}
+# Alerts reach the console in partitions of about this many rows, one at a time.
+CONSOLE_PAGE_ROWS = 100_000
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,11 @@ class AlertProcessor:
 
     def run_batch(self, spark: SparkSession) -> None:
         """Append the alerts of all records that the source holds now."""
-        writer = self._alerts(self.source.read(spark)).write.mode("append")
-        self._to_sink(writer).save()
+        raised = self._alerts(self.source.read(spark))
+        if self.sink == CONSOLE:
+            print_rows(raised)
+        else:
+            raised.write.mode("append").parquet(self.sink)
 
     def start(
         self,
@@ -53,13 +58,18 @@ class AlertProcessor:
 
         `skip_before` leaves out the backlog that arrived earlier. Only the first start's value
         counts, so a restart still gets everything that arrived while the job was down.
+        A connector that takes a starting position is given that instead, and keeps it itself.
         """
-        records = self.source.stream(spark)
-        position = _starting_position(spark, progress_dir, skip_before)
-        if position is not None:
-            records = records.where(F.col("arrival_time") >= position)
-        writer = self._to_sink(self._alerts(records).writeStream)
-        return start(writer, f"{progress_dir}/stream", every)
+        records = self.source.starting_at("latest" if skip_before else "earliest").stream(spark)
+        if not self.source.takes_position:
+            position = _starting_position(spark, progress_dir, skip_before)
+            if position is not None:
+                records = records.where(F.col("arrival_time") >= position)
+        raised, progress_dir = self._alerts(records), f"{progress_dir}/stream"
+        if self.sink != CONSOLE:
+            return Sink(self.sink).start(raised, progress_dir, every)
+        printing = raised.writeStream.foreachBatch(lambda batch, _: print_rows(batch))
+        return start(printing, progress_dir, every)
 
     def read_back(self, spark: SparkSession) -> DataFrame:
         """The alerts in the sink folder."""
@@ -68,10 +78,14 @@ class AlertProcessor:
     def _alerts(self, records: DataFrame) -> DataFrame:
         return alerts(records, self.threshold).select(*self.carried, *TYPED_FIELDS)
 
-    def _to_sink(self, writer):
-        if self.sink == CONSOLE:
-            return writer.format("console").options(**_CONSOLE_OPTIONS)
-        return writer.format("parquet").option("path", self.sink)
+
+def print_rows(rows: DataFrame) -> None:
+    """Print every row in full as a line of JSON, holding only one page of them at a time."""
+    with scratch_scope():
+        lines = materialize(rows.select(F.to_json(F.struct("*"), _WITH_NULLS).alias("line")))
+        for row in lines.repartition(lines.count() // CONSOLE_PAGE_ROWS + 1).toLocalIterator():
+            print(row.line)
+    sys.stdout.flush()
 
 
 def _starting_position(

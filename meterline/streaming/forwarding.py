@@ -9,8 +9,8 @@ from meterline.functions.times import utc_day
 from meterline.operators.frames import join_null_safe
 from meterline.operators.records import decode
 from meterline.rules import ELECTRICITY_METER, UNKNOWN, WATER_METER
-from meterline.sources.folders import cached, new_folder
-from meterline.sources.store import Draft, Store, days_of
+from meterline.sources.folders import cached, gathered_by_day, materialize, new_folder
+from meterline.sources.store import Draft, Store, days_of, in_hours_of
 from meterline.sources.tables import SCHEMAS, Source, stream_table
 from meterline.streaming.sinks import start_appending, start_committing
 
@@ -67,7 +67,7 @@ def start_deduplicating(
     """Append the first record of each reading to `kept`, and rows without an identity to `unkeyed`.
 
     The memory of what was seen is the output itself, of which a batch reads only the identities on
-    its own event days. Unlike state under a watermark, it never expires and drops no late record.
+    its own event hours. Unlike state under a watermark, it never expires and drops no late record.
     """
     # A correction differs from its original in the reading, and so has an identity of its own.
     identity = ("event_time", "partition_key", "reading")
@@ -81,9 +81,12 @@ def start_deduplicating(
             keyed = rows.dropna(subset=["day"])
             new = keyed.groupBy(*identity, "day").agg(first).select(*identity, "day", "first.*")
             if store.holds("kept"):
-                seen = store.appended("kept", new.select(*identity, "day").schema, days_of(keyed))
-                new = join_null_safe(new, seen, identity, "left_anti")
-            draft.write("kept", new, by_day=True)
+                new = materialize(new)
+                seen = store.appended("kept", new.select(*identity, "day").schema, days_of(new))
+                seen = seen.where(in_hours_of(new, F.col("event_time")))
+                repeated = materialize(join_null_safe(seen, new, identity, "left_semi"))
+                new = join_null_safe(new, repeated, identity, "left_anti")
+            draft.write("kept", gathered_by_day(new), by_day=True)
 
     return start_committing("deduplication", records, store, write_batch, every)
 

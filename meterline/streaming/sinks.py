@@ -4,14 +4,18 @@
 what is there and stops.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from meterline.sources.folders import SharedPath, scratch_scope
 from meterline.sources.store import Draft, Store
 
+FILE_FORMATS = ("parquet", "orc", "json", "avro")
+
 
 def start(writer: DataStreamWriter, progress_dir: str, every: str | None) -> StreamingQuery:
     """Start a query that keeps its progress in the given folder."""
@@ -19,6 +23,57 @@ def start(writer: DataStreamWriter, progress_dir: str, every: str | None) -> Str
     return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
+def run_together(*queries: StreamingQuery) -> None:
+    """Wait for all the queries. If one fails, the others are stopped."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
+@dataclass(frozen=True)
+class Sink:
+    """Where a stream of records goes; the counterpart of `Source`.
+
+    Folders get each record exactly once. A broker may get a batch again after a stop, and its
+    consumers know such copies by their sequence numbers.
+
+    Attributes:
+        path: A folder. Leave it out for a message broker, which is set up through `options`.
+        format: Any Spark streaming sink.
+        options: Options of that sink.
+        renames: The connector's names for our columns, such as `{"data": "value"}`.
+    """
+
+    path: str | None = None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    renames: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of_records(
+        cls, folder: str, format: str, options: Mapping[str, str] | None, key: str, data: str
+    ) -> "Sink":
+        """A sink with these names for a record's key and data. Only file formats use `folder`."""
+        path = folder if format in FILE_FORMATS else None
+        return cls(path, format, options or {}, {"partition_key": key, "data": data})
+
+    def start(self, rows: DataFrame, progress_dir: str, every: str | None) -> StreamingQuery:
+        writer = rows.withColumnsRenamed(dict(self.renames)).writeStream.format(self.format)
+        return start(writer.options(**self._all_options()), progress_dir, every)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """What a folder has been given, under our column names."""
+        fields = [StructField(self.renames.get(f.name, f.name), f.dataType) for f in schema]
+        reader = spark.read.format(self.format).options(**self._all_options())
+        return reader.schema(StructType(fields)).load().toDF(*schema.names)
+
+    def _all_options(self) -> dict[str, str]:
+        return ({"path": self.path} if self.path else {}) | dict(self.options)
+
+
 def start_appending(
     rows: DataFrame, output_dir: str, table: str, every: str | None, *partition_by: str
 ) -> StreamingQuery:
