@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -35,6 +36,9 @@ _CONVERTERS = {
     datetime: instant,
     datetime | None: instant,
     timedelta: seconds,
+    Mapping[str, str] | None: json.loads,
+    Mapping[str, int] | None: json.loads,
+    Source | None: lambda text: Source(**json.loads(text)),
     int: int,
     float: float,
 }
@@ -42,6 +46,10 @@ _HELP = {
     "data_dir": "folder that holds the input tables as <name>.parquet",
     "output_dir": "folder for the job's tables; by default a new one under spark.checkpoint.dir",
     "every": 'keep running and look for new input this often, such as "1 minute"',
+    "source": "JSON object with the table, path, format, options and renames of another source",
+    "sink_options": "JSON object of options of the sink",
+    "target_options": "JSON object of options of the target",
+    "positions": "JSON object with the last sequence number to skip in each shard",
 }
 
 

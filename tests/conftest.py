@@ -40,19 +40,25 @@ def strained(spark) -> SparkSession:
     return session
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -66,7 +72,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def _started() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+def _started(tmp_path_factory) -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    # Threads that ask for the first temporary folder together would each make their own base.
+    tmp_path_factory.getbasetemp()
     pool = ThreadPoolExecutor(6)
     yield pool, {}
     pool.shutdown(cancel_futures=True)
