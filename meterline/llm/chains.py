@@ -1,7 +1,7 @@
 """Classifier chains of sparse logistic models, after Read et al., "Classifier chains for
 multi-label classification" (2011)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,11 @@ class Features:
     rows: np.ndarray
     columns: np.ndarray
 
+    def slices(self, size: int = 2**21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows and columns in parts, as NumPy widens whatever it indexes or counts with."""
+        for start in range(0, len(self.rows) + 1, size):
+            yield self.rows[start : start + size], self.columns[start : start + size]
+
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
@@ -43,7 +48,8 @@ class Link:
         return dense
 
     def predict(self, features: Features, earlier: np.ndarray, dense: np.ndarray) -> np.ndarray:
-        own = np.bincount(features.rows, dense[features.columns], features.count)
+        parts = features.slices()
+        own = sum(np.bincount(rows, dense[columns], features.count) for rows, columns in parts)
         return _sigmoid(own + earlier @ self.earlier + self.bias)
 
 
@@ -90,12 +96,12 @@ def _telling_columns(features: Features, truth: np.ndarray) -> np.ndarray:
     sizes = np.array([members.sum() for members in classes])[:, None]
     if not sizes.all():
         return np.empty(0, np.int64)
-    counts = [
-        np.bincount(features.columns[members[features.rows]], minlength=2**FEATURE_BITS)
-        for members in classes
-    ]
+    counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
+    for rows, columns in features.slices():
+        for count, members in zip(counts, classes):
+            count += np.bincount(columns[members[rows]], minlength=2**FEATURE_BITS)
     columns = np.flatnonzero(counts[0])
-    having = np.array([each[columns] for each in counts])
+    having = counts[:, columns]
     observed = np.array([having, sizes - having])
     expected = observed.sum(axis=1, keepdims=True) * sizes / sizes.sum()
     evidence = 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
@@ -111,7 +117,8 @@ def _fit(features: Features, earlier: np.ndarray, truth: np.ndarray) -> Link:
     chosen = _telling_columns(features, truth)
     place = np.full(2**FEATURE_BITS, -1, np.int16)
     place[chosen] = np.arange(len(chosen))
-    used = np.flatnonzero((place[features.columns] >= 0) & known[features.rows])
+    parts = features.slices()
+    used = np.concatenate([(place[columns] >= 0) & known[rows] for rows, columns in parts])
     rows, columns = features.rows[used].astype(int), place[features.columns[used]].astype(int)
     dense, sparse = np.column_stack([earlier, np.ones(features.count)]), len(chosen)
 

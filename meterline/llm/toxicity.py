@@ -1,7 +1,9 @@
 """Score documents for toxicity with a classifier chain over their words and word stems."""
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.chains import FEATURE_BITS, Features, Link, fit_chain, predict_chain
-from meterline.llm.frames import Columns, per_text, quoted, store, text_bytes, with_fields
+from meterline.llm.frames import (
+    Columns,
+    map_batches,
+    per_text,
+    quoted,
+    store,
+    text_bytes,
+    with_fields,
+)
 from meterline.llm.words import ALPHANUMERIC, Words, starts_run
 from meterline.sources.folders import scratch_scope
 
@@ -39,7 +49,7 @@ def train_toxicity_model(
     """Fit a chain on the `docs` that have `labels`, a `doc_id` and a 0 or 1 for each category.
 
     The sample is chosen by a hash of the id. It has at most `max_rows` whole documents, and no more
-    of them than have `max_features` features between them.
+    of them than have `max_features` features between them. It is fitted in one task.
 
     A null label is unknown, and the row still trains the other categories. Of several labels for
     one id the greatest counts, and of equal texts one. Rows without an id take no part, and a null
@@ -57,14 +67,22 @@ def train_toxicity_model(
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     described = with_fields(texts, per_text(_pack_features, "features binary", text_bytes()))
     example = F.min(F.struct("lot", "labels", "features")).alias("example")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        features, truths, lots = _unpack(batches, len(categories))
+        links = fit_chain(features, truths, lots % folds)
+        yield {"links": [pickle.dumps([vars(link) for link in links])]}
+
     with scratch_scope():
         examples = store(described.groupBy(F.xxhash64("text")).agg(example).select("example.*"))
         sizes = examples.groupBy("lot").agg(F.sum(F.octet_length("features") / 4).alias("size"))
         sizes = sizes.toPandas().sort_values("lot")
         beyond = sizes.lot[sizes["size"].cumsum() > max_features].tolist()
         within = examples.where(F.col("lot") < beyond[0]) if beyond else examples
-        features, truths, lots = _unpack(within.toArrow().sort_by("lot"), len(categories))
-    return ToxicityModel(tuple(categories), tuple(fit_chain(features, truths, lots % folds)))
+        fitted = map_batches(within.coalesce(1), fit, "links binary").collect()
+    # Without a sample there may be no task to fit in.
+    [links] = fitted[0] if fitted else next(fit(iter(())))["links"]
+    return ToxicityModel(tuple(categories), tuple(Link(**link) for link in pickle.loads(links)))
 
 
 def score_toxicity(
@@ -130,9 +148,13 @@ def _pack_features(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"features": [part.tobytes() for part in np.split(features.columns, cuts)]}
 
 
-def _unpack(examples: pa.Table, categories: int) -> tuple[Features, np.ndarray, np.ndarray]:
-    packed = examples["features"].to_pylist()
+def _unpack(
+    batches: Iterator[pa.RecordBatch], categories: int
+) -> tuple[Features, np.ndarray, np.ndarray]:
+    examples = [row for batch in batches for row in batch.to_pylist()]
+    examples.sort(key=itemgetter("lot", "features"))
+    packed, labels, lots = ([row[n] for row in examples] for n in ("features", "labels", "lot"))
     rows = np.repeat(np.arange(len(packed), dtype=np.int32), [len(each) // 4 for each in packed])
     features = Features(len(packed), rows, np.frombuffer(b"".join(packed), np.int32))
-    labels = np.array(examples["labels"].to_pylist(), float).reshape(-1, categories)
-    return features, np.clip(labels, 0, 1).round(), examples["lot"].to_numpy()
+    truths = np.array(labels, float).reshape(-1, categories)
+    return features, np.clip(truths, 0, 1).round(), np.array(lots, np.int64)
