@@ -126,5 +126,5 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, by links at a similarity of 0.85 between sets of five-word shingles."""
+    """Each document's group, by links at a similarity of 0.85 between five-word shingles."""
     return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), threshold=0.85)

@@ -62,7 +62,7 @@ class NeighbourIndex:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """Each `vec_id` with its `vector`, if it has a direction; of several for one id the greatest."""
+    """Each `vec_id` with its `vector`, if that has a direction. Of several, the greatest."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)

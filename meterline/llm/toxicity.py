@@ -20,7 +20,7 @@ from meterline.llm.frames import (
     text_bytes,
     with_fields,
 )
-from meterline.llm.words import ALPHANUMERIC, Words, starts_run
+from meterline.llm.words import ALPHANUMERIC, Words
 from meterline.sources.folders import scratch_scope
 
 # Stems let what is learned about one form of a word carry over to its other forms.

@@ -35,7 +35,8 @@ def least_cost(sent, costs):
     legal = sorted((start + "ua" * n for start in ("", "s") for n in range(1, 6)), key=len)
     options = []
     for roles in product("sua", repeat=len(sent)):
-        for merged in product(*([0, 1] if a == b else [0] for a, b in zip(" " + "".join(roles), roles))):
+        choices = ([0, 1] if before == role else [0] for before, role in zip((None, *roles), roles))
+        for merged in product(*choices):
             messages = [role for role, joins in zip(roles, merged) if not joins]
             around = next((chat for chat in legal if re.search(".*".join(messages), chat)), None)
             if around:
@@ -85,7 +86,8 @@ def test_a_worked_example_with_odd_rows(spark):
     ]
     found = {row.conv_id: row for row in format_chats(conversations(spark, rows)).collect()}
     chat = found[1]
-    assert chat.text == rendered(("u", "first\n\ntie"), ("a", "😀 < |im_end|>"), ("u", ""), ("a", ""))
+    messages = ("u", "first\n\ntie"), ("a", "😀 < |im_end|>"), ("u", ""), ("a", "")
+    assert chat.text == rendered(*messages)
     assert [chat.text[start:end] for start, end in chat.assistant_spans] == [
         "😀 < |im_end|><|im_end|>"
     ]

@@ -14,7 +14,11 @@ from meterline.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.corpus import documents, stored
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+PATTERNS = [
+    ("assign", ASSIGN, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +73,8 @@ def test_redaction_keeps_the_columns_and_covers_overlapping_secrets(spark, ranks
     docs = documents(spark, [(1, f"a token = '{'0f' * 20}' b"), (2, "a token of thanks")])
     redacted = redact_secrets(docs, ranks)
     assert redacted.columns == docs.columns
-    assert sorted(row.text for row in redacted.collect()) == ["a [REDACTED]' b", "a token of thanks"]
+    texts = sorted(row.text for row in redacted.collect())
+    assert texts == ["a [REDACTED]' b", "a token of thanks"]
     assert redact_secrets(documents(spark, []), ranks).collect() == []
 
 

@@ -20,7 +20,7 @@ def rules(spark, rows):
 def test_worked_examples_and_odd_rows(spark):
     long = "/en/1" + "x" * 200_000
     expected = {
-        "HTTP://A.Example.ORG/en/12?q=/es/": ("a.example.org", "/en/12", "example.org/en/1", "block"),
+        "X://A.Example.ORG/en/12?q=/es/": ("a.example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/EN/1#f": ("example.org", "/EN/1", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "http://example.org?x=/es/": ("example.org", "", None, "allow"),
