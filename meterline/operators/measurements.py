@@ -63,8 +63,8 @@ def winning_versions(
     """Per device and event time: the winner's reading and `columns`, and `totals` of all versions.
 
     An aggregate, unlike a ranking window, folds copies before the shuffle. Columns that rank after
-    the last one asked for cannot change the answer, so they are not even read. Rows that differ in the
-    columns `within` don't compete.
+    the last one asked for cannot change the answer, so they are not even read. Rows that differ in
+    the columns `within` don't compete.
     """
     kept = dict.fromkeys(("reading", *columns))
     ranking = PRECEDENCE[: 1 + max(PRECEDENCE.index(name) for name in kept)]

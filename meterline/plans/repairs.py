@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clocks import ingest_instant
 from meterline.functions.times import utc_day
-from meterline.operators.frames import look_up
 from meterline.operators.measurements import (
     exclusion_reason,
     has_known_device,

@@ -75,8 +75,8 @@ def warehouse_load(
 def compact(history: DataFrame, store: Store) -> DataFrame:
     """Replace the store's `measurements` and `set_aside` tables, and return the former.
 
-    Each measurement says how many `versions` it had and whether its reading was `corrected`. Nothing
-    is written if the history is the same as the last time.
+    Each measurement says how many `versions` it had and whether its reading was `corrected`.
+    Nothing is written if the history is the same as the last time.
     """
     judged = with_instants(history).withColumn("reason", exclusion_reason())
     values = ("device_type", "reading", "unit", "battery", "status", "location", "ingest_time")

@@ -209,7 +209,7 @@ def days_of(rows: DataFrame) -> list[date | None]:
 
 
 def in_hours_of(rows: DataFrame, time: Column) -> Column:
-    """A filter for the hours of `time` that `rows` have, null included. The calendar bounds them."""
+    """A filter for the hours of `time` that `rows` have, null too. The calendar bounds them."""
     hour = period_number(time, HOUR)
     hours = {row[0] for row in rows.select(hour).distinct().collect()}
     known = sorted(hours - {None})

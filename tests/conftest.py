@@ -11,6 +11,7 @@ from meterline import build_session
 from meterline.operators.timeline import SLICE_ROWS_SETTING
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
+from tests.workbench import Bench
 
 
 @pytest.fixture(scope="session")
@@ -96,3 +97,13 @@ def side_by_side(request, spark, _started) -> Callable[[Callable[..., None]], No
         futures[request.node.nodeid].result()
 
     return run
+
+
+@pytest.fixture
+def run_example(spark, tmp_path_factory, side_by_side) -> Callable[[], None]:
+    """Run the test's `example` on a bench of its own, side by side with the others."""
+
+    def check(example: Callable[[Bench], None]) -> None:
+        example(Bench(spark, tmp_path_factory.mktemp(example.__name__)))
+
+    return lambda: side_by_side(check)

@@ -2,52 +2,16 @@
 
 import json
 from collections import Counter
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from meterline.jobs import find_jobs
 from meterline.models import fault_risk
 from meterline.operators.records import each_record_once
 from meterline.sources.store import Store
 from meterline.sources.tables import Source, read_table
 from meterline.streaming.alerts import AlertProcessor
-from tests.rows import at, deliver, entry, record, stored, tuples, upload, write_tables
-
-JOBS = find_jobs()
-
-
-class Bench:
-    """A folder of input tables and a folder for outputs."""
-
-    def __init__(self, spark, folder: Path) -> None:
-        self.spark, self.tables, self.out = spark, write_tables(folder / "in"), folder / "out"
-
-    def run(self, job: str, *options, **tables):
-        deliver(self.tables, **tables)
-        return JOBS[job](self.spark, self.tables, *options)
-
-    def run_into_folder(self, job: str, options: dict | None = None, **tables):
-        deliver(self.tables, **tables)
-        return JOBS[job](self.spark, self.tables, str(self.out), **options or {})
-
-    def on_disk(self, pattern: str) -> list[dict]:
-        files = sorted(self.out.glob(f"{pattern}/**/*.parquet"))
-        return [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
-
-
-def visit(number, device_id, time=at(), finding="ok"):
-    return {"inspection_id": number, "device_id": device_id, "inspected_at": time, "finding": finding}
-
-
-def dump(number, *bodies):
-    content = "\n".join(map(json.dumps, bodies))
-    return {"file_id": number, "saved_at": at(hours=9), "layout": "lines", "content": content}
-
-
-def unit(name, base, factor, low, high):
-    return {"unit": name, "base_unit": base, "factor": factor, "low_limit": low, "high_limit": high}
+from tests.rows import at, deliver, entry, record, stored, tuples, upload
+from tests.workbench import JOBS, dump, examples_in, unit, visit
 
 
 def example_three_days_without_an_id_are_attributed_in_full(bench):
@@ -74,7 +38,7 @@ def example_a_usage_of_long_ago_still_weighs_something(bench):
 
 def example_watt_hours_and_registers_are_billed_as_kwh(bench):
     history = [stored("w", at(hours=17), 3420, unit="Wh"), stored("w", at(), 400_001, unit="Wh")]
-    history += [stored("r", at(hours=h), n, unit="kWh") for h, n in [(8, 900), (9, 950), (10, 1020)]]
+    history += [stored("r", at(hours=8 + h), n, unit="kWh") for h, n in enumerate([900, 950, 1020])]
     found = bench.run(
         "time_of_use_usage",
         warehouse_readings=history,
@@ -101,7 +65,7 @@ def example_dead_and_mute_meters_have_completeness_zero(bench):
 
 def example_a_meter_that_reports_every_five_minutes_alerts_on_a_spike(bench):
     history = [stored("a", at(minutes=5 * step), 100) for step in range(12 * 72)]
-    records = [record(n, "a", at(days=4), reading=value) for n, value in enumerate([100, 300, 1001])]
+    records = [record(n, "a", at(days=4), reading=r) for n, r in enumerate([100, 300, 1001])]
     found = bench.run("stream_learned_alerts", warehouse_readings=history, stream_records=records)
     assert tuples(found, "sequence_no", "high_limit") == [(1, 100), (2, 100)]
 
@@ -201,7 +165,8 @@ def example_the_edge_service_resumes_and_feeds_the_alert_processor(bench):
         ("unknown", 15.7, None, False, at(seconds=2).timestamp()),
     ]
     sunk = bench.spark.read.json(f"{bench.out}/records")
-    assert tuples(sunk, "sequence_no", "key") == [(1, "a"), (3, "unknown")] and "value" in sunk.columns
+    assert tuples(sunk, "sequence_no", "key") == [(1, "a"), (3, "unknown")]
+    assert "value" in sunk.columns
     bench.run("edge_service_stream", f"{bench.out}/plain")
     source = Source("stream_records", f"{bench.out}/plain/records")
     processor = AlertProcessor(source, f"{bench.out}/alerts")
@@ -218,7 +183,8 @@ def example_recovery_starts_after_each_shards_last_stored_record(bench):
     found = bench.run_into_folder(
         "consumer_recovery", stream_records=later, warehouse_readings=[stored("a", at(hours=3), 1)]
     )
-    assert tuples(found, "sequence_no", "start_after") == [(0, None), (3, 2), (4, 2), (5, 2), (6, 2)]
+    republished = [(0, None), (3, 2), (4, 2), (5, 2), (6, 2)]
+    assert tuples(found, "sequence_no", "start_after") == republished
     assert tuples(found.where("sequence_no > 4"), "data_hex") == [("",), ("FF0A",)]
     chosen = JOBS["consumer_recovery"](
         bench.spark, bench.tables, start="latest", positions={"shard-1": 5}
@@ -292,15 +258,9 @@ def example_the_rebuilt_history_takes_the_last_ingested_source(bench):
     assert tuples(aside, "source", "reason") == [("dump", "no_timestamp"), ("dump", "not_object")]
 
 
-EXAMPLES = [name.removeprefix("example_") for name in dir() if name.startswith("example_")]
-
-
-@pytest.mark.parametrize("name", EXAMPLES)
-def test_example(spark, tmp_path_factory, side_by_side, name):
-    def check(name):
-        globals()[f"example_{name}"](Bench(spark, tmp_path_factory.mktemp(name)))
-
-    side_by_side(check)
+@pytest.mark.parametrize("example", examples_in(globals()))
+def test_example(run_example, example):
+    run_example()
 
 
 def test_a_starting_position_reaches_a_connector_that_takes_one():
