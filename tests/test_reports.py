@@ -82,7 +82,9 @@ def test_tariff_bands_follow_summer_time(spark):
     winter, summer = at(hours=16), at(days=100, hours=16)
     rows = [stored("a", time, 1, unit="kWh") for time in (winter, summer, at(days=100, hours=23))]
     units = frame(spark, "unit_limits", [{"unit": "kWh", "base_unit": "kWh", "factor": 1.0}])
-    bands = usage.split_by_tariff(history_of(spark, rows), units, "Europe/Dublin")
+    registry = frame(spark, "meter_registry", [])
+    used = usage.electricity_used(history_of(spark, rows), registry, units)
+    bands = usage.split_by_tariff(used, "Europe/Dublin")
     assert tuples(bands, "local_day", "band") == [
         (winter.date(), "day"),
         (summer.date(), "peak"),
