@@ -69,8 +69,10 @@ class _Encoder:
         vocabulary = self._tokenizer.get_vocab() if suffix else {}
         self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
-        by_word = suffix and self._by_word([_PROBE]) == self._whole([_PROBE])
-        self.encode = self._by_word if by_word else self._whole
+        self._splits = bool(suffix) and self._by_word([_PROBE]) == self._whole([_PROBE])
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        return self._by_word(texts) if self._splits else self._whole(texts)
 
     def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
         encoded = (
