@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,9 @@ from meterline.llm.frames import (
     with_fields,
     with_new_text,
 )
+from meterline.llm.window_filter import WindowFilter
 from meterline.llm.words import ALPHANUMERIC, Span, Words, merge_spans
+from meterline.sources.folders import scratch_scope
 
 _HITS = f"struct<spans: {SPANS}, item_ids: array<string>>"
 _RESULT = f"n_words bigint, n_hit bigint, spans {SPANS}, item_ids array<string>, clean_text binary"
@@ -45,8 +48,9 @@ def decontaminate(
     items hit, as sorted strings) and `clean_text` (the text without the spans).
 
     The corpus is streamed past the broadcast automaton without a shuffle. One automaton holds at
-    most `shard_bytes` of items plus one item. A larger benchmark costs one scan per shard, and a
-    join that brings the hits together.
+    most `shard_bytes` of items plus one item. A larger benchmark costs one more scan, which sets
+    aside the distinct texts that may hold a hit. Only those meet the further automata, and a join
+    brings their hits back.
 
     Null and empty texts have no words, and a null text has a null `clean_text`. Repeated rows each
     get their result, and `doc_id` isn't read. Items that share an id count once; one without an id
@@ -64,13 +68,15 @@ def decontaminate(
     nothing, earlier = F.lit(None).cast(_HITS), unused_name(docs, "earlier")
     digest, digest_name = F.sha2(text_bytes(), 256), unused_name(docs, "digest")
     if others:
-        hits = None
-        for shard in others:
-            found = with_fields(docs.select("text"), search(shard, nothing)).where("n_hit > 0")
-            found = store(found.select(digest.alias(digest_name), "spans", "item_ids").distinct())
-            hits = hits.union(found) if hits else found
-        joined = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
-        hits = store(hits.groupBy(digest_name).agg(F.struct(*joined).alias(earlier)))
+        screen = _screen(others, len(others) * shard_bytes, min_words, min_coverage)
+        with scratch_scope() as scratch:
+            suspects, parts = store(docs.select("text").where(screen).distinct()), []
+            for shard in others:
+                found = with_fields(suspects, search(shard, nothing)).where("n_hit > 0")
+                parts.append(store(found.select(digest.alias(digest_name), "spans", "item_ids")))
+            joined = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+            hits = reduce(DataFrame.union, parts).groupBy(digest_name)
+            hits = scratch.keep(store(hits.agg(F.struct(*joined).alias(earlier))))
         docs = docs.join(hits, digest == F.col(digest_name), "left").drop(digest_name)
     searched = with_fields(docs, search(last, F.col(earlier) if others else nothing)).drop(earlier)
     return searched.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), "text"))
@@ -102,6 +108,28 @@ def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
         count = math.ceil(count * fullest / shard_bytes)
 
 
+def _hit_widths(items: Words, min_words: int, coverage: float) -> np.ndarray:
+    """For each item, the fewest consecutive words of it that are a hit."""
+    return np.minimum(min_words, np.ceil(coverage * items.counts)).astype(np.int64)
+
+
+def _screen(shards: Sequence[DataFrame], size: int, min_words: int, coverage: float) -> Column:
+    """Whether a `text` may have a hit in one of the shards, by a filter of up to `size` bytes."""
+    windows = WindowFilter(size)
+    for shard in shards:
+        items = Words(shard.toArrow()["text"].to_pylist(), ALPHANUMERIC, lower=True)
+        windows.add(items, _hit_widths(items, min_words, coverage))
+    shared = shards[0].sparkSession.sparkContext.broadcast(cloudpickle.dumps(windows))
+
+    def compute(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        known = pickle.loads(shared.value)
+        for chunk in chunks:
+            words = Words(chunk["text"].to_pylist(), ALPHANUMERIC, lower=True)
+            yield {"suspect": known.may_share(words)}
+
+    return per_text(compute, "suspect boolean", text_bytes())["suspect"]
+
+
 class _ItemIndex:
     """The automaton of some items, and the states at which a hit on one of them is complete."""
 
@@ -114,8 +142,8 @@ class _ItemIndex:
         self.vocabulary = pd.Index(np.unique(hashes))
         self.automaton = SuffixAutomaton(sequences)
         self.items: dict[int, dict[int, list[str | None]]] = {}
-        for item, symbols in zip(ids, sequences):
-            width = min(min_words, math.ceil(coverage * len(symbols)))
+        widths = _hit_widths(words, min_words, coverage).tolist()
+        for item, symbols, width in zip(ids, sequences, widths):
             for state in self.automaton.window_states(symbols, width):
                 self.items.setdefault(width, {}).setdefault(state, []).append(item)
         self.shortest = min(self.items, default=min_words)
