@@ -17,6 +17,7 @@ from meterline.functions.times import (
     period_number,
     shifted,
 )
+from meterline.operators.busy_keys import BusyKeys
 from meterline.operators.measurements import measurements, read_history
 from meterline.operators.registry import read_registry, timeline_with_entries, with_entry_in_force
 from meterline.operators.sequences import activity_spans, runs, silences
@@ -75,17 +76,19 @@ def find_outages(
     )
     spans = activity_spans(wired, ["gateway_id"], "ingested_at", min_silence)
     outages = materialize(silences(spans, ["gateway_id"], min_silence))
+    busy = BusyKeys.of(wired, "gateway_id")
 
     start, end = F.col("silent_from"), F.col("silent_to")
     event, ingested = F.col("event_time"), F.col("ingested_at")
     devices_before = (
-        _join_within(wired, ingested, outages, shifted(start, -DAY), start)
+        _join_within(wired, ingested, outages, shifted(start, -DAY), start, busy)
         .groupBy(*outages.columns)
         .agg(F.count_distinct("device_id").alias("devices_before"))
     )
     delayed = wired.where(micros_between(event, ingested) > micros(HOUR))
+    oldest = F.greatest(start, shifted(end, -MAX_DELAY))
     recovered = (
-        _join_within(delayed, event, outages, F.greatest(start, shifted(end, -MAX_DELAY)), end)
+        _join_within(delayed, event, outages, oldest, end, busy)
         .where((ingested >= end) & (event > start) & (event < shifted(end, -HOUR)))
         .groupBy(*outages.columns)
         .agg(F.count("*").alias("recovered"))
@@ -94,18 +97,22 @@ def find_outages(
 
 
 def _join_within(
-    rows: DataFrame, time: Column, outages: DataFrame, earliest: Column, latest: Column
+    rows: DataFrame,
+    time: Column,
+    outages: DataFrame,
+    earliest: Column,
+    latest: Column,
+    busy_gateways: BusyKeys,
 ) -> DataFrame:
     """Pair each outage with its gateway's rows whose `time` lies between two of its instants.
 
     The day is part of the join key, so a row meets only the few outages near it in time.
     """
     days = F.sequence(period_number(earliest, DAY), period_number(latest, DAY))
-    return (
-        rows.withColumn("day", period_number(time, DAY))
-        .join(outages.withColumn("day", F.explode(days)), ["gateway_id", "day"])
-        .where(time.between(earliest, latest))
-    )
+    dated = rows.withColumn("day", period_number(time, DAY))
+    daily = outages.withColumn("day", F.explode(days))
+    near = busy_gateways.join(dated, daily, ["gateway_id", "day"], F.struct("device_id", time))
+    return near.where(time.between(earliest, latest))
 
 
 def gateway_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from meterline.functions.clocks import is_plausible
 from meterline.functions.readings import is_usage
 from meterline.functions.times import hour_of_day
 from meterline.models.forecast import fit_usage_models, hourly_limits
+from meterline.operators.busy_keys import BusyKeys
 from meterline.operators.measurements import read_history, usage_by_hour, usage_measurements
 from meterline.operators.records import decode
 from meterline.rules import DEFAULT_RULES, Rules
@@ -54,13 +55,14 @@ def start_scoring(
     output_dir: str,
     min_score: float = 8,
     every: str | None = None,
+    busy_devices: BusyKeys = BusyKeys(),
 ) -> StreamingQuery:
     """Append the usage readings over `min_score` spreads above their median to `outliers`."""
     reading = F.col("reading")
+    usage = decode(records, ["reading"]).where(is_usage(reading))
+    keyed_baselines = baselines.withColumnRenamed("device_id", "partition_key")
     outliers = (
-        decode(records, ["reading"])
-        .where(is_usage(reading))
-        .join(baselines.withColumnRenamed("device_id", "partition_key"), "partition_key")
+        busy_devices.join(usage, keyed_baselines, ["partition_key"], F.col("sequence_no"))
         .select("sequence_no", "partition_key", "reading", "median", "spread")
         .withColumn("score", (reading - F.col("median")) / F.col("spread"))
         .where(F.col("score") > min_score)
@@ -73,9 +75,11 @@ def stream_baseline_scoring(
 ) -> DataFrame:
     """Score live readings against each meter's own history, which is learned at the first start."""
     store = Store(spark, output_dir or new_folder(spark, "baseline-scoring"))
-    baselines = store.write_once("baselines", learn_baselines(read_history(spark, data_dir)))
+    history = read_history(spark, data_dir)
+    baselines = store.write_once("baselines", learn_baselines(history))
     records = stream_table(spark, data_dir, "stream_records")
-    start_scoring(records, baselines, store.root, every=every).awaitTermination()
+    busy = BusyKeys.of(history, "device_id")
+    start_scoring(records, baselines, store.root, every=every, busy_devices=busy).awaitTermination()
     return spark.read.schema(OUTLIER_SCHEMA).parquet(f"{store.root}/outliers")
 
 
@@ -85,6 +89,7 @@ def start_limit_checks(
     output_dir: str,
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
+    busy_devices: BusyKeys = BusyKeys(),
 ) -> StreamingQuery:
     """Append the readings above their meter's `high_limit` for that hour of day to `breaches`.
 
@@ -95,10 +100,10 @@ def start_limit_checks(
     time = F.when(is_believed, F.col("event_time")).otherwise(F.col("arrival_time"))
     limit = F.least("high_limit", F.lit(rules.alert_threshold))
     keyed_limits = limits.withColumnRenamed("device_id", "partition_key")
+    timed = decode(records, ["reading", "event_time"]).withColumn("hour_of_day", hour_of_day(time))
+    keys = ["partition_key", "hour_of_day"]
     breaches = (
-        decode(records, ["reading", "event_time"])
-        .withColumn("hour_of_day", hour_of_day(time))
-        .join(keyed_limits, ["partition_key", "hour_of_day"], "left")
+        busy_devices.join(timed, keyed_limits, keys, F.col("sequence_no"), "left")
         .where(F.col("reading") > limit)
         .withColumns({"learned": F.col("high_limit").eqNullSafe(limit), "high_limit": limit})
         .select("sequence_no", "partition_key", "reading", "high_limit", "learned")
@@ -118,8 +123,10 @@ def stream_learned_alerts(
     Single readings are judged, so the limits are learned from each hour's highest single reading.
     """
     store = Store(spark, output_dir or new_folder(spark, "learned-alerts"))
-    models = fit_usage_models(usage_by_hour(read_history(spark, data_dir), combine=F.max))
+    history = read_history(spark, data_dir)
+    models = fit_usage_models(usage_by_hour(history, combine=F.max))
     limits = store.write_once("limits", hourly_limits(models))
     records = stream_table(spark, data_dir, "stream_records")
-    start_limit_checks(records, limits, store.root, rules, every).awaitTermination()
+    busy = BusyKeys.of(history, "device_id")
+    start_limit_checks(records, limits, store.root, rules, every, busy).awaitTermination()
     return spark.read.schema(BREACH_SCHEMA).parquet(f"{store.root}/breaches")
