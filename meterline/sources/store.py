@@ -106,6 +106,10 @@ class Store:
         """A table that each commit adds rows to; only the given days if it is written by day."""
         return self.changes(table, schema, days).drop("commit")
 
+    def added_by(self, number: int, table: str, schema: Schema) -> DataFrame:
+        """The rows that one of a table's commits wrote."""
+        return self._read(table, [number], schema).drop("commit")
+
     def upserted(
         self, table: str, schema: Schema, keys: Sequence[str], days: Days | None = None
     ) -> DataFrame:

@@ -89,11 +89,13 @@ def start_committing(
     write_batch: Callable[[DataFrame, Draft], None],
     every: str | None,
     output_mode: str = "append",
+    after_commit: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Turn each micro-batch into one commit of the store, holding all that `write_batch` writes.
 
     Spark repeats the last batch after a stop. If its commit was made, the repeat writes nothing,
     and if not, nothing of the first attempt is visible. Commit 0 is left free for starting data.
+    `after_commit` is called for a repeated batch too, so it can finish what a stop cut short.
     """
     progress_dir = f"{store.root}/_progress/{job}"
     if store.has(1) and not SharedPath(store.spark, progress_dir).exists():
@@ -104,9 +106,11 @@ def start_committing(
         if store.has(batch_id + 1):
             # Stateful operators upstream only advance if their output is consumed.
             batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(), store.commit(batch_id + 1) as draft:
-            write_batch(batch, draft)
+        else:
+            with scratch_scope(), store.commit(batch_id + 1) as draft:
+                write_batch(batch, draft)
+        if after_commit:
+            after_commit()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
     return start(writer, progress_dir, every)
