@@ -140,7 +140,9 @@ def premises_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def electricity_used(history: DataFrame, registry: DataFrame, unit_limits: DataFrame) -> DataFrame:
+def electricity_used(
+    history: DataFrame, registry: DataFrame, unit_limits: DataFrame, *carried: str
+) -> DataFrame:
     """The kWh `amount` that each measurement stands for, if that is within its own unit's limits.
 
     A register meter's is the rise since its total before, or all of a total that has fallen to a
@@ -148,9 +150,10 @@ def electricity_used(history: DataFrame, registry: DataFrame, unit_limits: DataF
     """
     amount, earlier = F.col("amount"), F.col("before.amount")
     units = unit_limits.where(F.col("base_unit") == "kWh")
-    converted = measurements(history, "unit").join(units, "unit").select(
+    converted = measurements(history, "unit", *carried).join(units, "unit").select(
         "device_id",
         "event_time",
+        *carried,
         (F.col("reading") * F.col("factor")).alias("amount"),
         *(
             (F.coalesce(name, F.lit(getattr(DEFAULT_RULES, name))) * F.col("factor")).alias(name)

@@ -51,6 +51,11 @@ SCHEMAS = {
     "unit_limits": (
         "unit string, base_unit string, factor double, low_limit double, high_limit double"
     ),
+    # Cents per kWh by site and local hours, with one row per band and change of price.
+    "tariffs": (
+        "tariff_id bigint, site string, time_zone string, valid_from timestamp, band string, "
+        "from_hour int, to_hour int, price double"
+    ),
 }
 
 

@@ -70,7 +70,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         random.shuffle(rows)
-    return tables
+    return tables | {"tariffs": _tariffs(random)}
 
 
 def _spelled(random: Random, time: datetime) -> str:
@@ -254,3 +254,20 @@ def _inspections(random: Random) -> list[dict]:
         }
         for number in range(60)
     ]
+
+
+def _tariffs(random: Random) -> list[dict]:
+    zones = ["Europe/Dublin", "America/St_Johns", "Asia/Kolkata"] * 2 + ["Harbour/Local", None]
+    return [
+        {
+            "tariff_id": number,
+            "site": random.choice(SITES),
+            "time_zone": random.choice(zones),
+            "valid_from": at(days=random.choice([-99, 1, 3, 3, 99])),
+            "band": random.choice(["night", "day", "day", "peak", None]),
+            "from_hour": random.choice([0, 8, 8, 17, 23, 24, None]),
+            "to_hour": random.choice([0, 8, 17, 19, 24, 25]),
+            "price": random.choice([-2.0, 0.0, 12.5, 30.25, float("nan"), float("inf"), None]),
+        }
+        for number in range(120)
+    ]
