@@ -7,9 +7,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many rows of one key are left to a single task, as splitting them would cost more.
+SLICE_ROWS_SETTING = "spark.meterline.sliceRows"
+DEFAULT_SLICE_ROWS = 100_000
+
 _LANE = "_lane"
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """The session's value of `SLICE_ROWS_SETTING`."""
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 @dataclass(frozen=True)
 class BusyKeys:
     """The hashes of the keys with more than one task's share of some rows, by their lanes.
@@ -22,8 +31,21 @@ class BusyKeys:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "BusyKeys":
         """Count the rows of each `key`. For a stream, its history stands in."""
+        return cls._counted(rows, key, rows.count(), 1)
+
+    @classmethod
+    def among(cls, rows: DataFrame, key: str, total: int) -> "BusyKeys":
+        """`of` for each pass of an iteration, which knows that it has at most `total` rows.
+
+        No key within `rows_per_task` is busy, so a pass with few rows left runs no job for this.
+        """
+        least_share = rows_per_task(rows)
+        return cls._counted(rows, key, total, least_share) if total > least_share else cls()
+
+    @classmethod
+    def _counted(cls, rows: DataFrame, key: str, total: int, least_share: int) -> "BusyKeys":
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = rows.count() // tasks + 1
+        share = max(total // tasks + 1, least_share)
         sizes = rows.groupBy(F.xxhash64(key)).count()
         by_lanes = defaultdict(list)
         for key_hash, size in sizes.where(F.col("count") > share).collect():

@@ -2,6 +2,8 @@
 
 Every pass is written to the shared folder in place of the one before. None holds more than one row
 per node or edge, so a deep or wide tree never turns into its pairs of ancestors and descendants.
+As paths double, ever more nodes point at the same few, so each pass finds those hubs anew and deals
+their descendants to several tasks.
 """
 
 from collections.abc import Sequence
@@ -9,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.busy_keys import BusyKeys
 from meterline.operators.frames import look_up
 from meterline.sources.folders import materialize, scratch_scope, supersede
 
@@ -35,19 +38,7 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     # Outside loops, the open node nearest to its end closes in every pass.
     open_before = None
     while (still_open := paths.where(is_open).count()) not in (0, open_before):
-        stretches = paths.select(F.col("node").alias("next"), F.struct("*").alias("beyond"))
-        extended = (
-            paths.where(is_open)
-            .join(stretches, "next", "left")
-            .select(
-                "node",
-                "beyond.next",
-                "beyond.top",
-                (F.col("hops") + 1 + F.col("beyond.hops")).alias("hops"),
-                (F.col("weight") + F.col("beyond.weight")).alias("weight"),
-            )
-        )
-        paths = supersede(paths, paths.where(~is_open).union(extended))
+        paths = supersede(paths, _double_stretches(paths, still_open))
         open_before = still_open
     state = F.when(is_open, "loop").when(F.col("top").isNull(), "orphaned").otherwise("connected")
     found = F.when(~is_open, F.struct(F.col("top").alias("root"), "hops", "weight"))
@@ -55,6 +46,20 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     return traced.select("node", "state", "found.*")
 
 
+def _double_stretches(paths: DataFrame, still_open: int) -> DataFrame:
+    growing = paths.where(F.col("next").isNotNull())
+    stretches = paths.select(F.col("node").alias("next"), F.struct("*").alias("beyond"))
+    hubs = BusyKeys.among(growing, "next", still_open)
+    extended = hubs.join(growing, stretches, ["next"], F.col("node"), "left").select(
+        "node",
+        "beyond.next",
+        "beyond.top",
+        (F.col("hops") + 1 + F.col("beyond.hops")).alias("hops"),
+        (F.col("weight") + F.col("beyond.weight")).alias("weight"),
+    )
+    return paths.where(F.col("next").isNull()).union(extended)
+
+
 def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     """Sum `values` over each `node` and all nodes from which `parent` leads to it, each once.
 
@@ -67,9 +72,9 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
             "node", F.col("parent").alias("ancestor"), F.col("node").alias("least"), *values
         )
     )
-    receivers_before = None
+    size, receivers_before = state.count(), None
     while True:
-        state = supersede(state, _double_reach(state, values))
+        state = supersede(state, _double_reach(state, size, values))
         receiving = state.where("received")
         receivers, renamed = receiving.agg(F.count("*"), F.count_if("renamed")).first()
         if receivers == 0 or (receivers == receivers_before and renamed == 0):
@@ -88,7 +93,7 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     return state.where(~F.col("received")).select("node", *values).union(on_loops)
 
 
-def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
+def _double_reach(state: DataFrame, size: int, values: Sequence[str]) -> DataFrame:
     # Sums on a loop keep doubling and may overflow, but they are never used.
     added = (F.try_add(name, F.zeroifnull(F.col("below")[name])).alias(name) for name in values)
     handed_up = state.groupBy(F.col("ancestor").alias("node")).agg(
@@ -98,18 +103,16 @@ def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:
         F.col("node").alias("looked_up"), F.struct("ancestor", "least").alias("above")
     )
     # A node without an ancestor looks itself up, which changes nothing and avoids a hot null key.
-    return (
-        state.join(handed_up, "node", "left")
-        .withColumn("looked_up", F.coalesce("ancestor", "node"))
-        .join(ancestors, "looked_up", "left")
-        .select(
-            "node",
-            "above.ancestor",
-            F.least("least", "above.least").alias("least"),
-            *added,
-            F.col("below").isNotNull().alias("received"),
-            (F.col("above.least") < F.col("least")).alias("renamed"),
-        )
+    asking = state.withColumn("looked_up", F.coalesce("ancestor", "node"))
+    hubs = BusyKeys.among(asking, "looked_up", size)
+    asking = asking.join(handed_up, "node", "left")
+    return hubs.join(asking, ancestors, ["looked_up"], F.col("node"), "left").select(
+        "node",
+        "above.ancestor",
+        F.least("least", "above.least").alias("least"),
+        *added,
+        F.col("below").isNotNull().alias("received"),
+        (F.col("above.least") < F.col("least")).alias("renamed"),
     )
 
 

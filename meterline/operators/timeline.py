@@ -16,14 +16,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meterline.operators.busy_keys import rows_per_task
 from meterline.operators.frames import join_null_safe
 from meterline.sources.folders import materialize
 
-# A key is cut into slices if it has more rows than this setting and more than one slice's share of
+# A key is cut into slices if it has more than `rows_per_task` and more than one slice's share of
 # all rows. There are at most `MAX_SLICES` or two per shuffle partition, whichever is more, so an
 # uncut key is at most half a task's work and the lists of large keys and cut points stay bounded.
-SLICE_ROWS_SETTING = "spark.meterline.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
 MAX_SLICES = 10_000
 
 _SLICE = "_slice"
@@ -220,7 +219,7 @@ def _find_large_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]
     Keys are told apart by a hash. A collision only slices a key that didn't need it.
     """
     spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = rows_per_task(rows)
     most = max(MAX_SLICES, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("size"))

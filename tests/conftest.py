@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterline import build_session
-from meterline.operators.timeline import SLICE_ROWS_SETTING
+from meterline.operators.busy_keys import SLICE_ROWS_SETTING
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 from tests.workbench import Bench

@@ -5,8 +5,12 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from meterline.operators import graphs
+from meterline.operators.busy_keys import SLICE_ROWS_SETTING
 from meterline.operators.graphs import connected_components, subtree_totals, trace_to_roots
+from meterline.sources.folders import supersede
 from tests.rows import tuples
 
 
@@ -72,6 +76,27 @@ def test_subtree_totals(spark, side_by_side, name):
     side_by_side(check)
 
 
+def test_a_hubs_descendants_are_split_without_adaptive_execution(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SLICE_ROWS_SETTING, "20")
+    leaves, fullest = range(1, 1201), []
+
+    def measured(table, rows):
+        found = rows.withColumn("task", F.spark_partition_id()).collect()
+        fullest.append(max(Counter(row.task for row in found).values()))
+        return supersede(table, rows)
+
+    monkeypatch.setattr(graphs, "supersede", measured)
+    nodes = as_nodes(session, {0: None} | dict.fromkeys(leaves, 0))
+    paths = tuples(trace_to_roots(nodes), "node", "root", "hops", "weight")
+    assert paths == [(0, 0, 0, 0), *((leaf, 0, 1, leaf * leaf) for leaf in leaves)]
+    totals = tuples(subtree_totals(nodes, ["weight"]), "node", "weight")
+    assert totals == [(0, sum(n * n for n in leaves)), *((leaf, leaf * leaf) for leaf in leaves)]
+    assert max(fullest) < len(leaves) / 2
+
+
 def test_connected_components(spark):
     random = Random(0)
     shuffled_path = random.sample(range(1000, 1200), 200)
