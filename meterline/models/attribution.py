@@ -6,17 +6,22 @@ and goes to the one that fits best in time, battery, unit and type. Some meters
 often than planned and leave no holes; they get the readings around theirs that fit nothing else.
 """
 
+import json
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.clocks import is_plausible
 from meterline.functions.readings import is_battery_level
 from meterline.functions.times import (
+    DAY,
     MINUTE,
     SECOND,
     floor_div,
     micros,
     micros_between,
+    period_number,
     seconds_between,
 )
 from meterline.operators.frames import join_null_safe
@@ -44,22 +49,28 @@ def expected_reports(history: DataFrame, registry: DataFrame, orphans: DataFrame
     Each row has the meter's traits, a `time`, its `period_s` and whether it is `on_beat`. A chatty
     meter has one row off the beat for each period in which it talks. Where the registry plans no
     period, the meter's own spacing stands in, to the nearest minute. A beat holds through a whole
-    gap, and before a meter's first and after its last measurement as far as there are `orphans`.
+    gap, and before a meter's first and after its last measurement. Only the beats on days with
+    `orphans` are listed, so a stray time that is years off doesn't cost the years in between.
     """
-    times = F.unix_micros("time")
-    earliest, latest = map(F.lit, orphans.agg(F.min(times), F.max(times)).first())
     since_last = micros_between("before.event_time", "event_time")
     until_next = micros_between("event_time", "after.event_time")
     planned = F.col("entry.period_s").cast("bigint") * micros(SECOND)
     minutes_apart = F.rint(F.least(since_last, until_next) / micros(MINUTE)).cast("bigint")
     period, now, on_beat = F.col("period"), F.unix_micros("event_time"), F.col("beat") != 0
-    beats_before = F.when(F.col("before").isNull(), floor_div(earliest - now, period))
-    beats_after = F.coalesce(
-        F.rint(until_next / period).cast("bigint") - 1, floor_div(latest - now, period) + 1
-    )
-    first_beat, last_beat = F.least(beats_before, F.lit(0)), F.greatest(beats_after, F.lit(0))
-    some_beats = F.sequence("beat", F.least(F.col("beat") + BEATS_AT_ONCE - 1, last_beat))
+    # Null leaves that side open.
+    first_missed = F.when(F.col("before").isNotNull(), 1)
+    last_missed = F.rint(until_next / period).cast("bigint") - 1
+
+    def missed_within(span: Column) -> Column:
+        first = F.greatest(first_missed, -floor_div(now - span["start"], period))
+        last = F.least(last_missed, floor_div(span["end"] - now, period))
+        return F.struct(first.alias("first_beat"), last.alias("last_beat"))
+
     is_chatty = since_last + until_next < 1.5 * period
+    own = F.when(is_chatty, F.struct(F.lit(0).alias("first_beat"), F.lit(0).alias("last_beat")))
+    runs = F.concat(F.transform(_spans_with(orphans), missed_within), F.array(own))
+    first_beat, last_beat = F.col("first_beat"), F.col("last_beat")
+    some_beats = F.sequence("beat", F.least(F.col("beat") + BEATS_AT_ONCE - 1, last_beat))
     time = F.when(on_beat, now + F.col("beat") * period).otherwise(now - F.pmod(now, period))
     return (
         timeline_with_entries(measurements(history, *TRAITS).drop("reading"), registry, "period_s")
@@ -67,6 +78,8 @@ def expected_reports(history: DataFrame, registry: DataFrame, orphans: DataFrame
         .rows.withColumn("observed", minutes_apart * micros(MINUTE))
         .withColumn("period", F.when(planned > 0, planned).otherwise(F.col("observed")))
         .where(period > 0)
+        .select("*", F.inline(runs))
+        .where(first_beat <= last_beat)
         .withColumn("beat", F.explode(F.sequence(first_beat, last_beat, F.lit(BEATS_AT_ONCE))))
         .withColumn("beat", F.explode(some_beats))
         .where(on_beat | is_chatty)
@@ -82,6 +95,21 @@ def expected_reports(history: DataFrame, registry: DataFrame, orphans: DataFrame
     )
 
 
+def _spans_with(orphans: DataFrame) -> Column:
+    """The `start` and `end` in microseconds between which a beat may fit one of the orphans.
+
+    One row per day is collected, and orphans less than a day apart share a span.
+    """
+    time, margin = F.unix_micros("time"), math.ceil(MAX_PENALTY * micros(SECOND))
+    days = orphans.groupBy(period_number("time", DAY)).agg(F.min(time), F.max(time))
+    spans = []
+    for _, first, last in sorted(days.collect()):
+        if not spans or first - spans[-1]["end"] >= micros(DAY):
+            spans.append({"start": first - margin})
+        spans[-1]["end"] = last + margin
+    return F.from_json(F.lit(json.dumps(spans)), "array<struct<start: bigint, end: bigint>>")
+
+
 def best_matches(orphans: DataFrame, expected: DataFrame) -> DataFrame:
     """Per distinct `time` and traits of the orphans: the best expected report that is good enough.
 

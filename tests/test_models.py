@@ -254,3 +254,14 @@ def test_meters_on_the_same_beat_are_told_apart_by_battery(strained):
         frame(strained, "warehouse_readings", history), frame(strained, "meter_registry", registry)
     )
     assert tuples(found, "device_id", "battery") == [(None, None), *batteries.items()]
+
+
+def test_a_stray_time_costs_only_the_beats_of_its_own_day(spark):
+    lost = [at(hours=3, seconds=-4), at(hours=4, seconds=4), at(days=-9000), at(days=9000)]
+    known = [stored("a", at(hours=hour), 5) for hour in (0, 1, 2, 5, 6)]
+    history = frame(spark, "warehouse_readings", known + [stored("unknown", t, 7) for t in lost])
+    registry = frame(spark, "meter_registry", [entry(1, "a", period_s=3600)])
+    orphans = spark.createDataFrame(pa.table({"time": lost}))
+    beats = tuples(attribution.expected_reports(history, registry, orphans), "time")
+    assert beats == [(at(days=-9000),), (at(hours=3),), (at(hours=4),), (at(days=9000),)]
+    assert tuples(attribution.attribute_unknown(history, registry), "device_id") == [("a",)] * 4
