@@ -124,9 +124,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(links):
+    while size := _size_unless_stars(links):
         with scratch_scope() as scratch:
-            links = scratch.keep(supersede(links, _small_star(_large_star(links))))
+            links = scratch.keep(supersede(links, _small_star(_large_star(links, size))))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -134,10 +134,10 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, size: int) -> DataFrame:
     """Hang each node's greater neighbours on its least neighbour."""
-    least = _least_neighbours(links).withColumnRenamed("high", "low")
-    hung = look_up(links, least, "low", "left")
+    least = materialize(_least_neighbours(links).withColumnRenamed("high", "low"))
+    hung = BusyKeys.among(links, "low", size).join(links, least, ["low"], F.col("high"), "left")
     return hung.select("high", F.coalesce("least", "low").alias("low"))
 
 
@@ -148,8 +148,10 @@ def _small_star(links: DataFrame) -> DataFrame:
     return hung.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a lesser neighbour has no other neighbour."""
+def _size_unless_stars(links: DataFrame) -> int:
+    """The number of links, or 0 once every node with a lesser neighbour has no other neighbour."""
     ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.min("end").alias("end"))
-    return degrees.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
+    is_unsettled = (F.col("end") == 0) & (F.col("links") > 1)
+    unsettled, all_ends = degrees.agg(F.bool_or(is_unsettled), F.sum("links")).first()
+    return all_ends // 2 if unsettled else 0

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.vectors import difference, length
+from meterline.operators.busy_keys import BusyKeys
 from meterline.sources.folders import materialize, supersede
 
 BLOCK_ROWS = 128
@@ -69,23 +70,28 @@ def _search_until(recall: float, vectors: DataFrame, k: int, block_rows: int) ->
             best = materialize(found)
         else:
             best = supersede(best, _keep_nearest(best.union(found), LEADS * k))
-        best = supersede(best, _keep_nearest(best.union(_second_hops(best, vectors)), LEADS * k))
+        hops = _second_hops(best, vectors, count * LEADS * k)
+        best = supersede(best, _keep_nearest(best.union(hops), LEADS * k))
         is_whole = best.where(F.size("found") >= k).count() == count
         if is_whole and best.join(radii, "id").agg(hits).first()[0] >= recall * k * len(sample):
             return best
 
 
-def _second_hops(best: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each id's list of its neighbours' neighbours."""
+def _second_hops(best: DataFrame, vectors: DataFrame, most_leads: int) -> DataFrame:
+    """Each id's list of its neighbours' neighbours.
+
+    Ties go to the least id, so a crowd of equal vectors ends up pointing at the same few hubs.
+    """
+    leads = best.select("id", F.explode("found.neighbour_id").alias("via"))
     onward = best.select(F.col("id").alias("via"), F.col("found.neighbour_id").alias("beyond"))
-    hops = (
-        best.select("id", F.explode("found.neighbour_id").alias("via"))
-        .join(onward, "via")
+    hubs = BusyKeys.among(leads, "via", most_leads)
+    pairs = (
+        hubs.join(leads, onward, ["via"], F.col("id"))
         .select("id", F.explode(F.array_remove("beyond", F.col("id"))).alias("neighbour_id"))
         .distinct()
-        .join(vectors.toDF("neighbour_id", "other"), "neighbour_id")
-        .join(vectors, "id")
     )
+    hops = hubs.join(pairs, vectors.toDF("neighbour_id", "other"), ["neighbour_id"], F.col("id"))
+    hops = hops.join(vectors, "id")
     distance = length(difference(F.col("vector"), F.col("other"))).alias("distance")
     return hops.groupBy("id").agg(F.collect_list(F.struct(distance, "neighbour_id")).alias("found"))
 

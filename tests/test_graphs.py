@@ -97,6 +97,12 @@ def test_a_hubs_descendants_are_split_without_adaptive_execution(spark, monkeypa
     assert max(fullest) < len(leaves) / 2
 
 
+def test_components_around_hubs_that_are_dealt_to_lanes(strained):
+    edges = [(0, 1), (1, 2), *((2, leaf) for leaf in range(3, 200)), (300, 301)]
+    found = connected_components(strained.createDataFrame(pa.table([*zip(*edges)], ["a", "b"])))
+    assert tuples(found, "node", "component") == [*((n, 0) for n in range(1, 200)), (301, 300)]
+
+
 def test_connected_components(spark):
     random = Random(0)
     shuffled_path = random.sample(range(1000, 1200), 200)
