@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import store
+from meterline.operators.busy_keys import BusyKeys
 
 VERDICTS = ("allow", "block")
 
 # The host after the first "://", and the path that follows it.
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_SALTS = 64
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -40,8 +40,8 @@ def judge_urls(
 
     A URL is expanded into those pairs of host suffix and path prefix that some rule has the shape
     of. They are joined to the rules on `prefix_bytes` of their SHA-256, and confirmed on all of it.
-    Rules within `broadcast_bytes` are broadcast. Beyond that the join is salted, since an
-    expression such as `com/` is in most URLs.
+    Rules within `broadcast_bytes` are broadcast. Beyond that the expressions are counted first,
+    since one such as `com/` is in most URLs, and only the rules of busy ones go to several tasks.
 
     A null URL or one without `://` has an empty host and path, and no rule fits it. Every input row
     gives one row, even if it is repeated or its id is null. A rule without a host or a known
@@ -57,9 +57,8 @@ def judge_urls(
     if (size or 0) <= broadcast_bytes:
         met = probes.join(F.broadcast(index), "prefix", "left")
     else:
-        salted = probes.withColumn("salt", F.pmod(F.hash("page_id", "path"), F.lit(_SALTS)))
-        copies = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        met = salted.join(copies, ["prefix", "salt"], "left")
+        page = F.struct("page_id", "host", "path")
+        met = BusyKeys.of(probes, "prefix").join(probes, index, ["prefix"], page, "left")
     confirmed = F.filter("rules", lambda rule: rule.digest == F.col("digest"))
     ranked = F.transform(confirmed, lambda rule: rule.dropFields("digest", "shape"))
     is_page = F.col("digest").isNull()
