@@ -7,6 +7,9 @@ can make one large. The pass ends by trying the neighbours of each vector's neig
 what fell into other blocks. Passes with new hyperplanes follow until a sample, searched exactly,
 shows that enough of the true neighbours have been found. Tables of all sizes go this way.
 
+Blocks grow with the table, up to a limit. A wider block costs only arithmetic within a task,
+whereas the further passes that narrow ones would need each shuffle the whole table many times over.
+
 The functions that run in tasks are nested, so executors don't need this package installed.
 """
 
@@ -15,15 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.vectors import difference, length
 from meterline.operators.busy_keys import BusyKeys
 from meterline.sources.folders import materialize, supersede
 
-BLOCK_ROWS = 128
-BLOCKS_PER_TASK = 4096
+# A table is cut into this many blocks, as long as their rows stay within the two bounds.
+BLOCKS = 16
+MIN_BLOCK_ROWS = 128
+MAX_BLOCK_ROWS = 16_384
+# This many rows are compared with their block at a time.
+STRIP_ROWS = 128
+ROWS_PER_TASK = 2**19
 # This many times the wanted neighbours are kept between passes, as leads to nearer ones.
 LEADS = 3
 HYPERPLANES = 256
@@ -33,13 +42,14 @@ RESOLUTION = 1e-7
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.95, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, k: int, recall: float = 0.95, block_rows: int | None = None
 ) -> DataFrame:
     """For each `id` and `vector`: `k` others as `neighbour_id`, with `rank` and exact `distance`.
 
-    About the share `recall` of them are no farther away than the true k-th neighbour.
+    About the share `recall` of them are no farther away than the true k-th neighbour. Unless
+    `block_rows` is given, it follows from the size of the table.
     """
-    if not (0 < recall < 1 and 0 < k < block_rows):
+    if not (0 < recall < 1 and 0 < k < (MIN_BLOCK_ROWS if block_rows is None else block_rows)):
         raise ValueError("recall must lie between 0 and 1, and k between 0 and block_rows")
     vectors = materialize(vectors.select("id", "vector"))
     best = _search_until(recall, vectors, k, block_rows)
@@ -49,12 +59,13 @@ def nearest_neighbours(
     )
 
 
-def _search_until(recall: float, vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
+def _search_until(recall: float, vectors: DataFrame, k: int, block_rows: int | None) -> DataFrame:
     count, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    block_rows = block_rows or min(max(math.ceil(count / BLOCKS), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
     if count < 2:
         return _search_blocks(vectors, k, block_rows)
     k, blocks = min(k, count - 1), math.ceil(count / block_rows)
-    tasks = max(min(cores, blocks), math.ceil(blocks / BLOCKS_PER_TASK))
+    tasks = max(min(cores, blocks), math.ceil(count / ROWS_PER_TASK))
     sample = vectors.orderBy(F.xxhash64("id")).take(SAMPLE_ROWS)
     sample_vectors = np.array([row.vector for row in sample])
     radii = materialize(_true_radii(vectors, [row.id for row in sample], sample_vectors, k))
@@ -70,34 +81,60 @@ def _search_until(recall: float, vectors: DataFrame, k: int, block_rows: int) ->
             best = materialize(found)
         else:
             best = supersede(best, _keep_nearest(best.union(found), LEADS * k))
-        hops = _second_hops(best, vectors, count * LEADS * k)
+        hops = _second_hops(best, vectors, count, LEADS * k)
         best = supersede(best, _keep_nearest(best.union(hops), LEADS * k))
         is_whole = best.where(F.size("found") >= k).count() == count
         if is_whole and best.join(radii, "id").agg(hits).first()[0] >= recall * k * len(sample):
             return best
 
 
-def _second_hops(best: DataFrame, vectors: DataFrame, most_leads: int) -> DataFrame:
-    """Each id's list of its neighbours' neighbours.
+def _second_hops(best: DataFrame, vectors: DataFrame, count: int, k: int) -> DataFrame:
+    """Per id and neighbour, those of the neighbour's neighbours that may be among its `k` nearest.
 
+    The two ends of a hop meet at the neighbour between them, so 2k vectors travel for k * k hops.
     Ties go to the least id, so a crowd of equal vectors ends up pointing at the same few hubs.
     """
-    leads = best.select("id", F.explode("found.neighbour_id").alias("via"))
-    onward = best.select(F.col("id").alias("via"), F.col("found.neighbour_id").alias("beyond"))
-    hubs = BusyKeys.among(leads, "via", most_leads)
-    pairs = (
-        hubs.join(leads, onward, ["via"], F.col("id"))
-        .select("id", F.explode(F.array_remove("beyond", F.col("id"))).alias("neighbour_id"))
-        .distinct()
+    via = F.explode("found.neighbour_id").alias("via")
+    leads = best.select("id", via)
+    hubs = BusyKeys.among(leads, "via", count * k)
+    onward = (
+        hubs.join(leads, vectors.toDF("via", "vector"), ["via"], F.col("id"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct(F.col("via").alias("id"), "vector")))
+        .toDF("via", "beyond")
     )
-    hops = hubs.join(pairs, vectors.toDF("neighbour_id", "other"), ["neighbour_id"], F.col("id"))
-    hops = hops.join(vectors, "id")
-    distance = length(difference(F.col("vector"), F.col("other"))).alias("distance")
-    return hops.groupBy("id").agg(F.collect_list(F.struct(distance, "neighbour_id")).alias("found"))
+    reach = F.when(F.size("found") >= k, F.array_max("found.distance")).otherwise(math.inf)
+    starts = best.join(vectors, "id").select("id", "vector", reach.alias("reach"), via)
+    return _within_reach(hubs.join(starts, onward, ["via"], F.col("id")).drop("via"))
+
+
+def _within_reach(hops: DataFrame) -> DataFrame:
+    """Give each row the others in its list `beyond` that lie within `reach` of its `vector`."""
+
+    def as_matrix(vectors: pa.Array) -> np.ndarray:
+        return np.asarray(vectors.flatten(), dtype=float).reshape(len(vectors), -1)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch["beyond"].flatten()
+            rows = np.asarray(batch["beyond"].value_parent_indices())
+            steps = as_matrix(others.field("vector")) - as_matrix(batch["vector"])[rows]
+            distances = np.linalg.norm(steps, axis=1)
+            is_other = np.asarray(pc.not_equal(others.field("id"), batch["id"].take(rows)))
+            kept = is_other & (distances <= np.asarray(batch["reach"])[rows])
+            found = pa.StructArray.from_arrays(
+                [distances[kept], others.field("id").filter(kept)], ["distance", "neighbour_id"]
+            )
+            offsets = np.searchsorted(rows[kept], np.arange(len(batch) + 1))
+            lists = pa.ListArray.from_arrays(offsets, found)
+            yield pa.record_batch({"id": batch["id"], "found": lists})
+
+    schema = "id string, found array<struct<distance: double, neighbour_id: string>>"
+    return hops.mapInArrow(measure, schema).where(F.size("found") > 0)
 
 
 def _keep_nearest(findings: DataFrame, k: int) -> DataFrame:
-    """Merge the two lists of each id. They may differ in the last digit of a distance."""
+    """Merge the lists of each id. They may differ in the last digit of a distance."""
     merged = F.sort_array(F.flatten(F.collect_list("found"))).alias("found")
     ids = F.col("found.neighbour_id")
     nearest = F.transform(
@@ -130,27 +167,29 @@ def _with_sides(vectors: DataFrame, sample: np.ndarray, random: np.random.Genera
 def _search_blocks(in_order: DataFrame, k: int, block_rows: int) -> DataFrame:
     """Give each row the `k` nearest of its block. A block has under twice `block_rows` rows."""
 
-    def search(block: pd.DataFrame) -> pd.DataFrame:
+    def search(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
         ids, points = block["id"].to_numpy(), np.stack(block["vector"])
-        # Within a row, this orders the others as their squared distance does.
-        remoteness = (points * points).sum(axis=1) - 2 * points @ points.T
-        np.fill_diagonal(remoteness, np.inf)
-        wanted = min(k, len(ids) - 1)
-        nearest = np.argpartition(remoteness, wanted - 1, axis=1)[:, :wanted]
-        distances = np.linalg.norm(points[nearest] - points[:, None], axis=2)
-        return pd.DataFrame(
-            {"id": ids, "distance": list(distances), "neighbour_id": list(ids[nearest])}
-        )
+        squares, wanted = (points * points).sum(axis=1), min(k, len(ids) - 1)
+        for start in range(0, len(ids), STRIP_ROWS):
+            strip = slice(start, start + STRIP_ROWS)
+            # Within a row, this orders the others as their squared distance does.
+            remoteness = squares - 2 * points[strip] @ points.T
+            np.fill_diagonal(remoteness[:, strip], np.inf)
+            nearest = np.argpartition(remoteness, wanted - 1, axis=1)[:, :wanted]
+            distances = np.linalg.norm(points[nearest] - points[strip, None], axis=2)
+            yield pd.DataFrame(
+                {"id": ids[strip], "distance": list(distances), "neighbour_id": list(ids[nearest])}
+            )
 
     def search_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
         for batch in batches:
             waiting = pd.concat([waiting, batch], ignore_index=True)
             while len(waiting) >= 2 * block_rows:
-                yield search(waiting[:block_rows])
+                yield from search(waiting[:block_rows])
                 waiting = waiting[block_rows:]
         if waiting is not None and len(waiting) > 1:
-            yield search(waiting)
+            yield from search(waiting)
 
     schema = "id string, distance array<double>, neighbour_id array<string>"
     searched = in_order.mapInPandas(search_partition, schema)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from meterline.models import attribution, device_type, fault_risk, forecast, shapes
 from meterline.models.training import TRAINING_CUTOFF, LogisticModel
+from meterline.operators import neighbours
+from meterline.operators.busy_keys import BusyKeys
 from meterline.operators.measurements import read_history, usage_by_hour
 from meterline.operators.neighbours import nearest_neighbours
 from tests.compare import assert_same_table, run_sql
@@ -75,6 +77,27 @@ def test_neighbours_across_many_blocks_with_a_crowd_of_copies(spark):
     assert neighbour_recall(found, ids, points) >= 0.9
 
 
+def test_neighbour_search_widens_its_blocks_and_joins_no_row_per_hop(spark, monkeypatch):
+    joined, widths, join, search = [], set(), BusyKeys.join, neighbours._search_blocks
+
+    def counting_join(hubs, rows, *arguments):
+        joined.append(rows.count())
+        return join(hubs, rows, *arguments)
+
+    def noting_search(in_order, k, block_rows):
+        widths.add(block_rows)
+        return search(in_order, k, block_rows)
+
+    monkeypatch.setattr(BusyKeys, "join", counting_join)
+    monkeypatch.setattr(neighbours, "_search_blocks", noting_search)
+    points = np.random.default_rng(0).normal(size=(3200, 2))
+    ids = [f"meter {number}" for number in range(len(points))]
+    vectors = spark.createDataFrame(pa.table({"id": ids, "vector": points.tolist()}))
+    assert neighbour_recall(as_pandas(nearest_neighbours(vectors, 5)), ids, points) >= 0.9
+    assert max(joined) == len(points) * neighbours.LEADS * 5
+    assert widths == {200}
+
+
 def test_clusters_are_tight_and_their_centres_are_stored(spark, data_dir, tmp_path):
     profiles = true_shapes(data_dir, "device_id")
     result = as_pandas(shapes.profile_clusters(spark, data_dir, str(tmp_path)))
