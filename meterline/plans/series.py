@@ -63,18 +63,20 @@ def smooth(hourly: DataFrame, half_life_hours: int = 12) -> DataFrame:
     so_far = Window.partitionBy("device_id", "block").orderBy("hour")
     by_block = Window.partitionBy("device_id").orderBy("block")
 
-    def decayed_sum(value: Column) -> Column:
+    def decayed(running_sum: str) -> Column:
         carried = F.lit(0.0)
         for block in range(-CARRIED_BLOCKS, 0):
-            total = F.zeroifnull(F.sum(value).over(by_block.rangeBetween(block, block)))
-            carried = (carried + total) * 0.5**HALVINGS_PER_BLOCK
-        return F.sum(value).over(so_far) + carried
-
-    weight = F.col("weight")
-    smoothed = decayed_sum(weight * F.col("usage")) / decayed_sum(weight)
-    is_first = F.min("hour").over(Window.partitionBy("device_id")) == F.col("hour")
-    exact = F.when(is_first, F.col("usage")).otherwise(smoothed)
-    return weighted.select(*hourly.columns, exact.alias("smoothed"))
+            total = F.max_by(running_sum, "hour").over(by_block.rangeBetween(block, block))
+            carried = (carried + F.zeroifnull(total)) * 0.5**HALVINGS_PER_BLOCK
+        return F.col(running_sum) + carried
+
+    # A block's total is its last running sum. That makes Spark take the running sums first, whose
+    # order suits the windows by block too. Each further sort would hold all of a task's rows again.
+    terms = {"usages": F.col("weight") * F.col("usage"), "weights": F.col("weight")}
+    summed = weighted.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+    is_first = F.min("hour").over(by_block) == F.col("hour")
+    exact = F.when(is_first, F.col("usage")).otherwise(decayed("usages") / decayed("weights"))
+    return summed.select(*hourly.columns, exact.alias("smoothed"))
 
 
 def smoothed_usage(spark: SparkSession, data_dir: str) -> DataFrame:

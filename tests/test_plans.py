@@ -12,8 +12,9 @@ from meterline.operators.measurements import read_history, usage_by_day, usage_b
 from meterline.operators.records import alerts
 from meterline.operators.uploads import published_records, triage, validate
 from meterline.operators.warehouse_rows import warehouse_rows
-from meterline.plans import estimates, stages, usage
+from meterline.plans import estimates, series, stages, usage
 from meterline.sources.tables import read_table
+from tests.rows import at, stored, write_tables
 
 STAGES = [job for job in find_jobs().values() if job.__module__ == stages.__name__]
 
@@ -61,3 +62,9 @@ def test_hourly_usage_takes_one_shuffle_that_splits_a_busy_device(spark, small_d
     plan = plan_of(usage_by_hour(read_history(spark, small_dir)), "simple")
     assert len(re.findall("Exchange", plan)) == 1
     assert re.search(r"hashpartitioning\(device_id#\d+, hour#", plan)
+
+
+def test_smoothing_holds_the_rows_of_a_task_only_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, warehouse_readings=[stored("a", at(), 1)])
+    plan = plan_of(series.smoothed_usage(spark, data_dir), "simple")
+    assert re.findall(r"\b(Sort|HashAggregate|Exchange)\b", plan) == ["Sort", "Exchange"] * 2
