Compare the sources of history_rebuild in one aggregation

Symptom: history_rebuild grouped nearly every row twice and ran out of its disk allowance on 0.12 GB of input.
Evidence: It picked a winner per source, then shuffled and sorted those 4.7 M rows again (264 MB) only to compare them.
Fix: Each source's winner is now a column of one aggregate by device and time, and they are compared within the row. Copies are still folded before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1453 -> 1477 s, shuffle 6.72 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 3.38 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6591 -> 6324 s, shuffle 40.30 -> 24.06 GB, spill 0.00 -> 0.00 GB, read 43.67 -> 20.87 GB, longest task 62 -> 68 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1763 -> 1309 s, shuffle 6.67 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 3.32 GB, longest task 49 -> 36 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,7 +5,7 @@ Retries and corrections give several candidates for one device and time; the las
 measurement. A usage measurement is one whose reading lies within the anomaly limits.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,16 +58,24 @@ def candidates(history: DataFrame) -> DataFrame:
 
 
 def winning_versions(
-    rows: DataFrame, *columns: str, within: Sequence[str] = (), **totals: Column
+    rows: DataFrame,
+    *columns: str,
+    within: Sequence[str] = (),
+    among: Mapping[str, Column] | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """Per device and event time: the winner's reading and `columns`, and `totals` of all versions.
 
     An aggregate, unlike a ranking window, folds copies before the shuffle. Columns that rank after
     the last one asked for cannot change the answer, so they are not even read. Rows that differ in
-    the columns `within` don't compete.
+    the columns `within` don't compete. Each condition in `among` adds a struct of that name: the
+    winner of the versions that meet it, with its `ingested_at`, or null if none does.
     """
     kept = dict.fromkeys(("reading", *columns))
     ranking = PRECEDENCE[: 1 + max(PRECEDENCE.index(name) for name in kept)]
+    for name, competes in (among or {}).items():
+        winner = F.max(F.when(competes, F.struct(*ranking)))
+        totals[name] = winner.withField("ingested_at", clocks.ingest_instant(winner["ingest_time"]))
     # The time comes first because it settles nearly every comparison of the aggregate's sort. A
     # caller that needs another order lists all the keys in `within`.
     leading = [name for name in ("event_time", "device_id") if name not in within]

@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.clocks import ingest_instant
 from meterline.functions.times import utc_day
 from meterline.operators.measurements import (
     exclusion_reason,
@@ -153,26 +152,25 @@ def gather_sources(
 def merge_sources(rows: DataFrame) -> DataFrame:
     """One measurement per device and time: the last ingested, but a dump's only if it is alone."""
     values = ("reading", "unit", "battery", "status")
-    best = F.max(
-        F.struct(
-            F.col("source") != "dump",
-            ingest_instant(F.col("ingest_time")).alias("ingested_at"),
-            -F.array_position(F.lit(list(SOURCES)), F.col("source")),
-            "source",
-            *values,
-        )
-    )
-    chosen = (f"best.{name}" for name in ("source", *values, "ingested_at"))
-    return (
-        winning_versions(rows, *values, "ingest_time", within=["source"])
-        .groupBy("event_time", "device_id")
-        .agg(
-            best.alias("best"),
-            F.count("*").cast("int").alias("sources"),
-            (F.min("reading") != F.max("reading")).alias("conflicting"),
-        )
-        .select("device_id", "event_time", *chosen, "sources", "conflicting")
+
+    def ranked(source: str) -> Column:
+        found = F.col(source)
+        rank = (F.lit(source != "dump"), found["ingested_at"], F.lit(-SOURCES.index(source)))
+        labelled = F.struct(*rank, F.lit(source).alias("source"), found.alias("found"))
+        return F.when(found.isNotNull(), labelled)
+
+    # With each source's measurement in a column of its own, comparing them takes no second shuffle.
+    by_source = {source: F.col("source") == source for source in SOURCES}
+    readings = [f"{source}.reading" for source in SOURCES]
+    compared = winning_versions(rows, *values, among=by_source).select(
+        "device_id",
+        "event_time",
+        F.greatest(*map(ranked, SOURCES)).alias("best"),
+        sum(F.isnotnull(source).cast("int") for source in SOURCES).alias("sources"),
+        (F.least(*readings) != F.greatest(*readings)).alias("conflicting"),
     )
+    chosen = ("best.source", *(f"best.found.{name}" for name in (*values, "ingested_at")))
+    return compared.select("device_id", "event_time", *chosen, "sources", "conflicting")
 
 
 def history_rebuild(
