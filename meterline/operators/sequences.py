Build the periods of status_history from the ends of each run

Symptom: status_history held every measurement in two sorts at once in its last window, the stage that needs most memory.
Evidence: All 3.3 M measurements were stored, shuffled, sorted for a second window and sorted again for grouping, to give 135,000 periods.
Fix: Without totals to add up, runs keeps only the first and last row of a run after the first window, and takes its length from their positions. The grouping and its sort are gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 736 -> 625 s, shuffle 2.80 -> 1.85 GB, spill 0.03 -> 0.00 GB, read 2.80 -> 2.31 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1007 -> 403 MB; at 6 GB of input CPU 2749 -> 2173 s, shuffle 17.15 -> 11.50 GB, spill 1.19 -> 0.00 GB, read 17.03 -> 14.09 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 1309 -> 503 MB; with hot keys, at 1 GB of input CPU 687 -> 618 s, shuffle 2.78 -> 1.86 GB, spill 0.02 -> 0.00 GB, read 2.73 -> 2.26 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 973 -> 403 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.times import micros, micros_between, period_number
-from meterline.operators.timeline import Timeline, last_known, next_row, previous_row
+from meterline.operators.timeline import Timeline, last_known, next_row, position, previous_row
 
 
 def runs(measured: DataFrame, label: str, **totals: Column) -> DataFrame:
@@ -16,15 +16,34 @@ def runs(measured: DataFrame, label: str, **totals: Column) -> DataFrame:
     A run has `started_at`, `ended_at`, its number of `measurements`, the `previous_label` and the
     `next_started_at` of its neighbours (null without one), and the aggregates in `totals`.
     """
-    before = F.col("before")
+    before, after = F.col("before"), F.col("after")
     starts_run = before.isNull() | ~before[label].eqNullSafe(F.col(label))
+    ends_run = after.isNull() | ~after[label].eqNullSafe(F.col(label))
+    timeline = Timeline.of(measured, ["device_id"], ["event_time"])
+    neighbours = {"before": previous_row(label), "after": next_row(label, "event_time")}
+    if not totals:
+        # A run's first and last row tell all about it, so those between are sorted only once.
+        first = F.struct("event_time", "position", before[label].alias("previous_label"))
+        last_rows = (
+            timeline.annotate(**neighbours, position=position())
+            .where(starts_run | ends_run)
+            .annotate(first=last_known(F.when(starts_run, first)))
+            .rows.where(ends_run)
+        )
+        return last_rows.select(
+            "device_id",
+            F.col("first.event_time").alias("started_at"),
+            label,
+            F.col("event_time").alias("ended_at"),
+            (F.col("position") - F.col("first.position") + 1).alias("measurements"),
+            "first.previous_label",
+            F.col("after.event_time").alias("next_started_at"),
+        )
     labelled = (
-        Timeline.of(measured, ["device_id"], ["event_time"])
-        .annotate(before=previous_row(label), after=next_row(label, "event_time"))
+        timeline.annotate(**neighbours)
         .annotate(started_at=last_known(F.when(starts_run, F.col("event_time"))))
         .rows
     )
-    ends_run = ~F.col("after")[label].eqNullSafe(F.col(label))
     return labelled.groupBy("device_id", "started_at", label).agg(
         F.max("event_time").alias("ended_at"),
         F.count("*").alias("measurements"),
