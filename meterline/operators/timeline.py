Sort narrower rows in the first window of status_history

Symptom: The first window of status_history shuffled and sorted each status three times and each event time twice.
Evidence: Spark built the structs for the previous and next row below the exchange, which made it 99 MB with 75 MB in one task.
Fix: previous_row and next_row now shift the plain columns and build their struct after the sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 736 -> 625 s, shuffle 2.80 -> 1.85 GB, spill 0.03 -> 0.00 GB, read 2.80 -> 2.31 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1007 -> 403 MB; at 6 GB of input CPU 2749 -> 2173 s, shuffle 17.15 -> 11.50 GB, spill 1.19 -> 0.00 GB, read 17.03 -> 14.09 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 1309 -> 503 MB; with hot keys, at 1 GB of input CPU 687 -> 618 s, shuffle 2.78 -> 1.86 GB, spill 0.02 -> 0.00 GB, read 2.73 -> 2.26 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 973 -> 403 MB.

@@ -69,19 +69,20 @@ class Running:
     value: Column
     fold: _Fold
     reach: _Reach
+    fields: tuple[str, ...] = ()
 
     def within_slice(self, window: WindowSpec, order: Sequence[str]) -> Column:
         """The column as if the row's slice were all of its key."""
         forward, folded = window.orderBy(*order), self.fold.running(self.value)
         match self.reach:
             case _Reach.PREVIOUS:
-                return F.lag(self.value).over(forward)
+                return self._neighbour(F.lag, forward)
             case _Reach.BEFORE:
                 return folded.over(_earlier(forward))
             case _Reach.UP_TO:
                 return folded.over(forward)
             case _Reach.NEXT:
-                return F.lead(self.value).over(forward)
+                return self._neighbour(F.lead, forward)
             case _Reach.FROM:
                 # Spark would rescan a frame that ends at infinity for each row, so sort in reverse.
                 return folded.over(window.orderBy(*map(F.desc, order)))
@@ -96,6 +97,11 @@ class Running:
         looks_ahead = self.reach in (_Reach.NEXT, _Reach.FROM)
         return folded.over(_earlier(window.orderBy(F.desc(_SLICE) if looks_ahead else _SLICE)))
 
+    def _neighbour(self, shift: Callable[[Column], Column], ordered: WindowSpec) -> Column:
+        # Spark would build a shifted struct before the shuffle, and so sort its fields twice over.
+        fields = (shift(F.col(name)).over(ordered).alias(name) for name in self.fields)
+        return F.when(shift(F.lit(True)).over(ordered), F.struct(*fields))
+
 
 def _earlier(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -133,12 +139,12 @@ def next_known(value: Column) -> Running:
 
 def previous_row(*columns: str) -> Running:
     """A struct of the previous row's columns; null for a key's first row."""
-    return Running(F.struct(*columns), _LAST, _Reach.PREVIOUS)
+    return Running(F.struct(*columns), _LAST, _Reach.PREVIOUS, columns)
 
 
 def next_row(*columns: str) -> Running:
     """A struct of the next row's columns; null for a key's last row."""
-    return Running(F.struct(*columns), _FIRST, _Reach.NEXT)
+    return Running(F.struct(*columns), _FIRST, _Reach.NEXT, columns)
 
 
 @dataclass(frozen=True)

@@ -50,6 +50,12 @@ def test_periods_take_one_sort_and_no_aggregate(spark, tmp_path):
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+def test_neighbours_are_not_carried_through_the_sort(spark, tmp_path):
+    data_dir = write_tables(tmp_path, warehouse_readings=[stored("a", at(), 1)])
+    plan = plan_of(status_periods(read_history(spark, data_dir)), "simple")
+    assert "struct(" not in plan.rpartition("Sort [")[2]
+
+
 def test_the_inside_of_a_busy_devices_run_is_not_shuffled_again(strained, tmp_path):
     history = [stored("a", at(minutes=minute), 1) for minute in range(1000)]
     data_dir = write_tables(tmp_path, warehouse_readings=history)
