Read the gathered rows of history_rebuild only once

Symptom: history_rebuild read 25.4 M rows for 5.1 M rows of input.
Evidence: Its 5.2 M gathered rows were scanned in full three times: for the rerun checksum, for the merge and for the rows set aside.
Fix: The checksum is observed while the rows are stored, and usable and unusable rows are stored apart without a sort. This runs in a copy of the session, so the caller's keeps its settings and can still run models.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1453 -> 1477 s, shuffle 6.72 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 3.38 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6591 -> 6324 s, shuffle 40.30 -> 24.06 GB, spill 0.00 -> 0.00 GB, read 43.67 -> 20.87 GB, longest task 62 -> 68 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1763 -> 1309 s, shuffle 6.67 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 3.32 GB, longest task 49 -> 36 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -17,6 +17,7 @@ from meterline.operators.registry import read_registry
 from meterline.operators.uploads import published_at, triage, validate
 from meterline.operators.warehouse_rows import fit_to_warehouse
 from meterline.rules import DEFAULT_RULES, Rules
+from meterline.session import copy_session
 from meterline.sources.dumps import split_dumps
 from meterline.sources.folders import (
     gathered_by_day,
@@ -25,12 +26,14 @@ from meterline.sources.folders import (
     scratch_scope,
     write_table,
 )
-from meterline.sources.store import Draft, Store
+from meterline.sources.store import Draft, Store, fingerprinted
 from meterline.sources.tables import read_table
 from meterline.sources.warehouse import COLUMNS
 
 # Where a reading can be found, in the order that settles a tie.
 SOURCES = ("warehouse", "stream", "upload", "lost_relay", "dump")
+# A task that writes to fewer partitions than this doesn't sort its rows by partition first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def nearest_cores(suspects: DataFrame, registered: DataFrame) -> DataFrame:
@@ -182,16 +185,20 @@ def history_rebuild(
     `set_aside`. A later run replaces both tables, and writes nothing if its input is the same.
     """
     store = Store(spark, output_dir or new_folder(spark, "rebuilt-history"))
+    # Spark 4.1 can't serialize a session that has made an observation, and fitted models need to.
+    spark = copy_session(spark, _UNSORTED_WRITES)
     others = ("stream_records", "meter_uploads", "reading_dumps")
     tables = (read_table(spark, data_dir, name) for name in others)
     with scratch_scope():
-        rows = materialize(gather_sources(read_history(spark, data_dir), *tables, rules))
-        merged = merge_sources(rows.where(F.col("reason").isNull()))
+        gathered = gather_sources(read_history(spark, data_dir), *tables, rules)
+        rows, inputs = fingerprinted(gathered)
+        rows = materialize(rows.withColumn("usable", F.isnull("reason")), partition_by="usable")
+        merged = merge_sources(rows.where("usable"))
 
         def write(draft: Draft) -> None:
             dated = gathered_by_day(merged.withColumn("day", utc_day("event_time")))
             draft.write("history", dated, by_day=True)
-            draft.write("set_aside", rows.where(F.col("reason").isNotNull()))
+            draft.write("set_aside", rows.where(~F.col("usable")).drop("usable"))
 
-        store.rebuild(rows, write)
+        store.rebuild(inputs, write)
     return store.latest("history", merged.schema)

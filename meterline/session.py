@@ -33,3 +33,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with further settings. Nothing that is done in it affects the original.
+
+    Unlike `newSession`, this keeps what has been set since the session was built.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy

@@ -115,16 +115,16 @@ def gathered_by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "day")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into the shared folder, until the `scratch_scope` or the application ends.
 
     This cuts their lineage and survives the loss of executors. Later steps read only the columns
-    they need, and Spark plans their joins from the real size.
+    and partitions they need, and Spark plans their joins from the real size.
     """
     folder = _ScratchFolder(rows.sparkSession)
     if scope := _scope.get():
         scope.folders.append(folder)
-    table = write_table(rows, f"{folder.path}/rows")
+    table = write_table(rows, f"{folder.path}/rows", partition_by)
     _folder_of[table] = folder
     return table
 

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,12 +86,14 @@ class Store:
                 draft.write(table, rows)
         return self.latest(table, rows.schema)
 
-    def rebuild(self, inputs: DataFrame, write: Callable[[Draft], None]) -> None:
-        """Commit what `write` makes of `inputs`, unless the last rebuild had the very same rows."""
-        values = (part for name in inputs.columns for part in (name, F.isnull(name)))
-        hashes = F.sum(F.xxhash64(*values).cast("decimal(38,0)"))
-        count, checksum = inputs.agg(F.count("*"), hashes).first()
-        marker = f"_built_from_{count}_{checksum}"
+    def rebuild(self, inputs: DataFrame | Observation, write: Callable[[Draft], None]) -> None:
+        """Commit what `write` makes of `inputs`, unless the last rebuild had the very same rows.
+
+        Rows that were `fingerprinted` can be given by their observation, and aren't read again.
+        """
+        is_observed = isinstance(inputs, Observation)
+        found = inputs.get if is_observed else _with_hash(inputs).agg(*_fingerprint()).first()
+        marker = f"_built_from_{found['rows']}_{found['checksum']}"
         self._catch_up()
         if not SharedPath(self.spark, f"{self._folder(self._newest)}/{marker}").exists():
             with self.commit() as draft:
@@ -207,6 +209,21 @@ def _newest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.select(*keys, "newest.*").select(*columns)
 
 
+def fingerprinted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and what `Store.rebuild` needs to know of them once they are computed."""
+    observation = Observation()
+    return _with_hash(rows).observe(observation, *_fingerprint()).drop("_hash"), observation
+
+
+def _with_hash(rows: DataFrame) -> DataFrame:
+    values = (part for name in rows.columns for part in (name, F.isnull(name)))
+    return rows.withColumn("_hash", F.xxhash64(*values).cast("decimal(38,0)"))
+
+
+def _fingerprint() -> tuple[Column, Column]:
+    return F.count("*").alias("rows"), F.sum("_hash").alias("checksum")
+
+
 def days_of(rows: DataFrame) -> list[date | None]:
     """The distinct values of `day`, to prune a table with. The calendar bounds their number."""
     return [row.day for row in rows.select("day").distinct().collect()]

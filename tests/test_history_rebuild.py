@@ -2,13 +2,21 @@
 
 import re
 
+import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from meterline.operators.measurements import read_history, with_instants
-from meterline.plans.repairs import merge_sources
-from tests.rows import at, record, stored, upload, write_tables
+from meterline.plans.repairs import gather_sources, merge_sources
+from meterline.rules import DEFAULT_RULES
+from meterline.sources.store import Store
+from meterline.sources.tables import read_table
+from tests.compare import assert_same_table
+from tests.costs import stages_run
+from tests.rows import at, record, stored, tuples, upload, write_tables
 from tests.test_plans import plan_of
-from tests.workbench import Bench, dump
+from tests.workbench import JOBS, Bench, dump
 
 
 def body(device, reading):
@@ -51,3 +59,41 @@ def test_only_each_sources_own_winner_is_compared(spark, tmp_path):
         ("saved", at(), "dump", 8, "L", -1, "unknown", at(hours=9), 1, False),
         ("tie", at(), "warehouse", 4, "L", 80, "normal", at(), 5, True),
     ]
+
+
+def test_a_gathered_row_is_read_back_only_once(spark, tmp_path):
+    history = [stored(device, at(hours=hour), 1) for device in ("a", None) for hour in range(50)]
+    with stages_run(spark) as stages:
+        Bench(spark, tmp_path).run("history_rebuild", warehouse_readings=history)
+    assert sum(stage.rows_read for stage in stages) == 2 * len(history)
+    assert stages[0].memory == 0
+
+
+def test_unusable_rows_and_the_fingerprint_are_those_of_the_input(spark, awkward_dir, tmp_path):
+    names = ("warehouse_readings", "stream_records", "meter_uploads", "reading_dumps")
+    rows = gather_sources(*(read_table(spark, awkward_dir, name) for name in names), DEFAULT_RULES)
+    JOBS["history_rebuild"](spark, awkward_dir, str(tmp_path))
+    aside = spark.read.parquet(f"{tmp_path}/commit=*/table=set_aside")
+    assert_same_table(aside.toArrow(), rows.where("reason is not null").toArrow())
+    Store(spark, str(tmp_path)).rebuild(rows, lambda _: pytest.fail("the input is unchanged"))
+
+
+def test_a_rerun_notices_one_more_unusable_copy(spark, tmp_path):
+    bench, nameless = Bench(spark, tmp_path), stored(None, at(), 1)
+    for arriving in ([], [], [nameless], [nameless], []):
+        assert bench.run_into_folder("history_rebuild", warehouse_readings=arriving).isEmpty()
+    store = Store(spark, str(bench.out))
+    assert store.commits_of("set_aside") == [0, 1, 2]
+    assert tuples(store.latest("set_aside", "reason string"), "reason") == [("no_device",)] * 2
+
+
+def test_the_callers_session_keeps_its_settings_and_can_still_run_models(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    bench, settings = Bench(session, tmp_path), session.conf.getAll
+    bench.run_into_folder("history_rebuild", warehouse_readings=[stored("a", at(), 1)])
+    assert list(bench.out.rglob("*.gz.parquet")) and session.conf.getAll == settings
+    label = F.col("id").cast("double")
+    cases = session.range(2).select(label, array_to_vector(F.array(label)))
+    cases = cases.toDF("label", "features")
+    assert len(LogisticRegression(maxIter=1).fit(cases).transform(cases).collect()) == 2
